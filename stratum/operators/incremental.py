@@ -22,12 +22,8 @@ from pyspark.sql import functions as F
 from ..functions.columns import WATERMARK_FLOOR, next_midnight, ts
 from ..schema import LANDED_AT, UPDATED_AT
 from .current import latest
-from .wide import bounded_broadcast
 
 PROCESSED_AT = "processed_at"
-# Upper bound on the number of distinct landing days a feed may span before
-# the per-day watermark table is no longer broadcast (about 270 years).
-MAX_FEED_DAYS = 100_000
 
 
 def stamp(df: DataFrame, at: Column | None = None, name: str = PROCESSED_AT) -> DataFrame:
@@ -123,7 +119,9 @@ def landing_watermarks(feed: DataFrame, column: str = UPDATED_AT, landed: str =
 
 
 def with_landing_watermark(feed: DataFrame, column: str = UPDATED_AT, landed: str = LANDED_AT) -> DataFrame:
-    days = bounded_broadcast(landing_watermarks(feed, column, landed), MAX_FEED_DAYS)
+    """Each row with its landing day's watermark. The per-day table has one row
+    per calendar date (a few hundred per year of feed), so it is broadcast."""
+    days = F.broadcast(landing_watermarks(feed, column, landed))
     return feed.withColumn("_day", F.to_date(landed)).join(days, "_day")
 
 
@@ -157,17 +155,19 @@ def replay_daily_loads(
 
     # The latest passing change of each key wins if it is later than every
     # first-run row of the key; a strict run always is, since it beats the
-    # watermark.
-    best = latest(later.select(*out_cols), key, (column, landed))
-    first_max = first.where(F.col(key).isNotNull()).groupBy(key).agg(
-        F.max(F.struct(F.col(column), F.col(landed))).alias("_fm")
+    # watermark. One grouped aggregate decides both per key.
+    order = [column, landed]
+    rest = [c for c in out_cols if c not in order and c != key]
+    candidates = stamped.where(F.col(key).isNotNull() & (F.col("_first") | passes))
+    decided = candidates.groupBy(key).agg(
+        F.max(F.when(~F.col("_first"), F.struct(*[F.col(c) for c in order + rest]))).alias("_best"),
+        F.max(F.when(F.col("_first"), F.struct(*[F.col(c) for c in order]))).alias("_fm"),
+    ).where(
+        F.col("_best").isNotNull()
+        & (F.col("_fm").isNull() | (F.struct(*[F.col(f"_best.{c}") for c in order]) > F.col("_fm")))
     )
-    winners = (
-        best.join(first_max, key, "left")
-        .where(F.col("_fm").isNull() | (F.struct(F.col(column), F.col(landed)) > F.col("_fm")))
-        .select(*out_cols)
-    )
-    kept_first = first.select(*out_cols).join(winners.select(key), key, "left_anti")
+    winners = decided.select(*[F.col(key) if c == key else F.col(f"_best.{c}").alias(c) for c in out_cols])
+    kept_first = first.select(*out_cols).join(decided.select(key), key, "left_anti")
     if inclusive and lookback_hours:
         null_keys = _reinserted_null_keys(feed, key, column, landed, threshold_shift=lookback_hours)
     else:
@@ -183,8 +183,8 @@ def _reinserted_null_keys(
     sees, so a NULL-key row is inserted by every run from its landing day on
     whose lowered watermark it still reaches. The runs come from the per-day
     watermark table, whose size is bounded by the feed's span in days."""
-    days = bounded_broadcast(
-        landing_watermarks(feed, column, landed).where(~F.col("_first")), MAX_FEED_DAYS
+    days = F.broadcast(
+        landing_watermarks(feed, column, landed).where(~F.col("_first"))
     ).select(F.col("_day").alias("_run"), F.col("_wm").alias("_run_wm"))
     shift = F.expr(f"INTERVAL {int(threshold_shift * 3600)} SECONDS")
     rows = feed.where(F.col(key).isNull() & F.col(column).isNotNull())

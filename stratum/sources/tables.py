@@ -22,14 +22,15 @@ def read_bronze(spark: SparkSession, folder: str, entity: str) -> DataFrame:
     """Read one bronze change feed with its declared columns, in order."""
     spec = SPECS[entity]
     df = read_parquet_table(spark, folder, bronze_table(entity))
-    missing = [c for c in spec.bronze_names if c not in df.columns]
+    schema = {f.name: f.dataType.simpleString() for f in df.schema.fields}
+    missing = [c for c in spec.bronze_names if c not in schema]
     if missing:
         raise ValueError(f"bronze_{entity} lacks columns {missing}")
     types = dict(spec.columns)
     cols = []
     for name in spec.bronze_names:
         want = types.get(name, "timestamp_ntz")
-        have = df.schema[name].dataType.simpleString()
+        have = schema[name]
         cols.append(F.col(name) if have == want else F.col(name).cast(want).alias(name))
     return df.select(*cols)
 
