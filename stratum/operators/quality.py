@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ..functions.columns import hours_between
 
 REPORT_SCHEMA = "check string, table_name string, failures bigint, status string"
+REPORT_SCHEMA_COLUMNS = ["check", "table_name", "failures", "status"]
 
 
 class GateError(RuntimeError):
