@@ -42,14 +42,29 @@ def load_silver(
 
 
 def silver_checks(silver: dict[str, DataFrame]) -> DataFrame:
-    """not_null and unique on each key, and price_positive on products."""
+    """not_null and unique on each key, and price_positive on products.
+
+    Each table is read once: a per-key count (combined map-side) carries
+    everything the three checks need.
+    """
     rows = []
     for entity, df in silver.items():
         key = SPECS[entity].key
-        rows.append(Q.check_row("not_null", entity, Q.not_null(df, key)))
-        rows.append(Q.check_row("unique", entity, Q.unique(df, key)))
-        if entity == "products":
-            rows.append(Q.check_row("price_positive", entity, Q.expression_is_true(df, F.col("price") > 0)))
+        price_bad = F.count(F.when(~(F.col("price") > 0), 1)) if entity == "products" else F.lit(0)
+        per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"), price_bad.alias("_bad_price"))
+        totals = per_key.agg(
+            F.coalesce(F.sum(F.when(F.col(key).isNull(), F.col("_n"))), F.lit(0)).alias("not_null"),
+            F.count(F.when(F.col(key).isNotNull() & (F.col("_n") > 1), 1)).alias("unique"),
+            F.coalesce(F.sum("_bad_price"), F.lit(0)).alias("price_positive"),
+        )
+        checks = ["not_null", "unique"] + (["price_positive"] if entity == "products" else [])
+        stack = "stack({}, {}) as (check, failures)".format(len(checks), ", ".join(f"'{c}', `{c}`" for c in checks))
+        rows.append(
+            totals.selectExpr(stack).select(
+                "check", F.lit(entity).alias("table_name"), F.col("failures").cast("bigint").alias("failures"),
+                F.when(F.col("failures") > 0, "error").otherwise("pass").alias("status"),
+            )
+        )
     return Q.report(rows)
 
 
