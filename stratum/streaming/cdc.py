@@ -24,12 +24,22 @@ from ..sources.store import TableStore
 PROCESSED_AT = "processed_at"
 
 
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
 def feed_stream(spark: SparkSession, folder: str, table: str, schema, max_files: int | None = None) -> DataFrame:
-    """Stream the Parquet files of one landed table from ``folder``."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{table}.parquet")
+    """Stream the Parquet files of one landed table: ``<folder>/<table>.parquet``
+    is either a folder that landing jobs add files to, or a single file."""
+    path = f"{folder.rstrip('/')}/{table}.parquet"
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    if _is_dir(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{table}.parquet").parquet(folder)
 
 
 def merge_newest(stored: DataFrame | None, changes: DataFrame, key: str) -> DataFrame:
