@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ..operators.quality import GateError
 from ..schema import ENTITIES, SPECS
 from ..session import shared_dir
-from ..sources.csv_lines import assemble_records, entity_of, record_problems, typed_records, with_fields
+from ..sources.csv_lines import assemble_records, bad_records, entity_of, typed_records, with_fields
 from ..sources.store import TableStore
 from ..sources.tables import read_parquet_table
 
@@ -52,17 +52,9 @@ def _fields(records: DataFrame) -> DataFrame:
     return with_fields(records.where(F.col("entity").isin(*ENTITIES)))
 
 
-def problems(records: DataFrame) -> DataFrame:
-    """Every data record of an expected entity with its verdict."""
-    fields = _fields(records)
-    checked = record_problems(fields, SPECS, F.col("entity"))
-    return checked.join(fields.select("file_name", "line_no", "entity"), ["file_name", "line_no"])
-
-
 def rejects(lines: DataFrame) -> DataFrame:
     """Quarantine: file, first line, first failing column and reason of every bad record."""
-    fields = _fields(_records(lines))
-    return record_problems(fields, SPECS, F.col("entity")).where(F.col("reason").isNotNull())
+    return bad_records(_fields(_records(lines)), SPECS, F.col("entity"))
 
 
 def typed_entity(records: DataFrame, entity: str) -> DataFrame:
@@ -83,34 +75,30 @@ def bootstrap_load(lines: DataFrame, store: TableStore, layer: str = "raw") -> D
 
     # Records are assembled once and reused by every entity's load.
     records = _records(lines).checkpoint()
-    verdicts = problems(records)
-    files = {
-        r["entity"]: r["files"]
-        for r in records.where(F.col("entity").isin(*ENTITIES)).groupBy("entity").agg(
-            F.count_distinct("file_name").alias("files")
-        ).collect()
-    }
+    expected = records.where(F.col("entity").isin(*ENTITIES))
     counts = {
-        r["entity"]: (r["records"], r["rejected"])
-        for r in verdicts.groupBy("entity").agg(
-            F.count(F.lit(1)).alias("records"), F.count(F.col("reason")).alias("rejected")
+        r["entity"]: (r["files"], r["records"])
+        for r in expected.groupBy("entity").agg(
+            F.count_distinct("file_name").alias("files"), F.count(F.when(F.col("ordinal") == 1, 1)).alias("records")
         ).collect()
     }
-    store.write(verdicts.where(F.col("reason").isNotNull()).drop("entity"), layer, "bootstrap_rejects")
+    path = store.write(bad_records(_fields(records), SPECS, F.col("entity"), "entity"), layer, "bootstrap_rejects")
+    rejected = {r["entity"]: r["n"] for r in store.spark.read.parquet(path).groupBy("entity").agg(F.count(F.lit(1)).alias("n")).collect()}
+    files = {e: c[0] for e, c in counts.items()}
 
     report = []
     for e in ENTITIES:
         if e not in files:
             continue
-        records_n, rejected = counts.get(e, (0, 0))
-        if rejected:
-            report.append((e, files[e], records_n, rejected, 0, "failed"))
+        records_n, rejected_n = counts[e][1], rejected.get(e, 0)
+        if rejected_n:
+            report.append((e, files[e], records_n, rejected_n, 0, "failed"))
             continue
         path = store.write(typed_entity(records, e).select(*SPECS[e].names), layer, e)
         written = store.spark.read.parquet(path).count()
         if written != records_n:
             raise GateError(f"raw.{e}: wrote {written} of {records_n} records")
-        report.append((e, files[e], records_n, rejected, records_n, "loaded" if records_n else "empty"))
+        report.append((e, files[e], records_n, rejected_n, records_n, "loaded" if records_n else "empty"))
     schema = "entity string, files bigint, records bigint, rejected bigint, loaded bigint, status string"
     return store.spark.createDataFrame(report, schema)
 

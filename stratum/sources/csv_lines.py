@@ -160,9 +160,8 @@ def typed_records(fields: DataFrame, spec: TableSpec) -> DataFrame:
     )
 
 
-def record_problems(fields: DataFrame, specs: dict[str, TableSpec], entity: Column) -> DataFrame:
-    """Check records of several entities in one pass: ``file_name, line_no,
-    column, reason`` (reason NULL for a good record)."""
+def _verdict(specs: dict[str, TableSpec], entity: Column) -> Column:
+    """Struct (c, r) of a record's first problem, NULL for a good record."""
     verdict = None
     for name, spec in specs.items():
         width_ok, first_bad, _ = _checked(spec)
@@ -170,6 +169,25 @@ def record_problems(fields: DataFrame, specs: dict[str, TableSpec], entity: Colu
             first_bad
         )
         verdict = F.when(entity == name, v) if verdict is None else verdict.when(entity == name, v)
-    return fields.select("file_name", "line_no", verdict.alias("_v")).select(
+    return verdict
+
+
+def record_problems(fields: DataFrame, specs: dict[str, TableSpec], entity: Column) -> DataFrame:
+    """Check records of several entities in one pass: ``file_name, line_no,
+    column, reason`` (reason NULL for a good record)."""
+    return fields.select("file_name", "line_no", _verdict(specs, entity).alias("_v")).select(
         "file_name", "line_no", F.col("_v.c").alias("column"), F.col("_v.r").alias("reason")
     )
+
+
+def bad_records(fields: DataFrame, specs: dict[str, TableSpec], entity: Column, *keep: str) -> DataFrame:
+    """Only the records with a problem, with ``column`` and ``reason``.
+
+    The verdict is exploded from a zero- or one-element array rather than
+    filtered on, so the wide check expression is evaluated once per record
+    (a filter on it would be inlined and evaluate it a second time).
+    """
+    found = F.explode(F.array_compact(F.array(_verdict(specs, entity)))).alias("_v")
+    return fields.select("file_name", "line_no", *keep, found).select(
+        "file_name", "line_no", *keep, F.col("_v.c").alias("column"), F.col("_v.r").alias("reason")
+    )
