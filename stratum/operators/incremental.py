@@ -118,11 +118,14 @@ def landing_watermarks(feed: DataFrame, column: str = UPDATED_AT, landed: str =
     )
 
 
-def with_landing_watermark(feed: DataFrame, column: str = UPDATED_AT, landed: str = LANDED_AT) -> DataFrame:
+def with_landing_watermark(
+    feed: DataFrame, column: str = UPDATED_AT, landed: str = LANDED_AT, days: DataFrame | None = None
+) -> DataFrame:
     """Each row with its landing day's watermark. The per-day table has one row
     per calendar date (a few hundred per year of feed), so it is broadcast."""
-    days = F.broadcast(landing_watermarks(feed, column, landed))
-    return feed.withColumn("_day", F.to_date(landed)).join(days, "_day")
+    if days is None:
+        days = landing_watermarks(feed, column, landed)
+    return feed.withColumn("_day", F.to_date(landed)).join(F.broadcast(days), "_day")
 
 
 def replay_daily_loads(
@@ -141,7 +144,11 @@ def replay_daily_loads(
     look-back the per-key guard of ``incremental_load`` applies as well.
     """
     cols = feed.columns
-    rows = with_landing_watermark(feed, column, landed)
+    # The per-day table and the per-key decision below each feed several
+    # branches of the plan; checkpointing them (to spark.checkpoint.dir)
+    # computes each once instead of once per branch.
+    days = landing_watermarks(feed, column, landed).checkpoint()
+    rows = with_landing_watermark(feed, column, landed, days)
     if lookback_hours:
         threshold = F.col("_wm") - F.expr(f"INTERVAL {int(lookback_hours * 3600)} SECONDS")
     else:
@@ -165,11 +172,11 @@ def replay_daily_loads(
     ).where(
         F.col("_best").isNotNull()
         & (F.col("_fm").isNull() | (F.struct(*[F.col(f"_best.{c}") for c in order]) > F.col("_fm")))
-    )
+    ).select(key, "_best").checkpoint()
     winners = decided.select(*[F.col(key) if c == key else F.col(f"_best.{c}").alias(c) for c in out_cols])
     kept_first = first.select(*out_cols).join(decided.select(key), key, "left_anti")
     if inclusive and lookback_hours:
-        null_keys = _reinserted_null_keys(feed, key, column, landed, threshold_shift=lookback_hours)
+        null_keys = _reinserted_null_keys(feed, key, column, landed, lookback_hours, days)
     else:
         # Under a strict watermark a row can pass only on its own landing day.
         null_keys = later.where(F.col(key).isNull()).select(*out_cols)
@@ -177,19 +184,19 @@ def replay_daily_loads(
 
 
 def _reinserted_null_keys(
-    feed: DataFrame, key: str, column: str, landed: str, threshold_shift: float
+    feed: DataFrame, key: str, column: str, landed: str, threshold_shift: float, days: DataFrame
 ) -> DataFrame:
     """NULL-key rows under a look-back window: each run re-reads every row it
     sees, so a NULL-key row is inserted by every run from its landing day on
     whose lowered watermark it still reaches. The runs come from the per-day
     watermark table, whose size is bounded by the feed's span in days."""
-    days = F.broadcast(
-        landing_watermarks(feed, column, landed).where(~F.col("_first"))
-    ).select(F.col("_day").alias("_run"), F.col("_wm").alias("_run_wm"))
+    runs_table = F.broadcast(days.where(~F.col("_first"))).select(
+        F.col("_day").alias("_run"), F.col("_wm").alias("_run_wm")
+    )
     shift = F.expr(f"INTERVAL {int(threshold_shift * 3600)} SECONDS")
     rows = feed.where(F.col(key).isNull() & F.col(column).isNotNull())
     runs = rows.join(
-        days,
+        runs_table,
         (F.col("_run") >= F.to_date(landed)) & (F.col(column) >= F.col("_run_wm") - shift),
     )
     return runs.withColumn(PROCESSED_AT, F.date_add(F.col("_run"), 1).cast("timestamp_ntz")).select(
