@@ -23,13 +23,13 @@ from ..functions.columns import OPEN_END, ts
 from ..operators import quality as Q
 from ..operators.history import scd2_merge
 from ..operators.incremental import incremental_load
-from ..schema import ENTITIES, LANDED_AT, SPECS
+from ..schema import LANDED_AT, SPECS
 from ..session import shared_dir
 from ..sources.store import TableStore
 from ..sources.tables import read_all_bronze
 from . import retail
 from .model import DIMENSIONS, NULL_KEY_COLUMNS
-from .silver import RUN_AT, freshness_report, silver_checks, silver_table
+from .silver import RUN_AT, each_entity, freshness_report, silver_checks, silver_table
 
 REPORT_COLUMNS = ["layer", "check", "table_name", "failures", "status"]
 
@@ -94,7 +94,7 @@ def refresh(
     )
     fresh_rows = fresh.collect()
 
-    silver = {e: _silver(store, seen[e], e, at) for e in ENTITIES}
+    silver = each_entity(lambda e: _silver(store, seen[e], e, at))
     gate = silver_checks(silver).select(F.lit("silver").alias("layer"), *Q.REPORT_SCHEMA_COLUMNS)
     gate_rows = gate.collect()
     blocked = any(r["status"] == "error" for r in fresh_rows + gate_rows)

@@ -7,6 +7,8 @@ a stored table. Both share the operators in ``operators.incremental``.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -118,8 +120,20 @@ def silver_orders_lookback(spark: SparkSession, folder: str) -> DataFrame:
     return replay_daily_loads(feed, "order_id", inclusive=True, lookback_hours=LOOKBACK_HOURS)
 
 
+def each_entity(fn, entities=ENTITIES) -> dict:
+    """Run ``fn(entity)`` for every entity as concurrent Spark jobs.
+
+    The six loads are independent; submitting them from a small thread pool
+    lets one application keep the cluster busy while a load's smaller
+    stages (per-day tables, checkpoints) run.
+    """
+    with ThreadPoolExecutor(max_workers=len(entities)) as pool:
+        return dict(zip(entities, pool.map(fn, entities)))
+
+
 def all_silver(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    return {e: silver_table(df, e) for e, df in read_all_bronze(spark, folder).items()}
+    bronze = read_all_bronze(spark, folder)
+    return each_entity(lambda e: silver_table(bronze[e], e))
 
 
 def silver_quality_gate(spark: SparkSession, folder: str) -> DataFrame:
