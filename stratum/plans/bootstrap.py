@@ -40,6 +40,7 @@ def source_manifest(lines: DataFrame) -> DataFrame:
     )
     spark = lines.sparkSession
     expected = spark.createDataFrame([(e,) for e in ENTITIES], "entity string")
+    # stats has at most one row per expected entity (six), so it is broadcast.
     return expected.join(F.broadcast(stats), "entity", "left").select(
         "entity",
         F.coalesce(F.col("files"), F.lit(0)).cast("bigint").alias("files"),

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ..functions.columns import MONEY, hours_between, money_sum, month_start, ratio, strip_lower, ts
 from ..operators.current import current_rows
 from ..operators.ranking import exact_percentiles, ntile, top_k_per_group
+from ..operators.wide import bounded_broadcast
 from ..schema import SPECS
 from ..sources.tables import read_all_bronze, read_bronze
 from . import retail
@@ -58,7 +59,8 @@ def revenue_by_store(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue, orders and lines per store at line grain, with the store name."""
     stores = _current(spark, folder, "stores").select(F.col("store_id").alias("_s_id"), "store_name")
     rev = _store_revenue(spark, folder)
-    return rev.join(F.broadcast(stores), F.col("store_id") == F.col("_s_id"), "left").select(
+    stores = bounded_broadcast(stores, retail.REFERENCE_BROADCAST_ROWS)
+    return rev.join(stores, F.col("store_id") == F.col("_s_id"), "left").select(
         "store_id", "store_name", "orders", "lines", "revenue"
     )
 
