@@ -134,7 +134,7 @@ def schema_bound_violations(spark: SparkSession, folder: str) -> DataFrame:
         ]
         found = df.select(F.col(spec.key).alias("key"), F.explode(F.array_compact(F.array(*checks))).alias("_v"))
         parts.append(
-            found.select(F.lit(e).alias("table_name"), "key", "_v.column_name", F.col("_v.length").cast("int"))
+            found.select(F.lit(e).alias("table_name"), "key", "_v.column_name", F.col("_v.length").cast("int").alias("length"))
         )
     return report(parts)
 

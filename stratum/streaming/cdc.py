@@ -67,7 +67,9 @@ def apply_order_changes(store: TableStore, batch: DataFrame, layer: str, name: s
     bad = batch.where(~valid)
     if bad.limit(1).count():
         store.write(bad, layer, f"{name}_quarantine")
-    changes = latest(batch.where(valid), key, CURRENT_ORDER).withColumn(PROCESSED_AT, F.current_timestamp())
+    changes = latest(batch.where(valid), key, CURRENT_ORDER).withColumn(
+        PROCESSED_AT, F.localtimestamp()
+    )
     merged = merge_newest(store.read(layer, name), changes, key)
     store.write(merged, layer, name)
 
