@@ -126,3 +126,21 @@ def test_as_of_picks_the_version_valid_at_the_event(spark):
     got = {r["fid"]: r["city"] for r in as_of(facts, vers, "k", "at", ["city"]).collect()}
     assert got == {10: "x", 11: "y", 12: None, 13: None, 14: None}
     assert ts(OPEN_END) is not None
+
+
+def test_integrity_counts_open_overlap_and_gap_failures(spark):
+    from stratum.operators.quality import scd2_integrity
+
+    d = [START + timedelta(days=i) for i in range(6)]
+    dim = spark.createDataFrame(
+        [
+            (1, d[0], d[1]), (1, d[1], OPEN),               # clean
+            (2, d[0], d[2]), (2, d[1], OPEN),               # overlap
+            (3, d[0], d[1]), (3, d[2], OPEN),               # gap
+            (4, d[0], OPEN), (4, d[3], OPEN),               # two open (and an overlap)
+            (5, d[0], d[4]),                                 # none open
+        ],
+        "k bigint, valid_from timestamp_ntz, valid_to timestamp_ntz",
+    )
+    got = {r["check"]: (r["failures"], r["status"]) for r in scd2_integrity(dim, "k", ts(OPEN_END)).collect()}
+    assert got == {"one_open": (2, "error"), "overlap": (2, "error"), "gap": (1, "error")}
