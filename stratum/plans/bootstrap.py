@@ -127,3 +127,36 @@ def bootstrap_csv_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load the bootstrap export into a fresh raw layer under the shared folder."""
     root = f"{shared_dir(spark)}/stratum/bootstrap-{uuid.uuid4().hex}"
     return bootstrap_load(_lines(spark, folder), TableStore(spark, root))
+
+
+def missing_files(spark: SparkSession, root: str) -> list[str]:
+    """Expected entities with no ``<root>/raw/<entity>/*.csv`` file, found by
+    listing file names (``binaryFile`` with its content column pruned)."""
+    listing = (
+        spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").option("recursiveFileLookup", True)
+        .load(f"{root.rstrip('/')}/raw")
+        .select(entity_of(F.col("path")).alias("entity"))
+        .distinct()
+    )
+    present = {r["entity"] for r in listing.collect()}
+    return [e for e in ENTITIES if e not in present]
+
+
+def load_csv_files(spark: SparkSession, root: str, store: TableStore, layer: str = "raw") -> DataFrame:
+    """Load ``<root>/raw/<entity>/*.csv`` for every entity into typed raw
+    tables: fail before writing if a source is missing, replace each table in
+    full, and check each written table is not empty. A malformed value fails
+    its entity's read (FAILFAST). Returns (entity, rows, status)."""
+    from ..sources.csv_files import read_csv
+
+    missing = missing_files(spark, root)
+    if missing:
+        raise GateError(f"bootstrap sources missing: {', '.join(missing)}")
+    report = []
+    for e in ENTITIES:
+        store.create_empty(layer, e, SPECS[e].ddl)
+        df = read_csv(spark, f"{root.rstrip('/')}/raw/{e}/*.csv", SPECS[e])
+        path = store.write(df, layer, e)
+        n = spark.read.parquet(path).count()
+        report.append((e, n, "loaded" if n else "error"))
+    return spark.createDataFrame(report, "entity string, rows bigint, status string")
