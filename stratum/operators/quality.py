@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import hours_between
@@ -123,8 +123,14 @@ def scd2_integrity(
     sorted by ``valid_from``, that overlap or leave a hole)."""
     open_counts = dim.groupBy(key).agg(F.count(F.when(F.col(valid_to) == open_end, 1)).alias("_open"))
     one_open = open_counts.where(F.col("_open") != 1).agg(F.count(F.lit(1)).alias("failures"))
-    w = Window.partitionBy(key).orderBy(valid_from, valid_to)
-    pairs = dim.select(key, valid_from, valid_to, F.lead(valid_from).over(w).alias("_next"))
+    from .ranking import with_neighbor
+
+    # Rows that tie on (valid_from, valid_to) agree on the looked-up value, so
+    # the pairing does not depend on how ties are numbered.
+    pairs = with_neighbor(
+        dim.select(key, valid_from, valid_to), [key], [F.col(valid_from).asc(), F.col(valid_to).asc()],
+        [valid_from], offset=1, prefix="_next_",
+    ).withColumnRenamed(f"_next_{valid_from}", "_next")
     adj = pairs.where(F.col("_next").isNotNull()).agg(
         F.count(F.when(F.col("_next") < F.col(valid_to), 1)).alias("overlap"),
         F.count(F.when(F.col("_next") > F.col(valid_to), 1)).alias("gap"),

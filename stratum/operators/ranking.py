@@ -138,3 +138,31 @@ def top_k_per_group(
     first = salted.withColumn("_r1", F.row_number().over(w1)).where(F.col("_r1") <= k).drop("_r1", "_salt")
     w2 = Window.partitionBy(*group_cols).orderBy(*order_by)
     return first.withColumn(name, F.row_number().over(w2)).where(F.col(name) <= k)
+
+
+def with_neighbor(
+    df: DataFrame,
+    keys: Sequence[str],
+    order_by: Sequence[Column],
+    cols: Sequence[str],
+    offset: int = -1,
+    prefix: str = "prev_",
+) -> DataFrame:
+    """Add the values of ``cols`` from the row ``offset`` places away within
+    the same key (``-1`` previous, ``1`` next), like ``lag``/``lead``.
+
+    Rows are numbered per key with ``with_position`` and matched on
+    ``(key, position)``, an equi-join that spreads evenly over tasks, so a key
+    holding a large share of the rows is not ordered inside one task.
+    ``order_by`` should be a total order, or ties must agree on ``cols``.
+    """
+    pos = with_position(df, keys, order_by, "_npos")
+    other = pos.select(
+        *[F.col(k).alias(f"_nk_{k}") for k in keys],
+        (F.col("_npos") - offset).alias("_nk_pos"),
+        *[F.col(c).alias(prefix + c) for c in cols],
+    )
+    cond = F.col("_npos") == F.col("_nk_pos")
+    for k in keys:
+        cond = cond & F.col(k).eqNullSafe(F.col(f"_nk_{k}"))
+    return pos.join(other, cond, "left").drop("_npos", "_nk_pos", *[f"_nk_{k}" for k in keys])

@@ -3,14 +3,14 @@ lateness, watermark losses, schema bounds and per-entity change history."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import hours_between
 from ..operators.current import latest
 from ..operators.incremental import dropped_by_watermark
 from ..operators.quality import report
-from ..operators.ranking import exact_percentiles
+from ..operators.ranking import exact_percentiles, with_neighbor
 from ..schema import ENTITIES, LANDED_AT, SPECS, UPDATED_AT
 from ..sources.tables import read_bronze
 
@@ -146,11 +146,12 @@ def _kept_versions(df: DataFrame, key: str) -> DataFrame:
 
 def product_price_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every product price version with the previous price and the change in percent."""
-    kept = _kept_versions(read_bronze(spark, folder, "products"), "product_id")
-    w = Window.partitionBy("product_id").orderBy(UPDATED_AT)
-    prev = F.lag("price").over(w)
-    return kept.select(
-        "product_id", UPDATED_AT, "price", prev.alias("previous_price")
+    kept = _kept_versions(read_bronze(spark, folder, "products"), "product_id").select(
+        "product_id", UPDATED_AT, "price"
+    )
+    paired = with_neighbor(kept, ["product_id"], [F.col(UPDATED_AT).asc()], ["price"])
+    return paired.select(
+        "product_id", UPDATED_AT, "price", F.col("prev_price").alias("previous_price")
     ).withColumn(
         "change_pct",
         F.when(
@@ -162,11 +163,13 @@ def product_price_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def employee_transfers(spark: SparkSession, folder: str) -> DataFrame:
     """Every recorded move of an employee between two stores."""
-    kept = _kept_versions(read_bronze(spark, folder, "employees"), "employee_id")
-    w = Window.partitionBy("employee_id").orderBy(UPDATED_AT)
-    moves = kept.select(
+    kept = _kept_versions(read_bronze(spark, folder, "employees"), "employee_id").select(
+        "employee_id", UPDATED_AT, "store_id"
+    )
+    paired = with_neighbor(kept, ["employee_id"], [F.col(UPDATED_AT).asc()], ["store_id"])
+    moves = paired.select(
         "employee_id", F.col(UPDATED_AT).alias("moved_at"),
-        F.lag("store_id").over(w).alias("from_store_id"), F.col("store_id").alias("to_store_id"),
+        F.col("prev_store_id").alias("from_store_id"), F.col("store_id").alias("to_store_id"),
     )
     return moves.where(
         F.col("from_store_id").isNotNull() & F.col("to_store_id").isNotNull()

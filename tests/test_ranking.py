@@ -63,3 +63,17 @@ def test_top_k_per_group(spark):
         assert [(r["id"], r["rank"]) for r in sorted((x for x in got if x["g"] == g), key=lambda x: x["rank"])] == [
             (r[1], i + 1) for i, r in enumerate(ranked)
         ]
+
+
+def test_neighbor_lookup_matches_lag_and_lead(spark):
+    from stratum.operators.ranking import with_neighbor
+
+    rows = skewed(4)
+    df = spark.createDataFrame(rows, "g string, id bigint, v double").repartition(6)
+    prev = {r["id"]: r["prev_v"] for r in with_neighbor(df, ["g"], [F.col("id").asc()], ["v"]).collect()}
+    nxt = {r["id"]: r["next_v"] for r in with_neighbor(df, ["g"], [F.col("id").asc()], ["v"], 1, "next_").collect()}
+    for g in {r[0] for r in rows}:
+        grp = sorted((r for r in rows if r[0] == g), key=lambda r: r[1])
+        for i, r in enumerate(grp):
+            assert prev[r[1]] == (grp[i - 1][2] if i > 0 else None)
+            assert nxt[r[1]] == (grp[i + 1][2] if i + 1 < len(grp) else None)
