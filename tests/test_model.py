@@ -124,3 +124,22 @@ def ts_open():
     from datetime import datetime
 
     return datetime(9999, 12, 31)
+
+
+def test_incremental_fact_rebuilds_orders_whose_missing_references_arrive(spark):
+    b = bronze(spark)
+    day2 = START + timedelta(days=1)
+    late = {
+        "customers": feed(spark, "customers", [(99, "L", "C", "l@x", "2", "C", "P", "CA", START, START, "Y", day2)]),
+        "products": feed(spark, "products", [(501, "Late", "Tools", "Acme", Decimal("1.00"), START, START, "Y", day2)]),
+    }
+    empty = {e: df.limit(0) for e, df in b.items()}
+    stored = retail.line_fact_from_bronze(b)
+    seen = {e: (df.unionByName(late[e]) if e in late else df) for e, df in b.items()}
+    day_rows = {e: (late[e] if e in late else empty[e]) for e in b}
+    got = lifecycle.refresh_line_fact(stored, seen, day_rows)
+    assert canon(got.collect()) == canon(retail.line_fact_from_bronze(seen).collect())
+    rows = {(r["order_id"], r["order_item_id"]): r for r in got.collect()}
+    assert rows[(2, 102)]["customer_id"] == 99 and rows[(1, 101)]["product_id"] == 501
+    touched = {r["order_id"] for r in lifecycle.touched_orders(stored, seen, day_rows).collect()}
+    assert touched == {1, 2}
