@@ -73,7 +73,7 @@ def eph_stores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _dim(spark: SparkSession, folder: str, entity: str) -> DataFrame:
-    bronze = {e: read_bronze(spark, folder, e) for e in (["orders", "order_items"] if entity == "orders" else [entity])}
+    bronze = {e: read_bronze(spark, folder, e) for e in retail.dimension_feeds(entity)}
     return retail.dimension(bronze, entity)
 
 

@@ -49,7 +49,7 @@ def _silver(store: TableStore, feed: DataFrame, entity: str, at: Column) -> Data
 
 def dimension_snapshot(bronze: dict[str, DataFrame], entity: str, at: Column) -> DataFrame:
     """Today's current rows in a dimension's layout, stamped ``at``."""
-    cur = retail.current({e: bronze[e] for e in (["orders", "order_items"] if entity == "orders" else [entity])}, at)
+    cur = retail.current({e: bronze[e] for e in retail.dimension_feeds(entity)}, at)
     if entity == "orders":
         lines = cur["order_items"].select(F.col("order_id").alias("_l_order"), "order_item_id")
         o = cur["orders"].join(lines, F.col("order_id") == F.col("_l_order"), "left")

@@ -234,6 +234,11 @@ def _dimension_select(entity: str, versions: DataFrame) -> DataFrame:
     return versions.select(*out)
 
 
+def dimension_feeds(entity: str) -> list[str]:
+    """Feeds a dimension's history is built from (orders also need lines)."""
+    return ["orders", "order_items"] if entity == "orders" else [entity]
+
+
 def dimension(bronze: dict[str, DataFrame], entity: str) -> DataFrame:
     """Type 2 history of one entity recorded by daily snapshots of its feed.
 
