@@ -6,7 +6,8 @@ task, which stalls or spills when one group holds a large share of the rows.
 ``with_position`` instead sorts globally with range partitioning (a hot group
 is split across many partitions), numbers rows inside each partition with
 ``monotonically_increasing_id`` (partition index in the upper bits, row index
-in the lower 33 bits), and turns those into positions within the group with a
+in the lower 33 bits), checkpoints the numbered rows so every later use sees
+the same numbering, and turns those into positions within the group with a
 small table of per-partition counts. Only that table, at most one row per
 (partition, group), is windowed.
 """
@@ -44,9 +45,13 @@ def with_position(
     groups = [F.col(c).asc_nulls_first() for c in group_cols]
     sort = groups + list(order_by)
     ranged = df.repartitionByRange(*sort).sortWithinPartitions(*sort)
+    # Partition ids and row numbers must be the same in both uses below (the
+    # per-partition counts and the rows themselves). Two evaluations of the
+    # range exchange could sample different bounds, so the tagged rows are
+    # materialised once in the checkpoint folder.
     tagged = ranged.withColumn("_pid", F.spark_partition_id()).withColumn(
         "_row", F.monotonically_increasing_id().bitwiseAND(F.lit(_ROW_BITS))
-    )
+    ).checkpoint()
     chunks = tagged.groupBy("_pid", *group_cols).agg(
         F.count(F.lit(1)).alias("_cnt"), F.min("_row").alias("_first")
     )
