@@ -9,6 +9,7 @@
 from __future__ import annotations
 
 import uuid
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,6 +85,41 @@ def _landing_days(feeds: dict[str, DataFrame]) -> list:
 
 
 INCREMENTAL_DAYS = 3
+PROGRESS = "fact_order_lines_progress"
+
+
+def keep_line_fact_current(
+    spark: SparkSession, bronze: dict[str, DataFrame], store: TableStore, until_day, start_day=None
+) -> DataFrame:
+    """Bring the stored line-grain fact up to ``until_day`` (a date).
+
+    With no stored fact, it is built from everything landed before
+    ``start_day`` (or before ``until_day``). Each later landing day is then
+    applied as one incremental run, and the day is recorded in a progress
+    table after its fact version is written, so a stopped job resumes with
+    the first day not yet recorded. Applying a day twice (stopped between the
+    two writes) changes nothing: touched orders are rebuilt from current rows.
+    """
+    done = store.read("gold", PROGRESS)
+    last = done.agg(F.max("day")).first()[0] if done is not None else None
+    if store.read("gold", "fact_order_lines") is None or last is None:
+        first = start_day or until_day
+        cut = F.lit(first).cast("timestamp_ntz")
+        store.write(retail.line_fact_from_bronze({e: df.where(F.col(LANDED_AT) < cut) for e, df in bronze.items()}),
+                    "gold", "fact_order_lines")
+        last = first - timedelta(days=1)
+        store.write(spark.createDataFrame([(last,)], "day date"), "gold", PROGRESS)
+    for day in _landing_days(bronze):
+        if day <= last or day > until_day:
+            continue
+        lo = F.lit(day).cast("timestamp_ntz")
+        hi = F.date_add(F.lit(day), 1).cast("timestamp_ntz")
+        seen = {e: df.where(F.col(LANDED_AT) < hi) for e, df in bronze.items()}
+        day_rows = {e: df.where((F.col(LANDED_AT) >= lo) & (F.col(LANDED_AT) < hi)) for e, df in bronze.items()}
+        stored = store.read("gold", "fact_order_lines")
+        store.write(refresh_line_fact(stored, seen, day_rows), "gold", "fact_order_lines")
+        store.write(spark.createDataFrame([(day,)], "day date"), "gold", PROGRESS)
+    return store.read("gold", "fact_order_lines")
 
 
 def fact_order_lines_incremental(spark: SparkSession, folder: str, days: int = INCREMENTAL_DAYS) -> DataFrame:
@@ -97,17 +133,7 @@ def fact_order_lines_incremental(spark: SparkSession, folder: str, days: int = I
     bronze = {e: df for e, df in read_all_bronze(spark, folder).items() if e in FACT_INPUTS}
     store = TableStore(spark, f"{shared_dir(spark)}/stratum/line-fact-{uuid.uuid4().hex}")
     run_days = _landing_days(bronze)[-days:]
-    start = F.lit(run_days[0]).cast("timestamp_ntz")
-    seen = {e: df.where(F.col(LANDED_AT) < start) for e, df in bronze.items()}
-    store.write(retail.line_fact_from_bronze(seen), "gold", "fact_order_lines")
-    for day in run_days:
-        lo = F.lit(day).cast("timestamp_ntz")
-        hi = F.date_add(F.lit(day), 1).cast("timestamp_ntz")
-        seen = {e: df.where(F.col(LANDED_AT) < hi) for e, df in bronze.items()}
-        day_rows = {e: df.where((F.col(LANDED_AT) >= lo) & (F.col(LANDED_AT) < hi)) for e, df in bronze.items()}
-        stored = store.read("gold", "fact_order_lines")
-        store.write(refresh_line_fact(stored, seen, day_rows), "gold", "fact_order_lines")
-    return store.read("gold", "fact_order_lines")
+    return keep_line_fact_current(spark, bronze, store, run_days[-1], start_day=run_days[0])
 
 
 def drop_missing(silver: DataFrame, live_keys: DataFrame, key: str) -> DataFrame:

@@ -143,3 +143,17 @@ def test_incremental_fact_rebuilds_orders_whose_missing_references_arrive(spark)
     assert rows[(2, 102)]["customer_id"] == 99 and rows[(1, 101)]["product_id"] == 501
     touched = {r["order_id"] for r in lifecycle.touched_orders(stored, seen, day_rows).collect()}
     assert touched == {1, 2}
+
+
+def test_incremental_fact_resumes_after_a_stop(spark, data_dir, scratch):
+    from stratum.sources.tables import read_all_bronze
+
+    folder = f"{data_dir}/sf0.001"
+    bronze = {e: df for e, df in read_all_bronze(spark, folder).items() if e in lifecycle.FACT_INPUTS}
+    days = lifecycle._landing_days(bronze)[-4:]
+    store = TableStore(spark, scratch)
+    lifecycle.keep_line_fact_current(spark, bronze, store, days[1], start_day=days[0])
+    assert len(store.versions("gold", "fact_order_lines")) == 3
+    got = lifecycle.keep_line_fact_current(spark, bronze, store, days[-1], start_day=days[0])
+    assert len(store.versions("gold", "fact_order_lines")) == 5
+    assert canon(got.collect()) == canon(model.fact_order_lines(spark, folder).collect())
