@@ -32,15 +32,20 @@ def silver_table(feed: DataFrame, entity: str) -> DataFrame:
 
 
 def load_silver(
-    store: TableStore, entity: str, batch: DataFrame, at: Column, layer: str = "silver"
+    store: TableStore, entity: str, batch: DataFrame, at: Column, layer: str = "silver", fail: bool = True
 ) -> tuple[str, DataFrame]:
-    """One scheduled load: merge ``batch`` into the stored table, write the new
-    version, then run the table's checks on what was written."""
+    """One scheduled load: merge ``batch`` into the stored table (resuming from
+    its watermark), write the new version, then run the table's checks on what
+    was written. With ``fail`` an error in the checks raises ``GateError``
+    after the write, so the next layer does not run; the written version stays."""
     target = store.read(layer, entity)
     nxt = incremental_load(target, batch, SPECS[entity].key, at)
     path = store.write(nxt, layer, entity)
     written = store.spark.read.parquet(path)
-    return path, silver_checks({entity: written})
+    report = silver_checks({entity: written})
+    if fail:
+        Q.gate(report)
+    return path, report
 
 
 def silver_checks(silver: dict[str, DataFrame]) -> DataFrame:

@@ -49,10 +49,13 @@ def test_scheduled_load_merges_and_checks_what_it_wrote(spark, scratch):
     _, report = load_silver(store, "products", day1, ts("2025-06-02 00:00:00"))
     assert all(r["status"] == "pass" for r in report.collect())
     day2 = products(spark, [prod(1, "7", 30), prod(2, "0", 31), prod(3, "1", 0)])
-    _, report = load_silver(store, "products", day1.unionByName(day2), ts("2025-06-03 00:00:00"))
+    with pytest.raises(Q.GateError):
+        load_silver(store, "products", day1.unionByName(day2), ts("2025-06-03 00:00:00"))
+    assert len(store.versions("silver", "products")) == 2
+    _, report = load_silver(store, "products", day1.unionByName(day2), ts("2025-06-03 00:00:00"), fail=False)
     status = {r["check"]: r["status"] for r in report.collect()}
     assert status == {"not_null": "pass", "unique": "pass", "price_positive": "error"}
     rows = {r["product_id"]: (r["price"], r["processed_at"].day) for r in store.read("silver", "products").collect()}
     assert rows == {1: (Decimal("7.00"), 3), 2: (Decimal("0.00"), 3)}
-    assert len(store.versions("silver", "products")) == 2
+    assert len(store.versions("silver", "products")) == 3
     assert store.read("silver", "products").where(F.col("product_id") == 3).count() == 0
