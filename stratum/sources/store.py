@@ -16,6 +16,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._own: dict[tuple[str, str], list[str]] = {}
         jvm = spark._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._conf = spark._jsc.hadoopConfiguration()
@@ -70,8 +71,19 @@ class TableStore:
         if partition_by:
             w = w.partitionBy(*partition_by)
         w.parquet(path)
+        self._own.setdefault((layer, name), []).append(path)
         return path
 
+    def prune_own(self, layer: str, name: str, keep: int = 2) -> None:
+        """Delete versions this store wrote earlier in this run, keeping the
+        newest ``keep`` (a reader of the previous version is not disturbed).
+        Versions written by other runs are never touched."""
+        own = self._own.get((layer, name), [])
+        for path in own[:-keep] if keep else own:
+            p, fs = self._fs(path)
+            fs.delete(p, True)
+        self._own[(layer, name)] = own[-keep:] if keep else []
+
     def create_empty(self, layer: str, name: str, ddl: str) -> None:
         """Create an empty typed table unless one exists."""
         if not self.exists(layer, name):

@@ -72,6 +72,7 @@ def apply_order_changes(store: TableStore, batch: DataFrame, layer: str, name: s
     )
     merged = merge_newest(store.read(layer, name), changes, key)
     store.write(merged, layer, name)
+    store.prune_own(layer, name)
 
 
 def cdc_to_silver(
@@ -122,6 +123,8 @@ def apply_line_changes(
     totals = store.read(layer, "daily_revenue")
     kept = totals.join(days, "day", "left_anti") if totals is not None else None
     store.write(fresh if kept is None else kept.unionByName(fresh), layer, "daily_revenue")
+    store.prune_own(layer, "line_state")
+    store.prune_own(layer, "daily_revenue")
 
 
 def current_order_days(orders_feed: DataFrame) -> DataFrame:

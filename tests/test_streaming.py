@@ -43,7 +43,7 @@ def test_cdc_result_is_independent_of_batches_and_replays(spark, scratch):
     store = TableStore(spark, f"{scratch}/out")
     q = cdc_to_silver(spark, f"{scratch}/in", store, f"{scratch}/cp", max_files=1)
     q.awaitTermination()
-    assert len(store.versions("silver", "orders")) == 4
+    assert len(store.versions("silver", "orders")) == 2  # superseded batch versions of this run pruned
     got = store.read("silver", "orders").drop("processed_at")
     want = current_rows(spark.read.parquet(f"{scratch}/in/bronze_orders.parquet"), "order_id")
     assert canon(got.collect()) == canon(want.select(*got.columns).collect())
@@ -61,9 +61,10 @@ def test_restart_resumes_without_reapplying(spark, scratch):
     cdc_to_silver(spark, f"{scratch}/in", store, f"{scratch}/cp").awaitTermination()
     n = len(store.versions("silver", "orders"))
     land(spark, f"{scratch}/in", "bronze_orders", ORDERS_DDL, ORDER_FILES[2:])
-    cdc_to_silver(spark, f"{scratch}/in", store, f"{scratch}/cp").awaitTermination()
-    assert len(store.versions("silver", "orders")) == n + 1
-    assert {r["order_id"]: r["order_status"] for r in store.read("silver", "orders").collect()} == {1: "Shipped", 2: "Delivered"}
+    later = TableStore(spark, f"{scratch}/out")  # a new run: earlier versions are not its own
+    cdc_to_silver(spark, f"{scratch}/in", later, f"{scratch}/cp").awaitTermination()
+    assert len(later.versions("silver", "orders")) == n + 1
+    assert {r["order_id"]: r["order_status"] for r in later.read("silver", "orders").collect()} == {1: "Shipped", 2: "Delivered"}
 
 
 def item(k, order_id, amount, upd_h, landed_h):
