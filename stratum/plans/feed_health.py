@@ -42,21 +42,26 @@ def bronze_table_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def landing_lag_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Lag in hours between a change and its landing, per feed."""
-
-    def build(df: DataFrame, entity: str) -> DataFrame:
-        lag = df.where(F.col(UPDATED_AT).isNotNull()).select(
-            F.lit(entity).alias("_t"), hours_between(F.col(UPDATED_AT), F.col(LANDED_AT)).alias("lag")
+    """Lag in hours between a change and its landing, per feed.
+
+    The six feeds' lags are unioned and summarised in one grouped pass, so
+    the exact percentiles need one range sort for all tables.
+    """
+    lags = report([
+        read_bronze(spark, folder, e).where(F.col(UPDATED_AT).isNotNull()).select(
+            F.lit(e).alias("table_name"), hours_between(F.col(UPDATED_AT), F.col(LANDED_AT)).alias("lag")
         )
-        stats = lag.groupBy("_t").agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.count(F.when(F.col("lag") > LATE_AFTER_HOURS, 1)).alias("late_rows"),
-            F.max("lag").alias("max_lag_hours"),
-        )
-        pct = exact_percentiles(lag, ["_t"], "lag", {"median_lag_hours": 0.5, "p99_lag_hours": 0.99})
-        return stats.join(pct, "_t").select("rows", "late_rows", "median_lag_hours", "p99_lag_hours", "max_lag_hours")
-
-    return _per_table(spark, folder, build)
+        for e in ENTITIES
+    ])
+    stats = lags.groupBy("table_name").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count(F.when(F.col("lag") > LATE_AFTER_HOURS, 1)).alias("late_rows"),
+        F.max("lag").alias("max_lag_hours"),
+    )
+    pct = exact_percentiles(lags, ["table_name"], "lag", {"median_lag_hours": 0.5, "p99_lag_hours": 0.99})
+    return stats.join(pct, "table_name").select(
+        "table_name", "rows", "late_rows", "median_lag_hours", "p99_lag_hours", "max_lag_hours"
+    )
 
 
 def watermark_dropped_changes(spark: SparkSession, folder: str) -> DataFrame:
