@@ -117,28 +117,33 @@ def scd2_integrity(
     open_end: Column,
     valid_from: str = "valid_from",
     valid_to: str = "valid_to",
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """Failures of three history invariants: ``one_open`` (keys whose count of
     open rows is not 1), ``overlap`` and ``gap`` (adjacent rows of a key,
-    sorted by ``valid_from``, that overlap or leave a hole)."""
-    open_counts = dim.groupBy(key).agg(F.count(F.when(F.col(valid_to) == open_end, 1)).alias("_open"))
-    one_open = open_counts.where(F.col("_open") != 1).agg(F.count(F.lit(1)).alias("failures"))
+    sorted by ``valid_from``, that overlap or leave a hole). ``by`` columns
+    (for example a dimension name) split the report, so several histories
+    are checked in one pass."""
     from .ranking import with_neighbor
 
+    by = list(by)
+    keys = by + [key]
+    open_counts = dim.groupBy(*keys).agg(F.count(F.when(F.col(valid_to) == open_end, 1)).alias("_open"))
+    one_open = open_counts.groupBy(*by).agg(F.count(F.when(F.col("_open") != 1, 1)).alias("failures"))
     # Rows that tie on (valid_from, valid_to) agree on the looked-up value, so
     # the pairing does not depend on how ties are numbered.
     pairs = with_neighbor(
-        dim.select(key, valid_from, valid_to), [key], [F.col(valid_from).asc(), F.col(valid_to).asc()],
+        dim.select(*keys, valid_from, valid_to), keys, [F.col(valid_from).asc(), F.col(valid_to).asc()],
         [valid_from], offset=1, prefix="_next_",
     ).withColumnRenamed(f"_next_{valid_from}", "_next")
-    adj = pairs.where(F.col("_next").isNotNull()).agg(
+    adj = pairs.groupBy(*by).agg(
         F.count(F.when(F.col("_next") < F.col(valid_to), 1)).alias("overlap"),
         F.count(F.when(F.col("_next") > F.col(valid_to), 1)).alias("gap"),
     )
     rows = [
-        one_open.select(F.lit("one_open").alias("check"), F.col("failures").cast("bigint")),
-        adj.select(F.lit("overlap").alias("check"), F.col("overlap").cast("bigint").alias("failures")),
-        adj.select(F.lit("gap").alias("check"), F.col("gap").cast("bigint").alias("failures")),
+        one_open.select(*by, F.lit("one_open").alias("check"), F.col("failures").cast("bigint")),
+        adj.select(*by, F.lit("overlap").alias("check"), F.col("overlap").cast("bigint").alias("failures")),
+        adj.select(*by, F.lit("gap").alias("check"), F.col("gap").cast("bigint").alias("failures")),
     ]
     return report(rows).withColumn(
         "status", F.when(F.col("failures") > 0, "error").otherwise("pass")

@@ -127,16 +127,16 @@ def orders_with_customer_as_of(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scd2_integrity_report(spark: SparkSession, folder: str) -> DataFrame:
-    """one_open / overlap / gap failures of the five dimension histories."""
-    rows = []
-    for entity in DIMENSIONS:
-        dim = _dim(spark, folder, entity)
-        rows.append(
-            Q.scd2_integrity(dim, SPECS[entity].key, ts(OPEN_END)).select(
-                F.lit(f"dim_{entity}").alias("dim_name"), "check", "failures", "status"
-            )
+    """one_open / overlap / gap failures of the five dimension histories,
+    checked together in one pass (the histories are unioned by name)."""
+    parts = [
+        _dim(spark, folder, e).select(
+            F.lit(f"dim_{e}").alias("dim_name"), F.col(SPECS[e].key).alias("_key"), "valid_from", "valid_to"
         )
-    return Q.report(rows)
+        for e in DIMENSIONS
+    ]
+    report = Q.scd2_integrity(Q.report(parts), "_key", ts(OPEN_END), by=["dim_name"])
+    return report.select("dim_name", "check", "failures", "status")
 
 
 def fact_order_lines(spark: SparkSession, folder: str) -> DataFrame:
