@@ -103,3 +103,23 @@ def test_typed_employees_match_python_reading(lines):
             want.add((name, start))
     got = {(r["file_name"], r["line_no"]) for r in bootstrap.typed_entity(bootstrap._records(lines), "employees").collect()}
     assert got == want
+
+
+def test_load_report_matches_python_reading(spark, lines, data_dir):
+    from collections import Counter
+
+    rows = lines.collect()
+
+    def entity(name):
+        return re.search(r"(?:^|/)raw/([^/]+)/", name).group(1)
+
+    files, data = Counter(), Counter()
+    for name, start, _ in python_records(rows):
+        (files if start == 1 else data)[entity(name)] += 1
+    bad = Counter(entity(n) for n, *_ in python_rejects(rows))
+    want = {
+        e: (files[e], data[e], bad[e], 0 if bad[e] else data[e], "failed" if bad[e] else ("loaded" if data[e] else "empty"))
+        for e in files
+    }
+    got = {r["entity"]: tuple(r)[1:] for r in bootstrap.bootstrap_csv_load(spark, f"{data_dir}/sf0.01").collect()}
+    assert got == want
