@@ -91,3 +91,20 @@ def test_streaming_day_totals_correct_earlier_days(spark, scratch):
     lines = current_rows(spark.read.parquet(f"{scratch}/in/bronze_order_items.parquet"), "order_item_id")
     batch = lines.join(current_order_days(orders), "order_id").groupBy("day").agg(F.count(F.lit(1)), F.sum("line_amount"))
     assert canon([(r[0].day, r[1], r[2]) for r in batch.collect()]) == canon([(d, n, v) for d, (n, v) in got.items()])
+
+
+def test_streamed_jobs_equal_their_batch_answers_on_a_real_feed(spark, data_dir):
+    from stratum.streaming.jobs import cdc_stream_to_silver, streaming_daily_revenue
+    from stratum.sources.tables import read_bronze
+
+    folder = f"{data_dir}/sf0.001"
+    silver = cdc_stream_to_silver(spark, folder).drop("processed_at")
+    want = current_rows(read_bronze(spark, folder, "orders"), "order_id")
+    assert canon(silver.collect()) == canon(want.select(*silver.columns).collect())
+
+    days = current_order_days(read_bronze(spark, folder, "orders"))
+    lines = current_rows(read_bronze(spark, folder, "order_items"), "order_item_id")
+    batch = lines.join(days, "order_id").groupBy("day").agg(
+        F.count(F.lit(1)).alias("lines"), F.coalesce(F.sum("line_amount"), F.lit(0)).cast("decimal(38,2)").alias("revenue")
+    )
+    assert canon(streaming_daily_revenue(spark, folder).collect()) == canon(batch.collect())
