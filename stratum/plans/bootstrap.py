@@ -21,6 +21,7 @@ from ..session import shared_dir
 from ..sources.csv_lines import assemble_records, bad_records, entity_of, typed_records, with_fields
 from ..sources.store import TableStore
 from ..sources.tables import read_parquet_table
+from .silver import each_entity
 
 LINES_TABLE = "bootstrap_csv_lines"
 
@@ -87,19 +88,19 @@ def bootstrap_load(lines: DataFrame, store: TableStore, layer: str = "raw") -> D
     rejected = {r["entity"]: r["n"] for r in store.spark.read.parquet(path).groupBy("entity").agg(F.count(F.lit(1)).alias("n")).collect()}
     files = {e: c[0] for e, c in counts.items()}
 
-    report = []
-    for e in ENTITIES:
-        if e not in files:
-            continue
+    def load(e: str):
         records_n, rejected_n = counts[e][1], rejected.get(e, 0)
         if rejected_n:
-            report.append((e, files[e], records_n, rejected_n, 0, "failed"))
-            continue
+            return (e, files[e], records_n, rejected_n, 0, "failed")
         path = store.write(typed_entity(records, e).select(*SPECS[e].names), layer, e)
         written = store.spark.read.parquet(path).count()
         if written != records_n:
             raise GateError(f"raw.{e}: wrote {written} of {records_n} records")
-        report.append((e, files[e], records_n, rejected_n, records_n, "loaded" if records_n else "empty"))
+        return (e, files[e], records_n, rejected_n, records_n, "loaded" if records_n else "empty")
+
+    # The entities' tables are independent, so they are written as concurrent jobs.
+    found = [e for e in ENTITIES if e in files]
+    report = list(each_entity(load, found).values())
     schema = "entity string, files bigint, records bigint, rejected bigint, loaded bigint, status string"
     return store.spark.createDataFrame(report, schema)
 

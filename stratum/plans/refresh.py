@@ -107,8 +107,7 @@ def refresh(
         wide = spark.read.parquet(store.write(retail.wide_table(retail.current(seen, at), at), "obt", "obt_biz"))
     audit_n = Q.any_null(wide, NULL_KEY_COLUMNS).count()
     if not blocked:
-        for entity in DIMENSIONS:
-            _dimension(store, seen, entity, at)
+        each_entity(lambda e: _dimension(store, seen, e, at), DIMENSIONS)
         store.write(retail.fact_orders(wide), "gold", "fact_orders")
 
     audit = ("obt", "obt_null_keys", "obt_biz", audit_n, "warn" if audit_n else "pass")

@@ -132,7 +132,7 @@ def each_entity(fn, entities=ENTITIES) -> dict:
     lets one application keep the cluster busy while a load's smaller
     stages (per-day tables, checkpoints) run.
     """
-    with ThreadPoolExecutor(max_workers=len(entities)) as pool:
+    with ThreadPoolExecutor(max_workers=max(1, len(entities))) as pool:
         return dict(zip(entities, pool.map(fn, entities)))
 
 
