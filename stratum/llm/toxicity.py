@@ -23,8 +23,13 @@ from .fitting import labelled_sample, minimise, sigmoid
 
 #: Labelled documents that a model is fitted on, for each label.
 SAMPLE_PER_LABEL = 3000
-#: A word must occur in so many labelled documents to get a weight.
-LEAST_DOCUMENTS = 4
+#: How much likelier the labels must be if a word matters than if it doesn't (as
+#: a log-likelihood ratio, beyond what the best of so many words has by chance).
+LEAST_EVIDENCE = 4.0
+#: Log-odds of a sentence without telling words. It is fixed: fitted, it would
+#: rise to explain toxic documents whose words are unknown, and long clean
+#: documents would gather it up sentence by sentence.
+BASE = -10.0
 #: Words that a model may hold, the heaviest first.
 VOCABULARY = 1 << 16
 
@@ -40,13 +45,29 @@ class ToxicityModel:
     weights: dict[str, float]
 
 
-def fit_toxicity(texts: list[tuple[str, int]], steps: int = 200, penalty: float = 2e-3) -> ToxicityModel:
+def _telling_words(documents: list[set[str]], labels: list[int]) -> list[str]:
+    """Words that occur more or less often in toxic documents than by chance."""
+    toxic = Counter(w for words, y in zip(documents, labels) if y for w in words)
+    seen = Counter(w for words in documents for w in words)
+    words = sorted(seen)
+    n, share = len(labels), sum(labels) / len(labels)
+    inside = np.array([seen[w] for w in words], float)
+    bad = np.array([toxic[w] for w in words], float)
+
+    def gain(k: np.ndarray, of: np.ndarray) -> np.ndarray:
+        found = np.clip(k / np.maximum(of, 1), 1e-12, 1 - 1e-12)
+        return k * np.log(found / share) + (of - k) * np.log((1 - found) / (1 - share))
+
+    evidence = gain(bad, inside) + gain(sum(labels) - bad, n - inside)
+    return [words[i] for i in np.flatnonzero(evidence > np.log(len(words) + 1) + LEAST_EVIDENCE)]
+
+
+def fit_toxicity(texts: list[tuple[str, int]], steps: int = 200, penalty: float = 0.002) -> ToxicityModel:
     """Fit on (text, 0 or 1) pairs. Without both labels every text is clean."""
     if len({y for _, y in texts}) < 2:
-        return ToxicityModel(-12.0, {})
+        return ToxicityModel(BASE, {})
     bags = [[set(WORD.findall(s)) for s in SENTENCE.findall(t.lower())] or [set()] for t, _ in texts]
-    seen = Counter(w for bag in bags for w in set().union(*bag))
-    vocabulary = {w: i for i, w in enumerate(sorted(w for w, n in seen.items() if n >= LEAST_DOCUMENTS))}
+    vocabulary = {w: i for i, w in enumerate(_telling_words([set().union(*bag) for bag in bags], [y for _, y in texts]))}
     doc_of = np.repeat(np.arange(len(bags)), [len(b) for b in bags])
     row, col = [], []
     for i, words in enumerate(s for bag in bags for s in bag):
@@ -58,18 +79,18 @@ def fit_toxicity(texts: list[tuple[str, int]], steps: int = 200, penalty: float
     balance = np.where(y == 1, 0.5 / y.mean(), 0.5 / (1 - y.mean())) / len(y)
 
     def gradient(at: np.ndarray) -> np.ndarray:
-        s = at[0] + np.bincount(row, at[1:][col], minlength=len(doc_of))
+        s = BASE + np.bincount(row, at[col], minlength=len(doc_of))
         p = sigmoid(s)
         clean = np.bincount(doc_of, np.log1p(-np.minimum(p, 1 - 1e-12)), minlength=len(y))
-        toxic = np.maximum(-np.expm1(clean), 1e-12)
+        toxic = np.maximum(-np.expm1(clean), 0.01)
         # of the log-likelihood by a sentence's log-odds
         push = np.where(y == 1, np.exp(clean) / toxic, -1.0)
         d = -(balance * push)[doc_of] * p
-        return np.concatenate([[d.sum()], np.bincount(col, d[row], minlength=len(vocabulary)) + penalty * at[1:] / len(vocabulary) ** 0.5])
+        return np.bincount(col, d[row], minlength=len(vocabulary)) + penalty * at / y.sum()
 
-    at = minimise(gradient, np.concatenate([[-6.0], np.zeros(len(vocabulary))]), steps, 0.2)
-    heavy = sorted(((w, float(at[1 + i])) for w, i in vocabulary.items()), key=lambda x: -abs(x[1]))
-    return ToxicityModel(float(at[0]), dict(heavy[:VOCABULARY]))
+    at = minimise(gradient, np.full(len(vocabulary), 0.5 * abs(BASE)), steps, 0.2)
+    heavy = sorted(((w, float(at[i])) for w, i in vocabulary.items()), key=lambda x: -abs(x[1]))
+    return ToxicityModel(BASE, dict(heavy[:VOCABULARY]))
 
 
 def score_text(text: str, model: ToxicityModel, offending: float = 0.5) -> tuple[float, list[dict]]:
