@@ -143,8 +143,17 @@ def _joined(column: pd.Series, kind) -> np.ndarray:
     return np.frombuffer(b"".join(column), kind)
 
 
-def _shared_anchors(rows: pd.DataFrame) -> pd.DataFrame:
-    """Places of the anchors whose hash occurs more than once, by document."""
+def _shared_anchors(buckets: int):
+    """Places of the anchors whose hash occurs more than once."""
+
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        doc, place = _more_than_once(rows)
+        return _by_bucket(doc, place, buckets)
+
+    return run
+
+
+def _more_than_once(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
     hashed = _joined(rows["hashes"], np.uint32)
     order = np.argsort(hashed, kind="stable")
     same = hashed[order][1:] == hashed[order][:-1]
@@ -153,14 +162,37 @@ def _shared_anchors(rows: pd.DataFrame) -> pd.DataFrame:
     twice[order[:-1]] |= same
     doc = np.repeat(_joined(rows["docs"], np.int64), _joined(rows["counts"], np.uint32))[twice]
     place = _joined(rows["places"], np.uint32)[twice]
-    order = np.argsort(doc, kind="stable")
-    return _by_document(doc[order], place[order])
+    return doc, place
+
+
+def _by_bucket(doc: np.ndarray, values: np.ndarray, buckets: int) -> pd.DataFrame:
+    """One row per bucket of documents, so that rows don't grow with matches."""
+    mixed = doc.astype(np.uint64) * _MIX
+    bucket = ((mixed ^ (mixed >> np.uint64(32))) % np.uint64(buckets)).astype(np.int64)
+    order = np.argsort(bucket, kind="stable")
+    bucket, doc, values = bucket[order], doc[order], values[order]
+    first = np.flatnonzero(np.diff(bucket, prepend=-1))
+    ends = np.append(first[1:], len(doc))
+    return pd.DataFrame(
+        {
+            "bucket": bucket[first],
+            "docs": pd.Series([doc[a:b].tobytes() for a, b in zip(first, ends)], dtype=object),
+            "values": pd.Series([values[a:b].tobytes() for a, b in zip(first, ends)], dtype=object),
+        }
+    )
+
 
+_BUCKETS = "bucket long, docs binary, values binary"
 
-def _by_document(doc: np.ndarray, values: np.ndarray) -> pd.DataFrame:
-    """One row per document, from values in order of documents."""
-    first = np.flatnonzero(np.concatenate([[True], doc[1:] != doc[:-1]])) if len(doc) else np.zeros(0, np.int64)
-    blobs = [values[lo:hi].tobytes() for lo, hi in zip(first, np.append(first[1:], len(doc)))]
+
+def _by_document(rows: pd.DataFrame) -> pd.DataFrame:
+    """One row per document from the rows of a bucket."""
+    doc = _joined(rows["docs"], np.int64)
+    values = _joined(rows["values"], np.uint8).reshape(len(doc), -1)
+    order = np.argsort(doc, kind="stable")
+    doc, values = doc[order], values[order]
+    first = np.flatnonzero(np.concatenate([[True], doc[1:] != doc[:-1]]))
+    blobs = [values[a:b].tobytes() for a, b in zip(first, np.append(first[1:], len(doc)))]
     return pd.DataFrame({"doc_id": doc[first], "found": pd.Series(blobs, dtype=object)})
 
 
@@ -316,7 +348,7 @@ def _suffix_runs(parts: int):
             doc, place, left, right, bytes_ = [], [], [], [], []
             for doc_id, text, found in rows:
                 data = np.frombuffer(text.encode(), np.uint8)
-                at = np.unique(np.frombuffer(b"".join(found), np.uint32)).astype(np.int64)
+                at = np.unique(np.frombuffer(found, np.uint32)).astype(np.int64)
                 at = at[at + KEY <= len(data)]
                 padded = np.concatenate([np.zeros(BEFORE, np.uint8), data, np.zeros(LENGTH, np.uint8)])
                 bytes_.append(padded[at[:, None] + around + BEFORE])
@@ -358,8 +390,17 @@ def _suffix_runs(parts: int):
     return run
 
 
-def _merge_part(rows: pd.DataFrame) -> pd.DataFrame:
+def _merge_part(buckets: int):
     """Merge the runs of one part and return the spans that repeat."""
+
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        doc, pairs = _merged_spans(rows)
+        return _by_bucket(doc, pairs.astype("<i8"), buckets)
+
+    return run
+
+
+def _merged_spans(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
     doc, pairs = [np.zeros(0, np.int64)], [np.zeros((0, 2), np.int64)]
     runs = []
     for n, size, blob in zip(rows["rows"], rows["size"], rows["run"]):
@@ -375,9 +416,7 @@ def _merge_part(rows: pd.DataFrame) -> pd.DataFrame:
         far, close, _ = repeats(held["doc"], held["before"], held["left"], held["right"], shared)
         ids, found = _spans(held["doc"], held["place"], far, close)
         doc.append(ids), pairs.append(found)
-    doc, pairs = np.concatenate(doc), np.concatenate(pairs)
-    order = np.lexsort((pairs[:, 0], doc))
-    return _by_document(doc[order], pairs[order].astype("<i8"))
+    return np.concatenate(doc), np.concatenate(pairs)
 
 
 def union(pairs: np.ndarray) -> np.ndarray:
@@ -395,7 +434,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept, spans = [], []
         for text, found in zip(part.column("text").to_pylist(), part.column("found").to_pylist()):
             data = text.encode()
-            cut = union(np.frombuffer(b"".join(found or ()), np.int64).reshape(-1, 2))
+            cut = union(np.frombuffer(found or b"", np.int64).reshape(-1, 2))
             cut = np.minimum(cut, len(data)).tolist()
             edges = [0, *(x for pair in cut for x in pair), len(data)]
             kept.append(b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2])))
@@ -419,19 +458,19 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions")) * 2
     texts = docs.select("doc_id", text_of())
-    by_document = lambda df: df.groupBy("doc_id").agg(F.collect_list("found").alias("found"))
+    by_document = lambda df: df.groupBy("bucket").applyInPandas(_by_document, "doc_id long, found binary")
     shared = (
         texts.where("doc_id is not null")
         .mapInArrow(_anchor_hashes(parts), "part long, docs binary, counts binary, places binary, hashes binary")
         .groupBy("part")
-        .applyInPandas(_shared_anchors, "doc_id long, found binary")
+        .applyInPandas(_shared_anchors(parts), _BUCKETS)
     )
     spans = (
         # A left join, as below, so that the texts are shuffled once for both.
         texts.join(by_document(shared), "doc_id", "left")
         .mapInArrow(_suffix_runs(parts), "part long, rows long, size long, run binary")
         .groupBy("part")
-        .applyInPandas(_merge_part, "doc_id long, found binary")
+        .applyInPandas(_merge_part(parts), _BUCKETS)
     )
     return texts.join(by_document(spans), "doc_id", "left").mapInArrow(
         _cut, "doc_id long, kept binary, removed array<struct<start: long, end: long>>"
