@@ -13,6 +13,8 @@ a smaller id. Such strings are found by merging sorted suffixes:
    the last winner and compares only what follows.
 5. Equal neighbours in the merged order, with what precedes their anchors, tell
    which strings repeat and which document has them first.
+
+Whole copies of an earlier text are found by their digest and sort no suffixes.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .common import slices, text_of
+from .common import slices, stored, text_of
 
 LENGTH = 50
 #: Bytes that an anchor's hash covers; an anchor is the smallest of REACH.
@@ -445,6 +447,14 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _copies(texts: DataFrame) -> DataFrame:
+    """Ids of texts that equal one with a smaller id and are long enough to
+    repeat at all."""
+    long = texts.where(F.octet_length("text") >= LENGTH).select("doc_id", F.sha2("text", 256).alias("digest"))
+    first = stored(long.groupBy("digest").agg(F.min("doc_id").alias("first")))
+    return stored(long.join(first, "digest").where(F.col("doc_id") > F.col("first")).select("doc_id").distinct())
+
+
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """Remove from every whole text of ``docs(doc_id, text, ...)`` each byte of a
     50-byte string that also starts in a document with a smaller doc_id.
@@ -459,6 +469,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     parts = int(spark.conf.get("spark.sql.shuffle.partitions")) * 2
     texts = docs.select("doc_id", text_of())
     by_document = lambda df: df.groupBy("bucket").applyInPandas(_by_document, "doc_id long, found binary")
+    copies = _copies(texts)
     shared = (
         texts.where("doc_id is not null")
         .mapInArrow(_anchor_hashes(parts), "part long, docs binary, counts binary, places binary, hashes binary")
@@ -467,12 +478,14 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     )
     spans = (
         # A left join, as below, so that the texts are shuffled once for both.
-        texts.join(by_document(shared), "doc_id", "left")
+        texts.join(by_document(shared).join(copies, "doc_id", "left_anti"), "doc_id", "left")
         .mapInArrow(_suffix_runs(parts), "part long, rows long, size long, run binary")
         .groupBy("part")
         .applyInPandas(_merge_part(parts), _BUCKETS)
     )
-    return texts.join(by_document(spans), "doc_id", "left").mapInArrow(
+    whole = np.array([0, 1 << 40], np.int64).tobytes()
+    removed = by_document(spans).unionAll(copies.select("doc_id", F.lit(whole).alias("found")))
+    return texts.join(removed, "doc_id", "left").mapInArrow(
         _cut, "doc_id long, kept binary, removed array<struct<start: long, end: long>>"
     )
 
