@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -72,7 +73,7 @@ def fit_grades(texts: list[tuple[str, int]], steps: int = 250, penalty: float =
     grades = sorted({g for _, g in texts}) or [0]
     if len(grades) < 2:
         return GradeModel(grades, np.zeros(BUCKETS, np.float32), np.zeros(0))
-    doc, col, val = [], [], []
+    doc, col, val = array("i"), array("i"), array("d")
     for i, (text, _) in enumerate(texts):
         words = text.split()
         for word, n in Counter(words).items():

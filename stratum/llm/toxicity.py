@@ -10,6 +10,7 @@ offending sentences.
 from __future__ import annotations
 
 import re
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -45,11 +46,15 @@ class ToxicityModel:
     weights: dict[str, float]
 
 
-def _telling_words(documents: list[set[str]], labels: list[int]) -> list[str]:
+def _telling_words(texts: list[tuple[str, int]]) -> list[str]:
     """Words that occur more or less often in toxic documents than by chance."""
-    toxic = Counter(w for words, y in zip(documents, labels) if y for w in words)
-    seen = Counter(w for words in documents for w in words)
-    words = sorted(seen)
+    toxic, seen = Counter(), Counter()
+    for text, y in texts:
+        found = set(WORD.findall(text.lower()))
+        seen.update(found)
+        if y:
+            toxic.update(found)
+    words, labels = sorted(seen), [y for _, y in texts]
     n, share = len(labels), sum(labels) / len(labels)
     inside = np.array([seen[w] for w in words], float)
     bad = np.array([toxic[w] for w in words], float)
@@ -66,15 +71,15 @@ def fit_toxicity(texts: list[tuple[str, int]], steps: int = 200, penalty: float
     """Fit on (text, 0 or 1) pairs. Without both labels every text is clean."""
     if len({y for _, y in texts}) < 2:
         return ToxicityModel(BASE, {})
-    bags = [[set(WORD.findall(s)) for s in SENTENCE.findall(t.lower())] or [set()] for t, _ in texts]
-    vocabulary = {w: i for i, w in enumerate(_telling_words([set().union(*bag) for bag in bags], [y for _, y in texts]))}
-    doc_of = np.repeat(np.arange(len(bags)), [len(b) for b in bags])
-    row, col = [], []
-    for i, words in enumerate(s for bag in bags for s in bag):
-        for w in words:
-            if (j := vocabulary.get(w)) is not None:
-                row.append(i), col.append(j)
-    row, col = np.array(row, np.int64), np.array(col, np.int64)
+    vocabulary = {w: i for i, w in enumerate(_telling_words(texts))}
+    # Only telling words are held: (sentence, word) pairs and each sentence's text.
+    row, col, doc_of = array("i"), array("i"), array("i")
+    for i, (text, _) in enumerate(texts):
+        for sentence in SENTENCE.findall(text.lower()) or [""]:
+            for w in set(WORD.findall(sentence)).intersection(vocabulary):
+                row.append(len(doc_of)), col.append(vocabulary[w])
+            doc_of.append(i)
+    row, col, doc_of = (np.array(x, np.int64) for x in (row, col, doc_of))
     y = np.array([y for _, y in texts], float)
     balance = np.where(y == 1, 0.5 / y.mean(), 0.5 / (1 - y.mean())) / len(y)
 
