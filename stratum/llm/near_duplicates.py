@@ -209,7 +209,8 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
             held = [labelled_shingles(words.numbers(t)).tobytes() for t in part.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(held, pa.binary())], ["id", "shingles"])
 
-    wanted = members.select(F.col("id").alias("doc_id")).distinct()
+    # One plan at every size: texts meet the candidates by a shuffle.
+    wanted = members.select(F.col("id").alias("doc_id")).distinct().hint("merge")
     texts = docs.select("doc_id", text_of()).join(wanted, "doc_id").dropDuplicates(["doc_id"])
     texts = texts.mapInArrow(shingle, "id long, shingles binary")
     placed = tiles(members, "key", "id", BLOCK).select("id", "block", "tile")
