@@ -1,7 +1,8 @@
 """Url rules, carried on to other hosts over the link graph.
 
-Rules judge the pages they fit. Hosts with allowed pages are trusted seeds and
-hosts with blocked pages are distrusted ones. Trust flows along links (a
+Rules judge the pages they fit. Hosts whose pages are mostly allowed are trusted
+seeds and hosts whose pages are mostly blocked are distrusted ones; a rule for
+one section of a host says nothing about the rest. Trust flows along links (a
 trusted host links to good ones); distrust flows against them (who links to
 a blocked host is suspect). Both are personalised PageRanks over host edges,
 and a host whose distrust clearly outweighs its trust is blocked.
@@ -98,17 +99,16 @@ def judge_urls(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
     for rule, says in rules.items():
         verdict = F.when(F.col("rule") == rule, F.lit(says)).otherwise(verdict)
     judged = judged.withColumn("verdict", verdict)
-    # A host counts by the share of its pages that rules allow or block.
     hosts = stored(
         judged.where("host <> ''").groupBy("host")
-        .agg(*[F.avg(F.when(F.col("verdict") == v, 1.0).otherwise(0.0)).alias(n) for v, n in (("allow", "trust"), ("block", "distrust"))])
+        .agg(*[(F.avg(F.when(F.col("verdict") == v, 1.0).otherwise(0.0)) > 0.5).cast("double").alias(n) for v, n in (("allow", "trust"), ("block", "distrust"))])
     )
     sums = hosts.agg(F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust"), F.count("*").alias("hosts")).first()
     share = lambda c: F.col(c) / F.lit(max(sums[c] or 0.0, 1e-300))
     seeds = hosts.select("host", share("trust").alias("trust"), share("distrust").alias("distrust"))
     ranks = propagate(host_edges(split), seeds)
-    # Half of an even share is what a host is trusted with unseen.
-    unseen = 0.5 / max(sums["hosts"] or 0, 1)
+    # Half of what a host would get if all were seeds is what it is trusted with unseen.
+    unseen = 0.5 * (1 - DAMPING) / max(sums["hosts"] or 0, 1)
     bad = F.coalesce(F.col("distrust") > MARGIN * (F.col("trust") + unseen), F.lit(False))
     return judged.drop("html").join(ranks, "host", "left").select(
         "page_id", "host", "path", "rule",
