@@ -70,6 +70,15 @@ def test_rejects_name_first_failing_column(spark):
     }
 
 
+def test_numbers_and_times_may_not_end_in_a_line_break(spark):
+    from stratum.sources import csv_lines as c
+
+    good = {"12": c.INTEGER_TEXT, "1.50": c.DECIMAL_TEXT, "2025-01-01 10:00:00": c.TIMESTAMP_TEXT}
+    for text, pattern in good.items():
+        rows = spark.createDataFrame([(text,), (text + "\n",)], "t string")
+        assert [r[0] for r in rows.select(F.col("t").rlike(pattern)).collect()] == [True, False]
+
+
 def test_typed_employees_keep_text_exactly_and_round_half_up(spark):
     lines = lines_df(spark, {"raw/employees/employees-000.csv": EMPLOYEES})
     got = {r["employee_id"]: r for r in typed_entity(_records(lines), "employees").collect()}
