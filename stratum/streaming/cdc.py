@@ -61,12 +61,20 @@ def _merge(tagged: DataFrame, key: str) -> DataFrame:
     return agg.select(*[F.col(key) if c == key else F.col(f"_w.{c}").alias(c) for c in cols])
 
 
-def apply_order_changes(store: TableStore, batch: DataFrame, layer: str, name: str, key: str) -> None:
-    """One micro-batch of the order feed into the silver table."""
+def apply_order_changes(
+    store: TableStore, batch: DataFrame, layer: str, name: str, key: str, batch_id: int = 0
+) -> None:
+    """One micro-batch of the order feed into the silver table. Rows without a
+    key or time are added to the quarantine; a replayed batch replaces its own."""
     valid = F.col(key).isNotNull() & F.col(UPDATED_AT).isNotNull()
     bad = batch.where(~valid)
     if bad.limit(1).count():
+        bad = bad.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        earlier = store.read(layer, f"{name}_quarantine")
+        if earlier is not None:
+            bad = earlier.where(F.col("batch_id") != batch_id).unionByName(bad)
         store.write(bad, layer, f"{name}_quarantine")
+        store.prune_own(layer, f"{name}_quarantine")
     changes = latest(batch.where(valid), key, CURRENT_ORDER).withColumn(
         PROCESSED_AT, F.localtimestamp()
     )
@@ -91,7 +99,7 @@ def cdc_to_silver(
     schema = spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet").schema
     stream = feed_stream(spark, folder, table, schema, max_files)
     return (
-        stream.writeStream.foreachBatch(lambda df, _epoch: apply_order_changes(store, df, layer, entity, spec.key))
+        stream.writeStream.foreachBatch(lambda df, epoch: apply_order_changes(store, df, layer, entity, spec.key, epoch))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -102,18 +110,25 @@ def apply_line_changes(
     store: TableStore, batch: DataFrame, order_days: DataFrame, layer: str = "stream"
 ) -> None:
     """One micro-batch of the line feed: update line state, then rewrite the
-    totals of the days whose lines changed (old and new order of a line)."""
+    totals of the days whose lines changed (old and new order of a line).
+
+    Those days are noted before the state is replaced. If the job stops in
+    between, the replay can't tell a moved line's old order any more, but still
+    finds its day among the noted ones."""
     key = "order_item_id"
     valid = batch.where(F.col(key).isNotNull() & F.col(UPDATED_AT).isNotNull())
     state = store.read(layer, "line_state")
     merged = merge_newest(state, latest(valid, key, CURRENT_ORDER), key)
-    store.write(merged, layer, "line_state")
-    new_state = store.read(layer, "line_state")
     touched_keys = valid.select(key).distinct()
-    touched_orders = new_state.join(touched_keys, key, "left_semi").select("order_id")
+    touched_orders = valid.select("order_id")
     if state is not None:
         touched_orders = touched_orders.unionByName(state.join(touched_keys, key, "left_semi").select("order_id"))
-    days = order_days.join(touched_orders.distinct(), "order_id", "left_semi").select("day").distinct()
+    days = order_days.join(touched_orders.distinct(), "order_id", "left_semi").select("day")
+    noted = store.read(layer, "open_days")
+    days = (days if noted is None else days.unionByName(noted)).distinct()
+    store.write(days, layer, "open_days")
+    store.write(merged, layer, "line_state")
+    days, new_state = store.read(layer, "open_days"), store.read(layer, "line_state")
     fresh = (
         new_state.join(order_days, "order_id")
         .join(days, "day", "left_semi")
@@ -123,6 +138,8 @@ def apply_line_changes(
     totals = store.read(layer, "daily_revenue")
     kept = totals.join(days, "day", "left_anti") if totals is not None else None
     store.write(fresh if kept is None else kept.unionByName(fresh), layer, "daily_revenue")
+    store.write(days.limit(0), layer, "open_days")
+    store.prune_own(layer, "open_days")
     store.prune_own(layer, "line_state")
     store.prune_own(layer, "daily_revenue")
 

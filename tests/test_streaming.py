@@ -12,7 +12,7 @@ from helpers import START, canon
 from stratum.operators.current import current_rows
 from stratum.schema import SPECS
 from stratum.sources.store import TableStore
-from stratum.streaming.cdc import apply_order_changes, cdc_to_silver, current_order_days, daily_revenue_stream
+from stratum.streaming.cdc import apply_line_changes, apply_order_changes, cdc_to_silver, current_order_days, daily_revenue_stream
 
 ORDERS_DDL = SPECS["orders"].ddl + ", landed_at timestamp_ntz"
 ITEMS_DDL = SPECS["order_items"].ddl + ", landed_at timestamp_ntz"
@@ -48,7 +48,10 @@ def test_cdc_result_is_independent_of_batches_and_replays(spark, scratch):
     want = current_rows(spark.read.parquet(f"{scratch}/in/bronze_orders.parquet"), "order_id")
     assert canon(got.collect()) == canon(want.select(*got.columns).collect())
     assert {r["order_id"]: r["order_status"] for r in got.collect()} == {1: "Shipped", 2: "Delivered"}
-    assert store.read("silver", "orders_quarantine").count() >= 1
+    held = store.read("silver", "orders_quarantine")
+    assert sorted((r["order_id"] or 0, r["batch_id"]) for r in held.collect()) == [(0, 1), (3, 3)]
+    apply_order_changes(store, spark.createDataFrame(ORDER_FILES[1], ORDERS_DDL), "silver", "orders", "order_id", 1)
+    assert store.read("silver", "orders_quarantine").count() == 2  # a replay adds nothing
 
     before = store.read("silver", "orders").collect()
     apply_order_changes(store, spark.createDataFrame(ORDER_FILES[2], ORDERS_DDL), "silver", "orders", "order_id")
@@ -108,3 +111,31 @@ def test_streamed_jobs_equal_their_batch_answers_on_a_real_feed(spark, data_dir)
         F.count(F.lit(1)).alias("lines"), F.coalesce(F.sum("line_amount"), F.lit(0)).cast("decimal(38,2)").alias("revenue")
     )
     assert canon(streaming_daily_revenue(spark, folder).collect()) == canon(batch.collect())
+
+
+def test_day_totals_survive_a_stop_between_state_and_totals(spark, scratch):
+    days = spark.createDataFrame([(1, START.date()), (2, START.date() + timedelta(days=3))], "order_id bigint, day date")
+    frame = lambda rows: spark.createDataFrame(rows, ITEMS_DDL)
+    store = TableStore(spark, scratch)
+    apply_line_changes(store, frame([item(10, 1, "5.00", 1, 2), item(11, 1, "7.00", 1, 2)]), days)
+    moved = frame([item(10, 2, "5.00", 9, 10)])
+
+    class Stopped(Exception):
+        pass
+
+    write = store.write
+
+    def stop_at_totals(df, layer, name, *more):
+        if name == "daily_revenue":
+            raise Stopped
+        return write(df, layer, name, *more)
+
+    store.write = stop_at_totals
+    try:
+        apply_line_changes(store, moved, days)
+    except Stopped:
+        pass
+    store.write = write
+    apply_line_changes(store, moved, days)
+    got = sorted((r["day"].day, r["lines"], r["revenue"]) for r in store.read("stream", "daily_revenue").collect())
+    assert got == [(1, 1, Decimal("7.00")), (4, 1, Decimal("5.00"))]
