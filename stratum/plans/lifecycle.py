@@ -9,9 +9,8 @@
 from __future__ import annotations
 
 import uuid
-from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import OPEN_END, ts
@@ -19,9 +18,9 @@ from ..operators.current import current_keys, current_rows
 from ..schema import LANDED_AT
 from ..session import shared_dir
 from ..sources.store import TableStore
-from ..sources.tables import read_all_bronze, read_bronze
+from ..sources.tables import read_all_bronze, read_bronze, read_parquet_table
 from . import retail
-from .silver import RUN_AT, silver_table
+from .silver import silver_table
 
 FACT_INPUTS = ("orders", "order_items", "customers", "products")
 
@@ -84,88 +83,94 @@ def _landing_days(feeds: dict[str, DataFrame]) -> list:
     return [r["d"] for r in days.distinct().orderBy("d").collect()]
 
 
-INCREMENTAL_DAYS = 3
 PROGRESS = "fact_order_lines_progress"
 
 
-def keep_line_fact_current(
-    spark: SparkSession, bronze: dict[str, DataFrame], store: TableStore, until_day, start_day=None
-) -> DataFrame:
-    """Bring the stored line-grain fact up to ``until_day`` (a date).
-
-    With no stored fact, it is built from everything landed before
-    ``start_day`` (or before ``until_day``). Each later landing day is then
-    applied as one incremental run, and the day is recorded in a progress
-    table after its fact version is written, so a stopped job resumes with
-    the first day not yet recorded. Applying a day twice (stopped between the
-    two writes) changes nothing: touched orders are rebuilt from current rows.
+def keep_line_fact_current(spark: SparkSession, bronze: dict[str, DataFrame], store: TableStore, until_day=None) -> DataFrame:
+    """Bring the stored line-grain fact up to ``until_day`` (a date, or all).
+
+    With no stored fact, it is built from the first landing day. All later
+    landing days not yet recorded are then applied together as one incremental
+    run, and the last of them is recorded in a progress table after the fact
+    version is written, so a stopped job resumes with the first day not yet
+    recorded. Applying a day twice (stopped between the two writes) changes
+    nothing: touched orders are rebuilt from current rows.
     """
+    days = [d for d in _landing_days(bronze) if until_day is None or d <= until_day]
+    record = lambda day: store.write(spark.createDataFrame([(day,)], "day date"), "gold", PROGRESS)
     done = store.read("gold", PROGRESS)
     last = done.agg(F.max("day")).first()[0] if done is not None else None
+    before = lambda day: {e: df.where(F.col(LANDED_AT) < F.date_add(F.lit(day), 1).cast("timestamp_ntz")) for e, df in bronze.items()}
     if store.read("gold", "fact_order_lines") is None or last is None:
-        first = start_day or until_day
-        cut = F.lit(first).cast("timestamp_ntz")
-        store.write(retail.line_fact_from_bronze({e: df.where(F.col(LANDED_AT) < cut) for e, df in bronze.items()}),
-                    "gold", "fact_order_lines")
-        last = first - timedelta(days=1)
-        store.write(spark.createDataFrame([(last,)], "day date"), "gold", PROGRESS)
-    for day in _landing_days(bronze):
-        if day <= last or day > until_day:
-            continue
-        lo = F.lit(day).cast("timestamp_ntz")
-        hi = F.date_add(F.lit(day), 1).cast("timestamp_ntz")
-        seen = {e: df.where(F.col(LANDED_AT) < hi) for e, df in bronze.items()}
-        day_rows = {e: df.where((F.col(LANDED_AT) >= lo) & (F.col(LANDED_AT) < hi)) for e, df in bronze.items()}
-        stored = store.read("gold", "fact_order_lines")
-        store.write(refresh_line_fact(stored, seen, day_rows), "gold", "fact_order_lines")
-        store.write(spark.createDataFrame([(day,)], "day date"), "gold", PROGRESS)
+        if not days:
+            return retail.line_fact_from_bronze(bronze)
+        last = days[0]
+        store.write(retail.line_fact_from_bronze(before(last)), "gold", "fact_order_lines")
+        record(last)
+    if days and days[-1] > last:
+        seen = before(days[-1])
+        start = F.date_add(F.lit(last), 1).cast("timestamp_ntz")
+        new_rows = {e: df.where(F.col(LANDED_AT) >= start) for e, df in seen.items()}
+        store.write(refresh_line_fact(store.read("gold", "fact_order_lines"), seen, new_rows), "gold", "fact_order_lines")
+        record(days[-1])
     return store.read("gold", "fact_order_lines")
 
 
-def fact_order_lines_incremental(spark: SparkSession, folder: str, days: int = INCREMENTAL_DAYS) -> DataFrame:
-    """Line-grain fact kept current by daily incremental runs.
+def fact_order_lines_incremental(spark: SparkSession, folder: str) -> DataFrame:
+    """Line-grain fact kept current by incremental runs.
 
-    The fact is first built from everything landed before the last ``days``
-    landing days; each of those days is then applied as one incremental run
-    that rebuilds only the orders it touches. The stored result equals the
-    fact rebuilt in full from all rows.
+    The fact is built from the first landing day; a catch-up run then rebuilds
+    the orders that all later days touch. The stored result equals the fact
+    rebuilt in full from all rows.
     """
     bronze = {e: df for e, df in read_all_bronze(spark, folder).items() if e in FACT_INPUTS}
     store = TableStore(spark, f"{shared_dir(spark)}/stratum/line-fact-{uuid.uuid4().hex}")
-    run_days = _landing_days(bronze)[-days:]
-    return keep_line_fact_current(spark, bronze, store, run_days[-1], start_day=run_days[0])
-
-
-def drop_missing(silver: DataFrame, live_keys: DataFrame, key: str) -> DataFrame:
-    """Silver without the keys absent from a full extract (NULL keys included)."""
-    return silver.join(live_keys.select(key).distinct(), key, "left_semi")
+    return keep_line_fact_current(spark, bronze, store)
 
 
-def close_missing(history: DataFrame, live_keys: DataFrame, key: str, at: Column,
-                  valid_to: str = "valid_to", open_end: str = OPEN_END) -> DataFrame:
-    """Close, at ``at``, the open version of every key absent from a full extract."""
-    live = live_keys.select(F.col(key).alias("_live")).distinct()
-    flagged = history.join(live, F.col(key) == F.col("_live"), "left")
-    closing = (F.col(valid_to) == ts(open_end)) & F.col("_live").isNull()
-    return flagged.withColumn(valid_to, F.when(closing, at).otherwise(F.col(valid_to))).drop("_live")
+def missing_customers(history: DataFrame, extracts: DataFrame) -> DataFrame:
+    """(customer_id, deleted_at) of customers that the source has erased.
 
-
-def live_customer_keys(feed: DataFrame) -> DataFrame:
-    """Keys a full extract of the customer source would list: customers whose
-    current row is active (a soft-deleted customer is no longer exported)."""
-    return current_rows(feed, "customer_id").where(F.col("is_active") == "Y").select("customer_id")
+    ``extracts(customer_id, extracted_at)`` holds full extracts. A customer is
+    erased if the newest one lacks it although its open version began before;
+    it went at the first extract after both that beginning and the last extract
+    listing it. Without any extract nobody is erased.
+    """
+    times = sorted(r[0] for r in extracts.select("extracted_at").distinct().collect())  # one per extract
+    open_rows = history.where(F.col("valid_to") == ts(OPEN_END)).select("customer_id", "valid_from")
+    if not times:
+        return open_rows.select("customer_id", F.col("valid_from").alias("deleted_at")).limit(0)
+    taken = F.array(*[ts(t.isoformat(sep=" ")) for t in times])
+    listed = extracts.where("customer_id is not null").groupBy("customer_id").agg(F.max("extracted_at").alias("listed"))
+    known = F.greatest("valid_from", "listed")  # ignores null
+    return (
+        open_rows.join(listed, "customer_id", "left")
+        .where((F.col("valid_from") < F.array_max(taken)) & (F.col("listed").isNull() | (F.col("listed") < F.array_max(taken))))
+        .groupBy("customer_id")
+        .agg(F.min(F.array_min(F.filter(taken, lambda t: t > known))).alias("deleted_at"))
+    )
 
 
 def delete_propagation(spark: SparkSession, folder: str) -> DataFrame:
-    """Customer history after propagating deletions: versions of customers
-    missing from the latest full extract are closed at the run time. The
-    matching silver table drops those customers (``drop_missing``)."""
-    feed = read_bronze(spark, folder, "customers")
-    live = live_customer_keys(feed)
-    history = retail.dimension({"customers": feed}, "customers")
-    return close_missing(history, live, "customer_id", ts(RUN_AT))
-
+    """Carry erasures at the customer source, which the change feed never
+    reports, into the stored silver table and customer history.
 
-def silver_customers_without_deleted(spark: SparkSession, folder: str) -> DataFrame:
+    Returns one row per version of the resulting history and whether silver
+    still holds the customer.
+    """
     feed = read_bronze(spark, folder, "customers")
-    return drop_missing(silver_table(feed, "customers"), live_customer_keys(feed), "customer_id")
+    store = TableStore(spark, f"{shared_dir(spark)}/stratum/deletions-{uuid.uuid4().hex}")
+    store.write(retail.dimension({"customers": feed}, "customers"), "gold", "dim_customers")
+    store.write(silver_table(feed, "customers"), "silver", "customers")
+    history, silver = store.read("gold", "dim_customers"), store.read("silver", "customers")
+    missing = missing_customers(history, read_parquet_table(spark, folder, "customer_full_extract")).checkpoint()
+    closed = history.join(missing, "customer_id", "left").withColumn(
+        "valid_to",
+        F.when(F.col("valid_to") == ts(OPEN_END), F.coalesce("deleted_at", "valid_to")).otherwise(F.col("valid_to")),
+    )
+    store.write(closed.select(history.columns), "gold", "dim_customers")
+    store.write(silver.join(missing, "customer_id", "left_anti").select(silver.columns), "silver", "customers")
+    held = store.read("silver", "customers").select("customer_id", F.lit(True).alias("held")).distinct()
+    return store.read("gold", "dim_customers").join(held, "customer_id", "left").select(
+        "customer_id", "valid_from", "valid_to", F.coalesce("held", F.lit(False)).alias("in_silver")
+    )
