@@ -25,14 +25,15 @@ def kmeans_segments(rfm: DataFrame, k: int = SEGMENTS, seed: int = SEED, max_ite
     """Add ``segment`` (0..k-1) to per-customer recency/frequency/monetary rows.
 
     A customer without a dated order gets the largest recency seen, i.e. it
-    is treated as the least recent, rather than being dropped.
+    is treated as the least recent, rather than being dropped. Frequency and
+    spend are taken as logarithms, or one very large account would be a segment.
     """
     worst = rfm.agg(F.max("recency_days")).scalar()
     feats = rfm.select(
         "*",
         F.coalesce(F.col("recency_days"), worst).cast("double").alias("_r"),
-        F.col("frequency").cast("double").alias("_f"),
-        F.col("monetary").cast("double").alias("_m"),
+        F.log1p("frequency").alias("_f"),
+        F.log1p(F.greatest(F.col("monetary").cast("double"), F.lit(0.0))).alias("_m"),
     )
     vec = VectorAssembler(inputCols=["_r", "_f", "_m"], outputCol="_raw").transform(feats)
     scaled = StandardScaler(inputCol="_raw", outputCol="_x", withMean=True, withStd=True).fit(vec).transform(vec)

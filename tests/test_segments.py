@@ -28,8 +28,10 @@ def test_segments_cover_customers_and_reduce_spread(spark, data_dir):
     assert again == {k: r["segment"] for k, r in first.items()}
     worst = max(r["recency_days"] for r in first.values() if r["recency_days"] is not None)
     feats = [
-        (r["recency_days"] if r["recency_days"] is not None else worst, r["frequency"], float(r["monetary"]))
+        (r["recency_days"] if r["recency_days"] is not None else worst, np.log1p(r["frequency"]),
+         np.log1p(max(float(r["monetary"]), 0)))
         for r in first.values()
     ]
     labels = [r["segment"] for r in first.values()]
+    assert min(labels.count(k) for k in set(labels)) > 1  # the guest account is no segment
     assert spread(feats, labels) < 0.6 * spread(feats, [0] * len(labels))
