@@ -175,35 +175,11 @@ def replay_daily_loads(
     ).select(key, "_best").checkpoint()
     winners = decided.select(*[F.col(key) if c == key else F.col(f"_best.{c}").alias(c) for c in out_cols])
     kept_first = first.select(*out_cols).join(decided.select(key), key, "left_anti")
-    if inclusive and lookback_hours:
-        null_keys = _reinserted_null_keys(feed, key, column, landed, lookback_hours, days)
-    else:
-        # Under a strict watermark a row can pass only on its own landing day.
-        null_keys = later.where(F.col(key).isNull()).select(*out_cols)
+    # A row without a key enters with the run of its own landing day only.
+    null_keys = later.where(F.col(key).isNull()).select(*out_cols)
     return kept_first.unionByName(winners).unionByName(null_keys)
 
 
-def _reinserted_null_keys(
-    feed: DataFrame, key: str, column: str, landed: str, threshold_shift: float, days: DataFrame
-) -> DataFrame:
-    """NULL-key rows under a look-back window: each run re-reads every row it
-    sees, so a NULL-key row is inserted by every run from its landing day on
-    whose lowered watermark it still reaches. The runs come from the per-day
-    watermark table, whose size is bounded by the feed's span in days."""
-    runs_table = F.broadcast(days.where(~F.col("_first"))).select(
-        F.col("_day").alias("_run"), F.col("_wm").alias("_run_wm")
-    )
-    shift = F.expr(f"INTERVAL {int(threshold_shift * 3600)} SECONDS")
-    rows = feed.where(F.col(key).isNull() & F.col(column).isNotNull())
-    runs = rows.join(
-        runs_table,
-        (F.col("_run") >= F.to_date(landed)) & (F.col(column) >= F.col("_run_wm") - shift),
-    )
-    return runs.withColumn(PROCESSED_AT, F.date_add(F.col("_run"), 1).cast("timestamp_ntz")).select(
-        *feed.columns, PROCESSED_AT
-    )
-
-
 def dropped_by_watermark(feed: DataFrame, column: str = UPDATED_AT, landed: str = LANDED_AT) -> DataFrame:
     """Rows a strict daily load never applies: landed after the first day with
     a NULL timestamp or one not above the watermark of the earlier days."""

@@ -125,6 +125,13 @@ def silver_orders_lookback(spark: SparkSession, folder: str) -> DataFrame:
     return replay_daily_loads(feed, "order_id", inclusive=True, lookback_hours=LOOKBACK_HOURS)
 
 
+def silver_products_lookback(spark: SparkSession, folder: str) -> DataFrame:
+    """Products silver under a 60-day look-back, so that price corrections which
+    land weeks late still arrive."""
+    feed = read_bronze(spark, folder, "products")
+    return replay_daily_loads(feed, "product_id", inclusive=True, lookback_hours=60 * 24)
+
+
 def each_entity(fn, entities=ENTITIES) -> dict:
     """Run ``fn(entity)`` for every entity as concurrent Spark jobs.
 

@@ -51,7 +51,7 @@ def brute_force_daily(rows, lookback=None):
             ):
                 continue
             silver = [s for s in silver if s[0] != k] + [r + (stamp,)]
-        silver += [r + (stamp,) for r in cand if r[0] is None]
+        silver += [r + (stamp,) for r in cand if r[0] is None and day_of(r[3]) == d]
     return silver
 
 
