@@ -114,6 +114,41 @@ def dim_customers_as_of(spark: SparkSession, folder: str, at: str = AS_OF_CUSTOM
     )
 
 
+def dim_products_as_of(spark: SparkSession, folder: str, at: str = AS_OF_CUSTOMERS) -> DataFrame:
+    """The product dimension at one instant, one row per product: list prices
+    on any past date."""
+    t = ts(at)
+    return _dim(spark, folder, "products").where((F.col("valid_from") <= t) & (t < F.col("valid_to"))).select(
+        "product_id", "product_name", "category", "brand", "price", "product_is_active", "valid_from"
+    )
+
+
+def gold_relationship_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether every key of the two fact tables exists in its dimension, in any
+    version; one row per fact and key column."""
+    homes = {"order_id": "orders", "order_item_id": "orders", "customer_id": "customers",
+             "product_id": "products", "store_id": "stores", "employee_id": "employees"}
+    dims = {e: _dim(spark, folder, e) for e in DIMENSIONS}
+    out = None
+    for name, fact in (("fact_orders", fact_orders), ("fact_order_lines", fact_order_lines)):
+        rows = fact(spark, folder)
+        keys = [k for k in homes if k in rows.columns]
+        # Counted per combination of keys once, then per key.
+        rows = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).checkpoint()
+        for key in keys:
+            known = dims[homes[key]].select(F.col(key).alias("_key"), F.lit(True).alias("_known")).distinct()
+            counts = rows.groupBy(key).agg(F.sum("n").alias("n")).join(known, F.col(key) == F.col("_key"), "left")
+            missing = F.col(key).isNotNull() & F.col("_known").isNull()
+            total = lambda when: F.coalesce(F.sum(F.when(when, F.col("n"))), F.lit(0)).cast("bigint")
+            one = counts.agg(
+                total(F.col(key).isNotNull()).alias("checked_rows"), total(F.col(key).isNull()).alias("null_rows"),
+                F.count(F.when(missing, 1)).alias("missing_keys"), total(missing).alias("missing_rows"),
+            ).select(F.lit(name).alias("fact_name"), F.lit(key).alias("key_column"), "*",
+                     F.when(F.col("missing_keys") > 0, "error").otherwise("pass").alias("status"))
+            out = one if out is None else out.unionByName(one)
+    return out
+
+
 def orders_with_customer_as_of(spark: SparkSession, folder: str) -> DataFrame:
     """Each current order with the customer version valid when it was placed."""
     orders = current_rows(read_bronze(spark, folder, "orders"), "order_id").select(
@@ -126,11 +161,22 @@ def orders_with_customer_as_of(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def versions_of(dim: DataFrame, entity: str) -> DataFrame:
+    """One row per version. A version of an order has a row per order line, so
+    only a line that comes back in the same interval is another version."""
+    if entity != "orders":
+        return dim
+    interval = ["order_id", "valid_from", "valid_to"]
+    per_line = dim.groupBy(*interval, "order_item_id").agg(F.count(F.lit(1)).alias("_n"))
+    times = per_line.groupBy(*interval).agg(F.max("_n").alias("_n"))
+    return times.select(*interval, F.explode(F.sequence(F.lit(1).cast("bigint"), "_n")).alias("_version")).drop("_version")
+
+
 def scd2_integrity_report(spark: SparkSession, folder: str) -> DataFrame:
     """one_open / overlap / gap failures of the five dimension histories,
     checked together in one pass (the histories are unioned by name)."""
     parts = [
-        _dim(spark, folder, e).select(
+        versions_of(_dim(spark, folder, e), e).select(
             F.lit(f"dim_{e}").alias("dim_name"), F.col(SPECS[e].key).alias("_key"), "valid_from", "valid_to"
         )
         for e in DIMENSIONS

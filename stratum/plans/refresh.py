@@ -81,12 +81,17 @@ def refresh(
     bronze: dict[str, DataFrame],
     store: TableStore,
     run_at: str = RUN_AT,
+    landed_before: str | None = None,
     warn_hours: float = 24,
     error_hours: float = 48,
 ) -> DataFrame:
-    """Run one refresh at ``run_at`` and return its check report."""
+    """Run one refresh, stamped ``run_at``, and return its check report.
+
+    Everything in bronze is taken, unless ``landed_before`` replays an earlier
+    state of it.
+    """
     at = ts(run_at)
-    seen = {e: _landed_before(df, at) for e, df in bronze.items()}
+    seen = bronze if landed_before is None else {e: _landed_before(df, ts(landed_before)) for e, df in bronze.items()}
 
     fresh = freshness_report(seen, at, warn_hours, error_hours).select(
         F.lit("bronze").alias("layer"), F.lit("freshness").alias("check"), "table_name",

@@ -4,7 +4,7 @@ Rows are made up for the tests."""
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -104,26 +104,24 @@ def test_failed_gate_leaves_gold_untouched(spark, scratch):
 
 def test_incremental_line_fact_equals_full_rebuild(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
-    got = lifecycle.fact_order_lines_incremental(spark, folder, days=4)
+    got = lifecycle.fact_order_lines_incremental(spark, folder)
     want = model.fact_order_lines(spark, folder)
     assert canon(got.collect()) == canon(want.collect())
 
 
-def test_close_missing_closes_only_open_versions_of_absent_keys(spark):
-    hist = spark.createDataFrame(
-        [(1, START, START + timedelta(days=1)), (1, START + timedelta(days=1), ts_open()), (2, START, ts_open())],
+def test_deletions_follow_the_newest_extract(spark):
+    day = lambda n: START + timedelta(days=n)
+    open_end = datetime(9999, 12, 31)
+    history = spark.createDataFrame(
+        [(1, day(0), open_end), (2, day(0), day(1)), (2, day(1), open_end), (3, day(25), open_end), (4, day(12), open_end)],
         "customer_id bigint, valid_from timestamp_ntz, valid_to timestamp_ntz",
     )
-    live = spark.createDataFrame([(2,)], "customer_id bigint")
-    got = lifecycle.close_missing(hist, live, "customer_id", F.lit(START + timedelta(days=5)).cast("timestamp_ntz"))
-    ends = sorted((r["customer_id"], r["valid_to"]) for r in got.collect())
-    assert ends == [(1, START + timedelta(days=1)), (1, START + timedelta(days=5)), (2, ts_open())]
-
-
-def ts_open():
-    from datetime import datetime
-
-    return datetime(9999, 12, 31)
+    ddl = "customer_id bigint, extracted_at timestamp_ntz"
+    extracts = [(1, day(10)), (2, day(10)), (None, day(10)), (1, day(20)), (1, day(20)), (1, day(15))]
+    gone = lifecycle.missing_customers(history, spark.createDataFrame(extracts, ddl))
+    # 2 was last listed on day 10; 4 began after that; 3 began after every extract
+    assert sorted(tuple(r) for r in gone.collect()) == [(2, day(15)), (4, day(15))]
+    assert lifecycle.missing_customers(history, spark.createDataFrame([], ddl)).count() == 0
 
 
 def test_incremental_fact_rebuilds_orders_whose_missing_references_arrive(spark):
@@ -150,10 +148,33 @@ def test_incremental_fact_resumes_after_a_stop(spark, data_dir, scratch):
 
     folder = f"{data_dir}/sf0.001"
     bronze = {e: df for e, df in read_all_bronze(spark, folder).items() if e in lifecycle.FACT_INPUTS}
-    days = lifecycle._landing_days(bronze)[-4:]
+    days = lifecycle._landing_days(bronze)
     store = TableStore(spark, scratch)
-    lifecycle.keep_line_fact_current(spark, bronze, store, days[1], start_day=days[0])
+    lifecycle.keep_line_fact_current(spark, bronze, store, days[-3])
+    assert len(store.versions("gold", "fact_order_lines")) == 2  # first day, then one catch-up run
+    got = lifecycle.keep_line_fact_current(spark, bronze, store)
     assert len(store.versions("gold", "fact_order_lines")) == 3
-    got = lifecycle.keep_line_fact_current(spark, bronze, store, days[-1], start_day=days[0])
-    assert len(store.versions("gold", "fact_order_lines")) == 5
     assert canon(got.collect()) == canon(model.fact_order_lines(spark, folder).collect())
+    lifecycle.keep_line_fact_current(spark, bronze, store)
+    assert len(store.versions("gold", "fact_order_lines")) == 3
+
+
+def test_refresh_takes_rows_that_landed_after_its_stamp(spark, scratch):
+    store = TableStore(spark, scratch)
+    refresh(spark, bronze(spark), store, run_at="2024-01-01 00:00:00")
+    assert store.read("silver", "orders").count() == 3
+
+
+def test_order_lines_of_one_interval_are_one_version(spark):
+    end = datetime(9999, 12, 31)
+    rows = [(1, 10, START, end), (1, 11, START, end), (2, 20, START, end), (2, 20, START, end), (2, None, START, end)]
+    dim = spark.createDataFrame(rows, "order_id bigint, order_item_id bigint, valid_from timestamp_ntz, valid_to timestamp_ntz")
+    assert sorted(r["order_id"] for r in model.versions_of(dim, "orders").collect()) == [1, 2, 2]
+
+
+def test_gold_keys_without_a_dimension_row_are_reported(spark, data_dir):
+    rows = {(r["fact_name"], r["key_column"]): r for r in model.gold_relationship_checks(spark, f"{data_dir}/sf0.001").collect()}
+    assert len(rows) == 11 and ("fact_order_lines", "employee_id") not in rows
+    stores = rows["fact_order_lines", "store_id"]
+    # stores 49 and 50 take orders but are in no feed
+    assert 0 < stores["missing_keys"] <= 2 and stores["status"] == "error"
