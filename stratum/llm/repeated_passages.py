@@ -105,6 +105,18 @@ def _runs(batches: Iterator[pa.RecordBatch], columns: list[str]) -> Iterator[lis
         yield held
 
 
+def _planes(values: np.ndarray) -> bytes:
+    """All first bytes of ``values``, then all second ones and so on. High bytes
+    are mostly zero, and side by side the shuffle compresses them away."""
+    return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
+
+
+def _from_planes(column: pd.Series, kind) -> np.ndarray:
+    """The values behind a column of ``_planes``, one after the other."""
+    width = np.dtype(kind).itemsize
+    return np.concatenate([np.frombuffer(b, np.uint8).reshape(width, -1).T.copy().view(kind).ravel() for b in column])
+
+
 def _anchor_hashes(parts: int):
     """Send the anchors of each run to where their hashes are compared."""
 
@@ -126,9 +138,9 @@ def _anchor_hashes(parts: int):
                 out.append(
                     (
                         int(part[lo]),
-                        ids[first].tobytes(),
-                        np.diff(first, append=hi - lo).astype(np.uint32).tobytes(),
-                        place[lo:hi].astype(np.uint32).tobytes(),
+                        _planes(ids[first]),
+                        _planes(np.diff(first, append=hi - lo).astype(np.uint32)),
+                        _planes(place[lo:hi].astype(np.uint32)),
                         hashed[lo:hi].astype(np.uint32).tobytes(),
                     )
                 )
@@ -162,8 +174,8 @@ def _more_than_once(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
     twice = np.zeros(len(hashed), bool)
     twice[order[1:]] = same
     twice[order[:-1]] |= same
-    doc = np.repeat(_joined(rows["docs"], np.int64), _joined(rows["counts"], np.uint32))[twice]
-    place = _joined(rows["places"], np.uint32)[twice]
+    doc = np.repeat(_from_planes(rows["docs"], np.int64), _from_planes(rows["counts"], np.uint32))[twice]
+    place = _from_planes(rows["places"], np.uint32)[twice]
     return doc, place
 
 
