@@ -6,11 +6,13 @@ import uuid
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import shared_dir
 
+BATCH_ROWS = 512
+
 
 def stored(df: DataFrame) -> DataFrame:
     """Write ``df`` below the shared checkpoint folder and read it back.
@@ -24,12 +26,21 @@ def stored(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def bounded_batches(spark: SparkSession) -> None:
+    """Hand rows to Python workers ``BATCH_ROWS`` at a time, as whole texts are
+    long: Spark's 10,000 would be held several times over in each task.
+
+    Spark reads the setting when a result is computed, so the session keeps it.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+
+
 def text_of(column: str = "text") -> Column:
     """The text, with null read as empty."""
     return F.coalesce(F.col(column), F.lit("")).alias("text")
 
 
-def slices(batches: Iterable[pa.RecordBatch], rows: int = 512) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterable[pa.RecordBatch], rows: int = BATCH_ROWS) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches so that what a task builds from one stays small."""
     for batch in batches:
         for start in range(0, batch.num_rows, rows):

@@ -24,6 +24,7 @@ from . import (
     sanitise,
     toxicity,
 )
+from .common import bounded_batches
 
 #: Rules for page addresses, host and path prefix to verdict.
 URL_RULES = {
@@ -41,10 +42,15 @@ def _tokenizer(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def _documents(spark: SparkSession, folder: str) -> DataFrame:
+    bounded_batches(spark)
+    return read_parquet_table(spark, folder, "documents")
+
+
 def encode_bytes(spark: SparkSession, folder: str) -> DataFrame:
     """Encode and decode every document; digests of the ids and of the bytes."""
     ranks = _tokenizer("byte_bpe_multi_50k.tiktoken")
-    encoded = byte_bpe.encode_documents(read_parquet_table(spark, folder, "documents"), ranks)
+    encoded = byte_bpe.encode_documents(_documents(spark, folder), ranks)
     return byte_bpe.decode_documents(encoded, ranks).select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     )
@@ -52,7 +58,7 @@ def encode_bytes(spark: SparkSession, folder: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Pack all documents into sequences of 4096 ids; a digest of each piece."""
-    docs = read_parquet_table(spark, folder, "documents")
+    docs = _documents(spark, folder)
     pieces = packing.pack(packing.tokenize_words(docs, _tokenizer("word_bpe_49k.json")))
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
@@ -61,14 +67,14 @@ def pack_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
 def grade_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Expected quality grade of every document and whether it is kept."""
-    docs = read_parquet_table(spark, folder, "documents")
+    docs = _documents(spark, folder)
     model = quality_grades.fit_from_labels(docs, read_parquet_table(spark, folder, "labels"))
     return quality_grades.grade_documents(docs, model, wanted=1)
 
 
 def filter_by_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Measure every document and keep those within their group's limits."""
-    measured = quality_rules.measure(read_parquet_table(spark, folder, "documents"))
+    measured = quality_rules.measure(_documents(spark, folder))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return quality_rules.judge(measured, failed).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"
@@ -77,7 +83,7 @@ def filter_by_rules(spark: SparkSession, folder: str) -> DataFrame:
 
 def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate class of every document."""
-    return near_duplicates.near_duplicates(read_parquet_table(spark, folder, "documents"))
+    return near_duplicates.near_duplicates(_documents(spark, folder))
 
 
 def judge_pages(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,7 +103,7 @@ def _listed(spans: Column) -> Column:
 
 def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data of every document, and the terms that disclose it."""
-    found = sanitise.find_personal_data(read_parquet_table(spark, folder, "documents"))
+    found = sanitise.find_personal_data(_documents(spark, folder))
     count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return found.select(
         "doc_id",
@@ -113,7 +119,7 @@ def _held_out(doc_id: Column) -> Column:
 
 def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, learnt from two thirds of the labels."""
-    docs = read_parquet_table(spark, folder, "documents")
+    docs = _documents(spark, folder)
     labels = read_parquet_table(spark, folder, "labels")
     model = toxicity.fit_from_labels(docs, labels, usable=~_held_out(F.col("doc_id")))
     return toxicity.score_toxicity(docs, model).select(
@@ -128,7 +134,7 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Remove passages that an earlier document holds; a digest of the rest."""
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
-    return repeated_passages.remove_repeats(read_parquet_table(spark, folder, "documents")).select(
+    return repeated_passages.remove_repeats(_documents(spark, folder)).select(
         "doc_id",
         (F.length("kept") + removed).alias("n_bytes"),
         removed.alias("n_removed"),

@@ -35,7 +35,8 @@ SKETCHES = 12
 PER_SKETCH = 3
 #: Members of a block; a task compares two blocks at a time.
 BLOCK = 512
-KNOWN_WORDS = 600_000
+#: Words that a task remembers before it starts afresh.
+KNOWN_WORDS = 150_000
 
 WORD = re.compile(r"\w+")
 _MIX = np.uint64(0x9E3779B97F4A7C15)

@@ -42,7 +42,6 @@ WORD = re.compile(r"[^\W\d_]{3,}")
 #: Cells that term frequencies are counted in. Terms that share a cell look
 #: more frequent, hence less revealing, than they are.
 CELLS = 1 << 20
-KNOWN_WORDS = 600_000
 
 Span = tuple[str, int, int]
 
@@ -140,15 +139,11 @@ def term_frequencies(docs: DataFrame) -> DataFrame:
     """(cell, documents): in how many texts the terms of each cell occur."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, known = np.zeros(CELLS, np.int64), {}
+        counts = np.zeros(CELLS, np.int64)
         for part in slices(batches):
             for text in part.column("text").to_pylist():
                 words = set(WORD.findall(text.lower()))
-                if len(known) > KNOWN_WORDS:
-                    known.clear()
-                for w in words.difference(known):
-                    known[w] = _cell(w)
-                counts[np.unique(np.fromiter(map(known.__getitem__, words), np.int64, len(words)))] += 1
+                counts[np.unique(np.fromiter(map(_cell, words), np.int64, len(words)))] += 1
         cells = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(counts[cells])], ["cell", "documents"])
 
