@@ -75,19 +75,21 @@ def daily_versions(
     updated_at: str = UPDATED_AT,
     landed: str = LANDED_AT,
     open_end: str = OPEN_END,
+    columns: Sequence[str] | None = None,
 ) -> DataFrame:
     """Versions a daily snapshot of the feed's current rows records.
 
     For each landing day D the key's current row among rows landed before
     D+1 00:00 is compared with its last version; a later ``updated_at`` makes
-    it a new version. Output: the feed's columns plus ``_day`` (the day the
-    version was recorded), ``valid_from`` and ``valid_to``.
+    it a new version. Output: the feed's columns (or the key and those of
+    ``columns``; no others are read but for the order) plus ``_day`` (the day
+    the version was recorded), ``valid_from`` and ``valid_to``.
 
     Work per key is bounded by its number of landing days: rows are first
     reduced to one per (key, day) with a map-side combined aggregate, and only
     that small per-key sequence is windowed.
     """
-    cols = feed.columns
+    cols = [c for c in feed.columns if columns is None or c == key or c in columns]
     rest = [c for c in cols if c not in (key, updated_at, landed)]
     rows = feed.where(F.col(key).isNotNull() & F.col(updated_at).isNotNull())
     per_day = rows.groupBy(F.col(key), F.to_date(landed).alias("_day")).agg(
@@ -112,15 +114,16 @@ def daily_states(
     key: str,
     updated_at: str = UPDATED_AT,
     landed: str = LANDED_AT,
+    columns: Sequence[str] | None = None,
 ) -> DataFrame:
     """Intervals of landing days over which each key's current row is fixed.
 
     The current row changes on a day when a row lands whose timestamp is not
     below the key's latest so far (later landing breaks ties). Output: the
-    feed's columns plus ``_from_day`` (inclusive) and ``_to_day`` (exclusive,
-    NULL while current).
+    feed's columns (or the key and those of ``columns``) plus ``_from_day``
+    (inclusive) and ``_to_day`` (exclusive, NULL while current).
     """
-    cols = feed.columns
+    cols = [c for c in feed.columns if columns is None or c == key or c in columns]
     rest = [c for c in cols if c not in (key, updated_at, landed)]
     rows = feed.where(F.col(key).isNotNull() & F.col(updated_at).isNotNull())
     per_day = rows.groupBy(F.col(key), F.to_date(landed).alias("_day")).agg(

@@ -15,17 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` only if it has at most ``max_rows`` rows.
-
-    The check runs a bounded job (``limit(max_rows + 1)``). Above the bound the
-    DataFrame is returned unhinted and the planner chooses a shuffle join,
-    where adaptive execution can still split skewed keys.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 @dataclass
 class JoinSpec:
     """One table of a wide join.
@@ -33,24 +22,19 @@ class JoinSpec:
     ``columns`` maps output names to a column of this table (a name resolved
     under ``alias``) or to any Column expression. ``on`` builds the join
     condition from aliased column references; the base entry has none.
-    ``broadcast_max_rows`` requests a size-checked broadcast of this side.
     """
 
     df: DataFrame
     alias: str
     columns: Sequence[tuple[str, str | Column]]
     on: Callable[[], Column] | None = None
-    broadcast_max_rows: int | None = None
 
 
 def wide_join(specs: Sequence[JoinSpec]) -> DataFrame:
     base, *rest = specs
     out = base.df.alias(base.alias)
     for s in rest:
-        right = s.df
-        if s.broadcast_max_rows is not None:
-            right = bounded_broadcast(right, s.broadcast_max_rows)
-        out = out.join(right.alias(s.alias), s.on(), "left")
+        out = out.join(s.df.alias(s.alias), s.on(), "left")
     select = []
     for s in specs:
         for dst, src in s.columns:

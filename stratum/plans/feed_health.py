@@ -144,16 +144,14 @@ def schema_bound_violations(spark: SparkSession, folder: str) -> DataFrame:
     return report(parts)
 
 
-def _kept_versions(df: DataFrame, key: str) -> DataFrame:
-    """Per (key, updated_timestamp) the row landed last."""
-    return latest(df, [key, UPDATED_AT], (LANDED_AT,))
+def _kept_versions(df: DataFrame, key: str, column: str) -> DataFrame:
+    """Per (key, updated_timestamp) the value of ``column`` landed last."""
+    return latest(df, [key, UPDATED_AT], (LANDED_AT,), [column]).select(key, UPDATED_AT, column)
 
 
 def product_price_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every product price version with the previous price and the change in percent."""
-    kept = _kept_versions(read_bronze(spark, folder, "products"), "product_id").select(
-        "product_id", UPDATED_AT, "price"
-    )
+    kept = _kept_versions(read_bronze(spark, folder, "products"), "product_id", "price")
     paired = with_neighbor(kept, ["product_id"], [F.col(UPDATED_AT).asc()], ["price"])
     return paired.select(
         "product_id", UPDATED_AT, "price", F.col("prev_price").alias("previous_price")
@@ -168,9 +166,7 @@ def product_price_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def employee_transfers(spark: SparkSession, folder: str) -> DataFrame:
     """Every recorded move of an employee between two stores."""
-    kept = _kept_versions(read_bronze(spark, folder, "employees"), "employee_id").select(
-        "employee_id", UPDATED_AT, "store_id"
-    )
+    kept = _kept_versions(read_bronze(spark, folder, "employees"), "employee_id", "store_id")
     paired = with_neighbor(kept, ["employee_id"], [F.col(UPDATED_AT).asc()], ["store_id"])
     moves = paired.select(
         "employee_id", F.col(UPDATED_AT).alias("moved_at"),

@@ -21,6 +21,7 @@ from ..sources.store import TableStore
 from ..sources.tables import read_all_bronze, read_bronze, read_parquet_table
 from . import retail
 from .silver import silver_table
+from .stored import home, landing_days
 
 FACT_INPUTS = ("orders", "order_items", "customers", "products")
 
@@ -36,17 +37,20 @@ def touched_orders(
     """
     orders = day_rows["orders"].where(F.col("order_id").isNotNull()).select("order_id")
     line_keys = day_rows["order_items"].where(F.col("order_item_id").isNotNull()).select("order_item_id").distinct()
-    new_line_orders = current_rows(seen["order_items"], "order_item_id").join(line_keys, "order_item_id", "left_semi")
+    # Feeds are cut to the keys in question before their current rows are taken.
+    lines_of = lambda keys, column: current_rows(
+        seen["order_items"].join(keys, "order_item_id", "left_semi"), "order_item_id", ["order_id", column]
+    )
+    new_line_orders = lines_of(line_keys, "order_id")
     old_line_orders = stored_fact.join(line_keys, "order_item_id", "left_semi")
-    cur_orders = current_rows(seen["orders"], "order_id").select("order_id", F.col("customer_id").alias("_cust"))
     missing_customer = stored_fact.where(F.col("customer_id").isNull()).select("order_id").distinct()
+    without_customer = current_rows(
+        seen["orders"].join(missing_customer, "order_id", "left_semi"), "order_id", ["customer_id"]
+    ).withColumnRenamed("customer_id", "_cust")
     arrived_customers = day_rows["customers"].select(F.col("customer_id").alias("_cust")).distinct()
-    by_customer = cur_orders.join(missing_customer, "order_id", "left_semi").join(arrived_customers, "_cust", "left_semi")
-    lines_missing_product = (
-        current_rows(seen["order_items"], "order_item_id")
-        .join(stored_fact.where(F.col("product_id").isNull() & F.col("order_item_id").isNotNull()).select("order_item_id"),
-              "order_item_id", "left_semi")
-    )
+    by_customer = without_customer.join(arrived_customers, "_cust", "left_semi")
+    missing_product = stored_fact.where(F.col("product_id").isNull() & F.col("order_item_id").isNotNull())
+    lines_missing_product = lines_of(missing_product.select("order_item_id"), "product_id")
     arrived_products = day_rows["products"].select("product_id").distinct()
     by_product = lines_missing_product.join(arrived_products, "product_id", "left_semi")
     return (
@@ -63,11 +67,13 @@ def refresh_line_fact(
     stored_fact: DataFrame, seen: dict[str, DataFrame], day_rows: dict[str, DataFrame]
 ) -> DataFrame:
     """Next state of the line-grain fact: touched orders rebuilt from the
-    current rows of everything seen, every other order's rows kept."""
-    touched = touched_orders(stored_fact, seen, day_rows)
+    current rows of everything seen, every other order's rows kept. Only rows
+    of touched orders, and of lines that were ever in one, are reduced."""
+    touched = touched_orders(stored_fact, seen, day_rows).checkpoint()
+    lines = seen["order_items"].join(touched, "order_id", "left_semi").select("order_item_id").distinct()
     rebuilt = retail.line_fact(
-        current_rows(seen["orders"], "order_id").join(touched, "order_id", "left_semi"),
-        current_rows(seen["order_items"], "order_item_id"),
+        current_rows(seen["orders"].join(touched, "order_id", "left_semi"), "order_id", retail.FACT_ORDER_INPUTS),
+        current_rows(seen["order_items"].join(lines, "order_item_id", "left_semi"), "order_item_id", retail.FACT_LINE_INPUTS),
         current_keys(seen["customers"], "customer_id"),
         current_keys(seen["products"], "product_id"),
     )
@@ -75,14 +81,6 @@ def refresh_line_fact(
     return kept.unionByName(rebuilt)
 
 
-def _landing_days(feeds: dict[str, DataFrame]) -> list:
-    days = None
-    for df in feeds.values():
-        d = df.select(F.to_date(LANDED_AT).alias("d")).distinct()
-        days = d if days is None else days.unionByName(d)
-    return [r["d"] for r in days.distinct().orderBy("d").collect()]
-
-
 PROGRESS = "fact_order_lines_progress"
 
 
@@ -96,7 +94,7 @@ def keep_line_fact_current(spark: SparkSession, bronze: dict[str, DataFrame], st
     recorded. Applying a day twice (stopped between the two writes) changes
     nothing: touched orders are rebuilt from current rows.
     """
-    days = [d for d in _landing_days(bronze) if until_day is None or d <= until_day]
+    days = [d for d in landing_days(bronze) if until_day is None or d <= until_day]
     record = lambda day: store.write(spark.createDataFrame([(day,)], "day date"), "gold", PROGRESS)
     done = store.read("gold", PROGRESS)
     last = done.agg(F.max("day")).first()[0] if done is not None else None
@@ -124,8 +122,7 @@ def fact_order_lines_incremental(spark: SparkSession, folder: str) -> DataFrame:
     rebuilt in full from all rows.
     """
     bronze = {e: df for e, df in read_all_bronze(spark, folder).items() if e in FACT_INPUTS}
-    store = TableStore(spark, f"{shared_dir(spark)}/stratum/line-fact-{uuid.uuid4().hex}")
-    return keep_line_fact_current(spark, bronze, store)
+    return keep_line_fact_current(spark, bronze, TableStore(spark, f"{home(spark, folder).root}/incremental"))
 
 
 def missing_customers(history: DataFrame, extracts: DataFrame) -> DataFrame:

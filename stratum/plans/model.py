@@ -6,6 +6,10 @@ as each feed's current rows stamped with the run time.
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,37 +18,62 @@ from ..operators import quality as Q
 from ..operators.current import current_keys, current_rows
 from ..operators.history import as_of
 from ..operators.wide import allocation_bridge
-from ..schema import SPECS
+from ..schema import LANDED_AT, SPECS
+from ..sources.store import TableStore
 from ..sources.tables import read_all_bronze, read_bronze
 from . import retail
 from .silver import RUN_AT
+from .stored import day_end, home, kept_current, rebuilt
+
+log = logging.getLogger(__name__)
 
 NULL_KEY_COLUMNS = ["order_id", "order_item_id", "product_id", "store_id", "employee_id", "customer_id"]
 DIMENSIONS = ("customers", "employees", "orders", "products", "stores")
 
 
-def wide(spark: SparkSession, folder: str, with_staff: bool = True) -> DataFrame:
+def wide(spark: SparkSession, folder: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """The wide table, or only ``columns`` of it."""
     at = ts(RUN_AT)
-    return retail.wide_table(retail.current(read_all_bronze(spark, folder), at), at, with_staff)
+    return retail.wide_table(retail.current(read_all_bronze(spark, folder), at, columns), at, columns=columns)
 
 
 def obt_biz(spark: SparkSession, folder: str) -> DataFrame:
     """The 58-column wide table at order x line x employee grain."""
-    return wide(spark, folder)
+    store = home(spark, folder)
+    table = rebuilt(store, wide(spark, folder), "obt", "obt_biz")
+    _warn_of_null_keys(store, Q.any_null(table, NULL_KEY_COLUMNS))
+    return table
+
+
+def _warn_of_null_keys(store: TableStore, rows: DataFrame) -> None:
+    """Store the audit's count beside the tables and log it; it blocks nothing."""
+    n = rows.count()
+    report = [("obt_null_keys", "obt_biz", n, "warn" if n else "pass")]
+    store.write(store.spark.createDataFrame(report, "check string, table_name string, failures bigint, status string"),
+                "checks", "obt_biz")
+    if n:
+        log.warning("obt_biz: %d rows with a NULL key", n)
+
+
+def _fact_orders(spark: SparkSession, folder: str) -> DataFrame:
+    return retail.fact_orders(wide(spark, folder, retail.FACT_ORDERS_COLUMNS))
 
 
 def fact_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Keys and measures of the wide table, at its employee-inflated grain."""
-    return retail.fact_orders(wide(spark, folder))
+    return rebuilt(home(spark, folder), _fact_orders(spark, folder), "gold", "fact_orders")
 
 
 def obt_null_key_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Warn-level audit: the six keys of every wide-table row with a NULL key."""
-    return Q.any_null(wide(spark, folder), NULL_KEY_COLUMNS)
+    store = home(spark, folder)
+    rows = rebuilt(store, Q.any_null(wide(spark, folder, NULL_KEY_COLUMNS), NULL_KEY_COLUMNS), "checks", "obt_null_keys")
+    _warn_of_null_keys(store, rows)
+    return rows
 
 
 def _eph(spark: SparkSession, folder: str, entity: str) -> DataFrame:
-    return retail.distinct_projection(wide(spark, folder), entity, ts(RUN_AT))
+    return retail.distinct_projection(wide(spark, folder, retail.EPH_COLUMNS[entity][0]), entity, ts(RUN_AT))
 
 
 def eph_customers(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,34 +101,46 @@ def eph_stores(spark: SparkSession, folder: str) -> DataFrame:
     return _eph(spark, folder, "stores")
 
 
-def _dim(spark: SparkSession, folder: str, entity: str) -> DataFrame:
+def _dim(spark: SparkSession, folder: str, entity: str, columns: Sequence[str] | None = None) -> DataFrame:
+    bronze = {e: read_bronze(spark, folder, e) for e in retail.dimension_feeds(entity)}
+    return retail.dimension(bronze, entity, columns)
+
+
+def _stored_dim(spark: SparkSession, folder: str, entity: str) -> DataFrame:
+    """The lasting history; each day landed since the last run closes and opens versions."""
     bronze = {e: read_bronze(spark, folder, e) for e in retail.dimension_feeds(entity)}
-    return retail.dimension(bronze, entity)
+
+    def snapshot(history: DataFrame, day: date) -> DataFrame:
+        seen = {e: df.where(F.col(LANDED_AT) < day_end(day)) for e, df in bronze.items()}
+        return retail.next_dimension(history, seen, entity, day_end(day))
+
+    build = lambda: retail.dimension(bronze, entity)
+    return kept_current(home(spark, folder), "gold", f"dim_{entity}", bronze, build, snapshot)[0]
 
 
 def dim_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Type 2 history of customers from daily snapshots of the feed."""
-    return _dim(spark, folder, "customers")
+    return _stored_dim(spark, folder, "customers")
 
 
 def dim_employees(spark: SparkSession, folder: str) -> DataFrame:
     """Type 2 history of employees from daily snapshots of the feed."""
-    return _dim(spark, folder, "employees")
+    return _stored_dim(spark, folder, "employees")
 
 
 def dim_products(spark: SparkSession, folder: str) -> DataFrame:
     """Type 2 history of products from daily snapshots of the feed."""
-    return _dim(spark, folder, "products")
+    return _stored_dim(spark, folder, "products")
 
 
 def dim_stores(spark: SparkSession, folder: str) -> DataFrame:
     """Type 2 history of stores from daily snapshots of the feed."""
-    return _dim(spark, folder, "stores")
+    return _stored_dim(spark, folder, "stores")
 
 
 def dim_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Type 2 history of orders, one row per line current on each version's day."""
-    return _dim(spark, folder, "orders")
+    return _stored_dim(spark, folder, "orders")
 
 
 AS_OF_CUSTOMERS = "2026-01-01 00:00:00"
@@ -107,7 +148,7 @@ AS_OF_CUSTOMERS = "2026-01-01 00:00:00"
 
 def dim_customers_as_of(spark: SparkSession, folder: str, at: str = AS_OF_CUSTOMERS) -> DataFrame:
     """The customer dimension as it stood at one instant, one row per customer."""
-    dim = _dim(spark, folder, "customers")
+    dim = _dim(spark, folder, "customers", ["customer_email", "customer_city", "customer_is_active"])
     t = ts(at)
     return dim.where((F.col("valid_from") <= t) & (t < F.col("valid_to"))).select(
         "customer_id", "customer_email", "customer_city", "customer_is_active", "valid_from"
@@ -128,9 +169,9 @@ def gold_relationship_checks(spark: SparkSession, folder: str) -> DataFrame:
     version; one row per fact and key column."""
     homes = {"order_id": "orders", "order_item_id": "orders", "customer_id": "customers",
              "product_id": "products", "store_id": "stores", "employee_id": "employees"}
-    dims = {e: _dim(spark, folder, e) for e in DIMENSIONS}
+    dims = {e: _dim(spark, folder, e, []) for e in DIMENSIONS}
     out = None
-    for name, fact in (("fact_orders", fact_orders), ("fact_order_lines", fact_order_lines)):
+    for name, fact in (("fact_orders", _fact_orders), ("fact_order_lines", _fact_order_lines)):
         rows = fact(spark, folder)
         keys = [k for k in homes if k in rows.columns]
         # Counted per combination of keys once, then per key.
@@ -151,10 +192,8 @@ def gold_relationship_checks(spark: SparkSession, folder: str) -> DataFrame:
 
 def orders_with_customer_as_of(spark: SparkSession, folder: str) -> DataFrame:
     """Each current order with the customer version valid when it was placed."""
-    orders = current_rows(read_bronze(spark, folder, "orders"), "order_id").select(
-        "order_id", "customer_id", "order_timestamp"
-    )
-    versions = _dim(spark, folder, "customers")
+    orders = current_rows(read_bronze(spark, folder, "orders"), "order_id", ["customer_id", "order_timestamp"])
+    versions = _dim(spark, folder, "customers", ["customer_city", "customer_province", "customer_is_active"])
     return as_of(
         orders, versions, "customer_id", "order_timestamp",
         ["customer_city", "customer_province", "customer_is_active", "valid_from"],
@@ -176,7 +215,7 @@ def scd2_integrity_report(spark: SparkSession, folder: str) -> DataFrame:
     """one_open / overlap / gap failures of the five dimension histories,
     checked together in one pass (the histories are unioned by name)."""
     parts = [
-        versions_of(_dim(spark, folder, e), e).select(
+        versions_of(_dim(spark, folder, e, []), e).select(
             F.lit(f"dim_{e}").alias("dim_name"), F.col(SPECS[e].key).alias("_key"), "valid_from", "valid_to"
         )
         for e in DIMENSIONS
@@ -185,9 +224,13 @@ def scd2_integrity_report(spark: SparkSession, folder: str) -> DataFrame:
     return report.select("dim_name", "check", "failures", "status")
 
 
+def _fact_order_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return retail.line_fact_from_bronze(read_all_bronze(spark, folder))
+
+
 def fact_order_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Fact at the true order-line grain, without the staff fan-out."""
-    return retail.line_fact_from_bronze(read_all_bronze(spark, folder))
+    return rebuilt(home(spark, folder), _fact_order_lines(spark, folder), "gold", "fact_order_lines")
 
 
 def current_orders(spark: SparkSession, folder: str) -> DataFrame:
@@ -197,14 +240,14 @@ def current_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 def store_employee_bridge(spark: SparkSession, folder: str) -> DataFrame:
     """Stores to current staff with weights summing to one per store."""
-    staff = current_rows(read_bronze(spark, folder, "employees"), "employee_id")
+    staff = current_rows(read_bronze(spark, folder, "employees"), "employee_id", ["store_id"])
     return allocation_bridge(staff, "store_id", "employee_id")
 
 
 def grain_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Rows and sums of the line-grain fact against the staff-inflated fact."""
-    src = fact_order_lines(spark, folder)
-    tgt = fact_orders(spark, folder)
+    src = _fact_order_lines(spark, folder)
+    tgt = _fact_orders(spark, folder)
 
     def sums(df: DataFrame) -> DataFrame:
         return df.agg(
@@ -226,7 +269,7 @@ def grain_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_soft_delete_view(spark: SparkSession, folder: str) -> DataFrame:
     """Current customers with ``is_active`` read as a soft-delete flag."""
-    cur = current_rows(read_bronze(spark, folder, "customers"), "customer_id")
+    cur = current_rows(read_bronze(spark, folder, "customers"), "customer_id", ["email", "is_active"])
     return cur.select(
         "customer_id", "email", "is_active",
         F.when(F.col("is_active") == "N", True).when(F.col("is_active") == "Y", False).alias("is_deleted"),
@@ -236,8 +279,8 @@ def customer_soft_delete_view(spark: SparkSession, folder: str) -> DataFrame:
 def referential_orphans(spark: SparkSession, folder: str) -> DataFrame:
     """Relationship tests between current rows of the feeds."""
     b = read_all_bronze(spark, folder)
-    orders = current_rows(b["orders"], "order_id")
-    lines = current_rows(b["order_items"], "order_item_id")
+    orders = current_rows(b["orders"], "order_id", ["customer_id", "store_id"])
+    lines = current_rows(b["order_items"], "order_item_id", ["order_id", "product_id"])
     checks = [
         ("orders.customer_id", orders, "customer_id", current_keys(b["customers"], "customer_id"), "customer_id"),
         ("orders.store_id", orders, "store_id", current_keys(b["stores"], "store_id"), "store_id"),
@@ -252,14 +295,12 @@ def referential_orphans(spark: SparkSession, folder: str) -> DataFrame:
 
 def line_discount_vs_list_price(spark: SparkSession, folder: str) -> DataFrame:
     """Each line's unit price against the list price valid when ordered."""
-    orders = current_rows(read_bronze(spark, folder, "orders"), "order_id").select(
-        F.col("order_id").alias("_o_id"), "order_timestamp"
-    )
-    lines = current_rows(read_bronze(spark, folder, "order_items"), "order_item_id")
+    orders = current_rows(read_bronze(spark, folder, "orders"), "order_id", ["order_timestamp"]).withColumnRenamed("order_id", "_o_id")
+    lines = current_rows(read_bronze(spark, folder, "order_items"), "order_item_id", ["order_id", "product_id", "unit_price"])
     placed = lines.join(orders, F.col("order_id") == F.col("_o_id")).select(
         "order_item_id", "product_id", "unit_price", "order_timestamp"
     )
-    prices = _dim(spark, folder, "products").select(
+    prices = _dim(spark, folder, "products", ["price"]).select(
         "product_id", F.col("price").alias("list_price"), "valid_from", "valid_to"
     )
     joined = as_of(placed, prices, "product_id", "order_timestamp", ["list_price"])

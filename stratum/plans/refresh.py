@@ -19,9 +19,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.columns import OPEN_END, ts
+from ..functions.columns import ts
 from ..operators import quality as Q
-from ..operators.history import scd2_merge
 from ..operators.incremental import incremental_load
 from ..schema import LANDED_AT, SPECS
 from ..session import shared_dir
@@ -47,35 +46,29 @@ def _silver(store: TableStore, feed: DataFrame, entity: str, at: Column) -> Data
     return store.spark.read.parquet(store.write(nxt, "silver", entity))
 
 
-def dimension_snapshot(bronze: dict[str, DataFrame], entity: str, at: Column) -> DataFrame:
-    """Today's current rows in a dimension's layout, stamped ``at``."""
-    cur = retail.current({e: bronze[e] for e in retail.dimension_feeds(entity)}, at)
-    if entity == "orders":
-        lines = cur["order_items"].select(F.col("order_id").alias("_l_order"), "order_item_id")
-        o = cur["orders"].join(lines, F.col("order_id") == F.col("_l_order"), "left")
-        cols = retail.WIDE_COLUMNS["orders"] + [("order_item_id", "order_item_id")]
-        src = o.select(*[F.col(s).alias(d) for d, s in cols], at.alias("obt_b_processed_at"))
-    else:
-        cols = list(retail.WIDE_COLUMNS[entity])
-        if entity in ("stores", "employees"):
-            cols.append(("store_id", "store_id"))
-        src = cur[entity].select(*[F.col(s).alias(d) for d, s in cols])
-    names, stamp_name = retail.EPH_COLUMNS[entity]
-    return src.select(*names).withColumn(stamp_name, at)
-
-
 def _dimension(store: TableStore, bronze: dict[str, DataFrame], entity: str, at: Column) -> None:
     name = f"dim_{entity}"
     history = store.read("gold", name)
     if history is None:
         nxt = retail.dimension(bronze, entity)
     else:
-        prefix = "order" if entity == "orders" else SPECS[entity].prefix
-        nxt = scd2_merge(history, dimension_snapshot(bronze, entity, at), SPECS[entity].key,
-                         f"{prefix}_updated_timestamp", OPEN_END)
+        nxt = retail.next_dimension(history, bronze, entity, at)
     store.write(nxt, "gold", name)
 
 
+def _null_key_rows(bronze: dict[str, DataFrame], at: Column) -> int:
+    """Wide-table rows with a NULL key, counted without the staff fan-out: each
+    line stands for as many rows as its store has staff, at least one."""
+    silver = retail.current(bronze, at, NULL_KEY_COLUMNS)
+    lines = retail.wide_table(silver, at, with_staff=False, columns=NULL_KEY_COLUMNS)
+    staff = silver["employees"].groupBy("store_id").agg(F.count(F.lit(1)).alias("_staff"))
+    missing = F.lit(False)
+    for key in lines.columns:
+        missing = missing | F.col(key).isNull()
+    rows = F.when(missing | F.col("_staff").isNull(), F.coalesce("_staff", F.lit(1))).otherwise(0)
+    return lines.join(staff, "store_id", "left").agg(F.coalesce(F.sum(rows), F.lit(0))).first()[0]
+
+
 def refresh(
     spark: SparkSession,
     bronze: dict[str, DataFrame],
@@ -107,11 +100,10 @@ def refresh(
     if blocked:
         # Gold is left as it was; the audit is reported on the wide table
         # this run would have built, without writing it.
-        wide = retail.wide_table(retail.current(seen, at), at)
+        audit_n = _null_key_rows(seen, at)
     else:
         wide = spark.read.parquet(store.write(retail.wide_table(retail.current(seen, at), at), "obt", "obt_biz"))
-    audit_n = Q.any_null(wide, NULL_KEY_COLUMNS).count()
-    if not blocked:
+        audit_n = Q.any_null(wide, NULL_KEY_COLUMNS).count()
         each_entity(lambda e: _dimension(store, seen, e, at), DIMENSIONS)
         store.write(retail.fact_orders(wide), "gold", "fact_orders")
 

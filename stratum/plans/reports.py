@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from ..functions.columns import MONEY, hours_between, money_sum, month_start, ratio, strip_lower, ts
 from ..operators.current import current_rows
 from ..operators.ranking import exact_percentiles, ntile, top_k_per_group
-from ..operators.wide import bounded_broadcast
 from ..schema import SPECS
 from ..sources.tables import read_all_bronze, read_bronze
 from . import retail
@@ -27,19 +26,16 @@ HLL_LG_K = 14
 PERCENTILE_ACCURACY = 10_000
 
 
-def _current(spark: SparkSession, folder: str, entity: str) -> DataFrame:
-    return current_rows(read_bronze(spark, folder, entity), SPECS[entity].key)
+def _current(spark: SparkSession, folder: str, entity: str, *columns: str) -> DataFrame:
+    """Key and ``columns`` of the current rows; the scan reads no more."""
+    return current_rows(read_bronze(spark, folder, entity), SPECS[entity].key, columns)
 
 
 def order_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Current orders LEFT JOIN their current lines, with the order's own
     references (not checked against the customer or product tables)."""
-    o = _current(spark, folder, "orders").select(
-        "order_id", "customer_id", "store_id", "order_timestamp", "order_status", "total_amount"
-    )
-    li = _current(spark, folder, "order_items").select(
-        F.col("order_id").alias("_l_order"), "order_item_id", "product_id", "quantity", "unit_price", "line_amount"
-    )
+    o = _current(spark, folder, "orders", "customer_id", "order_timestamp", "total_amount")
+    li = _current(spark, folder, "order_items", "order_id", "product_id", "line_amount").withColumnRenamed("order_id", "_l_order")
     return o.join(li, F.col("order_id") == F.col("_l_order"), "left").drop("_l_order")
 
 
@@ -57,9 +53,8 @@ def _store_revenue(spark: SparkSession, folder: str) -> DataFrame:
 
 def revenue_by_store(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue, orders and lines per store at line grain, with the store name."""
-    stores = _current(spark, folder, "stores").select(F.col("store_id").alias("_s_id"), "store_name")
+    stores = _current(spark, folder, "stores", "store_name").withColumnRenamed("store_id", "_s_id")
     rev = _store_revenue(spark, folder)
-    stores = bounded_broadcast(stores, retail.REFERENCE_BROADCAST_ROWS)
     return rev.join(stores, F.col("store_id") == F.col("_s_id"), "left").select(
         "store_id", "store_name", "orders", "lines", "revenue"
     )
@@ -76,7 +71,7 @@ def revenue_by_store_month(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _with_category(spark: SparkSession, folder: str, rows: DataFrame) -> DataFrame:
-    products = _current(spark, folder, "products").select(F.col("product_id").alias("_p_id"), "category")
+    products = _current(spark, folder, "products", "category").withColumnRenamed("product_id", "_p_id")
     return rows.join(products, F.col("product_id") == F.col("_p_id"), "left").drop("_p_id")
 
 
@@ -129,7 +124,7 @@ def _month_index(d) -> F.Column:
 
 def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     """Share of each first-order-month cohort ordering again in later months."""
-    orders = _current(spark, folder, "orders").where(
+    orders = _current(spark, folder, "orders", "customer_id", "order_timestamp").where(
         F.col("customer_id").isNotNull() & F.col("order_timestamp").isNotNull()
     )
     active = orders.select("customer_id", month_start(F.col("order_timestamp")).alias("month")).distinct()
@@ -150,7 +145,7 @@ def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
 
 def payment_mix_by_store(spark: SparkSession, folder: str) -> DataFrame:
     """Share of orders by payment method within each store."""
-    counts = _current(spark, folder, "orders").groupBy("store_id", "payment_method").agg(
+    counts = _current(spark, folder, "orders", "store_id", "payment_method").groupBy("store_id", "payment_method").agg(
         F.count(F.lit(1)).alias("orders")
     )
     per_store = F.sum("orders").over(Window.partitionBy("store_id"))
@@ -160,7 +155,7 @@ def payment_mix_by_store(spark: SparkSession, folder: str) -> DataFrame:
 def order_status_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """Orders by normalised current status and month of ordering."""
     return (
-        _current(spark, folder, "orders")
+        _current(spark, folder, "orders", "order_timestamp", "order_status")
         .select(month_start(F.col("order_timestamp")).alias("month"), strip_lower(F.col("order_status")).alias("status"))
         .groupBy("month", "status")
         .agg(F.count(F.lit(1)).alias("orders"))
@@ -175,7 +170,7 @@ def delivery_lead_times(spark: SparkSession, folder: str) -> DataFrame:
         .groupBy("order_id")
         .agg(F.min("updated_timestamp").alias("delivered_at"))
     )
-    orders = current_rows(feed, "order_id").select("order_id", "store_id", "order_timestamp")
+    orders = current_rows(feed, "order_id", ["store_id", "order_timestamp"])
     leads = orders.join(delivered, "order_id").select(
         "store_id", hours_between(F.col("order_timestamp"), F.col("delivered_at")).alias("lead_hours")
     )
@@ -261,7 +256,7 @@ def daily_revenue_rolling_7d(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _staff(spark: SparkSession, folder: str) -> DataFrame:
-    return _current(spark, folder, "employees").where(F.col("store_id").isNotNull())
+    return _current(spark, folder, "employees", "store_id", "job_title", "salary", "is_active").where(F.col("store_id").isNotNull())
 
 
 def store_headcount(spark: SparkSession, folder: str) -> DataFrame:
@@ -297,7 +292,7 @@ def order_total_mismatch(spark: SparkSession, folder: str) -> DataFrame:
 
 def line_amount_mismatch(spark: SparkSession, folder: str) -> DataFrame:
     """Current lines whose amount is not quantity times unit price."""
-    lines = _current(spark, folder, "order_items").where(
+    lines = _current(spark, folder, "order_items", "quantity", "unit_price", "line_amount").where(
         F.col("quantity").isNotNull() & F.col("unit_price").isNotNull() & F.col("line_amount").isNotNull()
     )
     expected = (F.col("quantity").cast("decimal(20,0)") * F.col("unit_price")).cast(MONEY)
@@ -355,10 +350,10 @@ def new_vs_returning_revenue(spark: SparkSession, folder: str) -> DataFrame:
 
 def returns_rate_by_product(spark: SparkSession, folder: str) -> DataFrame:
     """Share of each product's lines whose order ended returned or cancelled."""
-    orders = _current(spark, folder, "orders").select(
+    orders = _current(spark, folder, "orders", "order_status").select(
         F.col("order_id").alias("_o_id"), strip_lower(F.col("order_status")).alias("_status")
     )
-    lines = _current(spark, folder, "order_items").where(F.col("product_id").isNotNull())
+    lines = _current(spark, folder, "order_items", "order_id", "product_id").where(F.col("product_id").isNotNull())
     joined = lines.join(orders, F.col("order_id") == F.col("_o_id"))
     agg = joined.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("lines"),
@@ -372,7 +367,7 @@ def returns_rate_by_product(spark: SparkSession, folder: str) -> DataFrame:
 
 def store_revenue_rank_by_province(spark: SparkSession, folder: str) -> DataFrame:
     """Dense rank of current stores by line-grain revenue within each province."""
-    stores = _current(spark, folder, "stores").select("store_id", "province")
+    stores = _current(spark, folder, "stores", "province")
     rev = _store_revenue(spark, folder).where(F.col("store_id").isNotNull()).select(
         F.col("store_id").alias("_r_id"), F.col("revenue").alias("_rev")
     )
@@ -400,7 +395,7 @@ def employee_salary_by_store_title(spark: SparkSession, folder: str) -> DataFram
 
 def approx_distinct_customers_by_store_month(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct customers per store and month from mergeable HLL sketches."""
-    orders = _current(spark, folder, "orders").where(F.col("customer_id").isNotNull())
+    orders = _current(spark, folder, "orders", "customer_id", "store_id", "order_timestamp").where(F.col("customer_id").isNotNull())
     return (
         orders.withColumn("month", month_start(F.col("order_timestamp")))
         .groupBy("store_id", "month")
@@ -411,7 +406,7 @@ def approx_distinct_customers_by_store_month(spark: SparkSession, folder: str) -
 
 def approx_line_amount_quantiles_by_category(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of line amounts per category."""
-    lines = _current(spark, folder, "order_items").where(F.col("line_amount").isNotNull())
+    lines = _current(spark, folder, "order_items", "product_id", "line_amount").where(F.col("line_amount").isNotNull())
     rows = _with_category(spark, folder, lines)
     q = F.percentile_approx(F.col("line_amount"), [0.5, 0.9, 0.99], PERCENTILE_ACCURACY)
     return rows.groupBy("category").agg(F.count(F.lit(1)).alias("n"), q.alias("_q")).select(
@@ -423,13 +418,15 @@ def approx_line_amount_quantiles_by_category(spark: SparkSession, folder: str) -
 
 
 def customer_email_duplicates(spark: SparkSession, folder: str) -> DataFrame:
-    """Normalised emails shared by two or more current customers."""
-    cur = _current(spark, folder, "customers").where(F.col("email").isNotNull())
+    """Normalised emails shared by two or more current customers. Ids are
+    collected only for emails that are shared."""
+    cur = _current(spark, folder, "customers", "email").where(F.col("email").isNotNull())
     norm = cur.select("customer_id", strip_lower(F.col("email")).alias("email_norm"))
+    shared = norm.groupBy("email_norm").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2)
     return (
-        norm.groupBy("email_norm")
+        norm.join(shared, "email_norm", "left_semi")
+        .groupBy("email_norm")
         .agg(F.count(F.lit(1)).alias("customers"), F.sort_array(F.collect_list("customer_id")).alias("customer_ids"))
-        .where(F.col("customers") >= 2)
     )
 
 

@@ -11,19 +11,18 @@ Layers:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.columns import OPEN_END
 from ..operators.current import current_keys, current_rows
-from ..operators.history import VALID_FROM, VALID_TO, daily_states, daily_versions
+from ..operators.history import VALID_FROM, VALID_TO, daily_states, daily_versions, scd2_merge
 from ..operators.incremental import PROCESSED_AT, stamp
 from ..operators.wide import JoinSpec, distinct_entity, wide_join
 from ..schema import SPECS
 
-# Largest number of rows of the store or staff table that is broadcast to
-# the fan-out joins; both are reference tables of fixed size.
-REFERENCE_BROADCAST_ROWS = 1_000_000
-
 
 def _audit(prefix: str) -> list[tuple[str, str]]:
     return [
@@ -94,40 +93,65 @@ def names(entity: str) -> list[str]:
     return [o for o, _ in WIDE_COLUMNS[entity]]
 
 
-def current(bronze: dict[str, DataFrame], at: Column) -> dict[str, DataFrame]:
-    """Silver stand-ins: each feed's current rows, stamped ``processed_at``."""
-    return {e: stamp(current_rows(df, SPECS[e].key), at) for e, df in bronze.items()}
+# What each feed is joined on besides its own key.
+JOIN_COLUMNS = {
+    "orders": ["customer_id", "store_id"],
+    "order_items": ["order_id", "product_id"],
+    "employees": ["store_id"],
+}
+
+
+def _wanted(entity: str, columns: Sequence[str] | None) -> list[tuple[str, str]]:
+    return [(o, s) for o, s in WIDE_COLUMNS[entity] if columns is None or o in columns]
+
+
+def current(
+    bronze: dict[str, DataFrame], at: Column, columns: Sequence[str] | None = None
+) -> dict[str, DataFrame]:
+    """Silver stand-ins: each feed's current rows, stamped ``processed_at``.
+
+    With ``columns``, names of the wide table, feeds are read only as far as
+    those columns and the joins need.
+    """
+
+    def needed(entity: str) -> list[str] | None:
+        return None if columns is None else JOIN_COLUMNS.get(entity, []) + [s for _, s in _wanted(entity, columns)]
 
+    return {e: stamp(current_rows(df, SPECS[e].key, needed(e)), at) for e, df in bronze.items()}
 
-def wide_table(silver: dict[str, DataFrame], at: Column, with_staff: bool = True) -> DataFrame:
-    """The one-big-table at order x line x employee grain (58 columns).
+
+def wide_table(
+    silver: dict[str, DataFrame], at: Column, with_staff: bool = True, columns: Sequence[str] | None = None
+) -> DataFrame:
+    """The one-big-table at order x line x employee grain (58 columns, or those
+    of ``columns``).
 
     Order of joins: customers and lines shuffle on their keys; products join
-    the line side; staff and stores, fixed-size reference tables, are
-    broadcast after a row-count check so the fan-out never shuffles.
+    the line side; staff and stores come last, as small reference tables that
+    the planner broadcasts, so the fan-out is not shuffled.
     ``customer_id`` and ``product_id`` come from the joined side, so an
     unknown reference reads NULL; ``store_id`` comes from the order.
     """
-    order_cols = WIDE_COLUMNS["orders"] + [("obt_b_processed_at", at)]
+    order_cols = _wanted("orders", columns)
+    if columns is None or "obt_b_processed_at" in columns:
+        order_cols.append(("obt_b_processed_at", at))
     specs = [
         JoinSpec(silver["orders"], "o", order_cols),
-        JoinSpec(silver["customers"], "c", WIDE_COLUMNS["customers"],
+        JoinSpec(silver["customers"], "c", _wanted("customers", columns),
                  lambda: F.col("o.customer_id") == F.col("c.customer_id")),
-        JoinSpec(silver["order_items"], "oi", WIDE_COLUMNS["order_items"],
+        JoinSpec(silver["order_items"], "oi", _wanted("order_items", columns),
                  lambda: F.col("o.order_id") == F.col("oi.order_id")),
-        JoinSpec(silver["products"], "p", WIDE_COLUMNS["products"],
+        JoinSpec(silver["products"], "p", _wanted("products", columns),
                  lambda: F.col("oi.product_id") == F.col("p.product_id")),
     ]
     if with_staff:
         specs.append(
-            JoinSpec(silver["employees"], "e", WIDE_COLUMNS["employees"],
-                     lambda: F.col("o.store_id") == F.col("e.store_id"),
-                     broadcast_max_rows=REFERENCE_BROADCAST_ROWS)
+            JoinSpec(silver["employees"], "e", _wanted("employees", columns),
+                     lambda: F.col("o.store_id") == F.col("e.store_id"))
         )
     specs.append(
-        JoinSpec(silver["stores"], "s", WIDE_COLUMNS["stores"],
-                 lambda: F.col("o.store_id") == F.col("s.store_id"),
-                 broadcast_max_rows=REFERENCE_BROADCAST_ROWS)
+        JoinSpec(silver["stores"], "s", _wanted("stores", columns),
+                 lambda: F.col("o.store_id") == F.col("s.store_id"))
     )
     return wide_join(specs)
 
@@ -149,6 +173,11 @@ LINE_FACT_COLUMNS = [
 ]
 
 
+# What the line-grain fact takes from the two order feeds.
+FACT_ORDER_INPUTS = ["customer_id", "store_id", "order_timestamp", "total_amount"]
+FACT_LINE_INPUTS = ["order_id", "product_id", "quantity", "unit_price", "line_amount"]
+
+
 def line_fact(
     orders: DataFrame,
     lines: DataFrame,
@@ -161,7 +190,7 @@ def line_fact(
     need only hold the current keys. One row per order and matching line, or
     one with NULL line columns for an order without lines.
     """
-    o = orders.select("order_id", "customer_id", "store_id", "order_timestamp", "total_amount")
+    o = orders.select("order_id", *FACT_ORDER_INPUTS)
     c = customers.select(F.col("customer_id").alias("_c_id"))
     oc = o.join(c, F.col("customer_id") == F.col("_c_id"), "left")
     li = lines.select(
@@ -180,8 +209,8 @@ def line_fact(
 
 def line_fact_from_bronze(bronze: dict[str, DataFrame]) -> DataFrame:
     return line_fact(
-        current_rows(bronze["orders"], "order_id"),
-        current_rows(bronze["order_items"], "order_item_id"),
+        current_rows(bronze["orders"], "order_id", FACT_ORDER_INPUTS),
+        current_rows(bronze["order_items"], "order_item_id", FACT_LINE_INPUTS),
         current_keys(bronze["customers"], "customer_id"),
         current_keys(bronze["products"], "product_id"),
     )
@@ -217,19 +246,16 @@ def distinct_projection(wide: DataFrame, entity: str, at: Column) -> DataFrame:
 
 
 # Dimension columns: the distinct projection's columns plus the validity pair.
-def _dimension_select(entity: str, versions: DataFrame) -> DataFrame:
-    spec = SPECS[entity]
+def _dimension_select(feed: DataFrame, entity: str, columns: Sequence[str] | None) -> DataFrame:
+    key = SPECS[entity].key
     day_stamp = F.date_add(F.col("_day"), 1).cast("timestamp_ntz")
-    mapping = dict((o, s) for o, s in WIDE_COLUMNS[entity])
-    mapping[spec.key] = spec.key
-    if entity == "stores":
-        mapping["store_id"] = "store_id"
-    cols, stamp_name = EPH_COLUMNS[entity]
-    out = []
-    for c in cols:
-        src = mapping.get(c, c)
-        out.append(day_stamp.alias(c) if src == PROCESSED_AT else F.col(src).alias(c))
-    out.append(day_stamp.alias(stamp_name))
+    sources = dict(WIDE_COLUMNS[entity])
+    names, stamp_name = EPH_COLUMNS[entity]
+    cols = {c: sources.get(c, c) for c in names if columns is None or c == key or c in columns}
+    versions = daily_versions(feed, key, columns=list(cols.values()))
+    out = [day_stamp.alias(c) if src == PROCESSED_AT else F.col(src).alias(c) for c, src in cols.items()]
+    if columns is None or stamp_name in columns:
+        out.append(day_stamp.alias(stamp_name))
     out += [F.col(VALID_FROM), F.col(VALID_TO)]
     return versions.select(*out)
 
@@ -239,15 +265,16 @@ def dimension_feeds(entity: str) -> list[str]:
     return ["orders", "order_items"] if entity == "orders" else [entity]
 
 
-def dimension(bronze: dict[str, DataFrame], entity: str) -> DataFrame:
+def dimension(bronze: dict[str, DataFrame], entity: str, columns: Sequence[str] | None = None) -> DataFrame:
     """Type 2 history of one entity recorded by daily snapshots of its feed.
 
-    Stamps are the day after the snapshot that recorded the version.
+    Stamps are the day after the snapshot that recorded the version. With
+    ``columns`` only the key, those and the validity pair are built (the order
+    history always has all its columns).
     """
     if entity == "orders":
         return order_dimension(bronze["orders"], bronze["order_items"])
-    versions = daily_versions(bronze[entity], SPECS[entity].key)
-    return _dimension_select(entity, versions)
+    return _dimension_select(bronze[entity], entity, columns)
 
 
 ORDER_DIM_COLUMNS = EPH_COLUMNS["orders"][0]
@@ -261,8 +288,11 @@ def order_dimension(orders: DataFrame, order_items: DataFrame) -> DataFrame:
     day-interval condition. An order without lines that day keeps one row
     with a NULL ``order_item_id``.
     """
-    versions = daily_versions(orders, "order_id")
-    states = daily_states(order_items, "order_item_id").select(
+    versions = daily_versions(
+        orders, "order_id",
+        columns=["payment_method", "order_status", "order_timestamp", "created_timestamp", "updated_timestamp", "is_active"],
+    )
+    states = daily_states(order_items, "order_item_id", columns=["order_id"]).select(
         F.col("order_id").alias("_s_order"), "order_item_id", "_from_day", "_to_day"
     )
     cond = (
@@ -282,3 +312,27 @@ def order_dimension(orders: DataFrame, order_items: DataFrame) -> DataFrame:
         day_stamp.alias("order_gold_processed_at"),
         VALID_FROM, VALID_TO,
     )
+
+
+def dimension_snapshot(bronze: dict[str, DataFrame], entity: str, at: Column) -> DataFrame:
+    """Today's current rows in a dimension's layout, stamped ``at``."""
+    cur = current({e: bronze[e] for e in dimension_feeds(entity)}, at)
+    if entity == "orders":
+        lines = cur["order_items"].select(F.col("order_id").alias("_l_order"), "order_item_id")
+        o = cur["orders"].join(lines, F.col("order_id") == F.col("_l_order"), "left")
+        cols = WIDE_COLUMNS["orders"] + [("order_item_id", "order_item_id")]
+        src = o.select(*[F.col(s).alias(d) for d, s in cols], at.alias("obt_b_processed_at"))
+    else:
+        cols = list(WIDE_COLUMNS[entity])
+        if entity in ("stores", "employees"):
+            cols.append(("store_id", "store_id"))
+        src = cur[entity].select(*[F.col(s).alias(d) for d, s in cols])
+    names, stamp_name = EPH_COLUMNS[entity]
+    return src.select(*names).withColumn(stamp_name, at)
+
+
+def next_dimension(history: DataFrame, bronze: dict[str, DataFrame], entity: str, at: Column) -> DataFrame:
+    """A stored history after one more snapshot, taken ``at``."""
+    prefix = "order" if entity == "orders" else SPECS[entity].prefix
+    snapshot = dimension_snapshot(bronze, entity, at)
+    return scd2_merge(history, snapshot, SPECS[entity].key, f"{prefix}_updated_timestamp", OPEN_END)

@@ -8,16 +8,18 @@ a stored table. Both share the operators in ``operators.incremental``.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import ts
 from ..operators import quality as Q
-from ..operators.incremental import high_watermark, incremental_load, replay_daily_loads
+from ..operators.incremental import PROCESSED_AT, high_watermark, incremental_load, replay_daily_loads
 from ..schema import ENTITIES, LANDED_AT, SPECS
 from ..sources.store import TableStore
 from ..sources.tables import read_all_bronze, read_bronze
+from .stored import day_end, home, kept_current
 
 # Run time of the catalogued refresh: midnight after the feeds' last day.
 RUN_AT = "2026-10-01 00:00:00"
@@ -86,50 +88,76 @@ def freshness_report(
     ])
 
 
+def stored_silver(
+    spark: SparkSession, folder: str, entity: str, name: str | None = None, lookback_hours: float = 0
+) -> DataFrame:
+    """The lasting silver table of a feed after the loads of all landing days.
+
+    Days since the last run are merged one by one. The checks of what was
+    written are stored beside it, in the layer ``checks``; unlike a scheduled
+    ``load_silver``, a failed one does not keep the rows from the caller. With
+    a look-back, late changes within it are taken as well.
+    """
+    key, name = SPECS[entity].key, name or entity
+    late = {"inclusive": True, "lookback_hours": lookback_hours} if lookback_hours else {}
+    feed, store = read_bronze(spark, folder, entity), home(spark, folder)
+
+    def load(table: DataFrame, day: date) -> DataFrame:
+        # Rows without a key that a stopped run of this day left are taken anew.
+        table = table.where(F.col(key).isNotNull() | (F.col(PROCESSED_AT) != day_end(day)))
+        batch = feed.where(F.to_date(LANDED_AT) == F.lit(day))
+        return incremental_load(table, batch, key, day_end(day), guard=bool(late), **late)
+
+    table, written = kept_current(
+        store, "silver", name, {entity: feed}, lambda: replay_daily_loads(feed, key, **late), load
+    )
+    if written:
+        store.write(silver_checks({entity: table}), "checks", f"silver_{name}")
+    return table
+
+
 # Catalogued jobs: each takes the folder holding the bronze tables.
 
 def silver_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Customers silver after the daily loads of the whole feed."""
-    return silver_table(read_bronze(spark, folder, "customers"), "customers")
+    return stored_silver(spark, folder, "customers")
 
 
 def silver_stores(spark: SparkSession, folder: str) -> DataFrame:
     """Stores silver after the daily loads of the whole feed."""
-    return silver_table(read_bronze(spark, folder, "stores"), "stores")
+    return stored_silver(spark, folder, "stores")
 
 
 def silver_products(spark: SparkSession, folder: str) -> DataFrame:
     """Products silver after the daily loads of the whole feed."""
-    return silver_table(read_bronze(spark, folder, "products"), "products")
+    return stored_silver(spark, folder, "products")
 
 
 def silver_employees(spark: SparkSession, folder: str) -> DataFrame:
     """Employees silver after the daily loads of the whole feed."""
-    return silver_table(read_bronze(spark, folder, "employees"), "employees")
+    return stored_silver(spark, folder, "employees")
 
 
 def silver_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Orders silver after the daily loads of the whole feed."""
-    return silver_table(read_bronze(spark, folder, "orders"), "orders")
+    return stored_silver(spark, folder, "orders")
 
 
 def silver_order_items(spark: SparkSession, folder: str) -> DataFrame:
     """Order lines silver after the daily loads of the whole feed."""
-    return silver_table(read_bronze(spark, folder, "order_items"), "order_items")
+    return stored_silver(spark, folder, "order_items")
 
 
 def silver_orders_lookback(spark: SparkSession, folder: str) -> DataFrame:
     """Orders silver under an inclusive 24-hour look-back with a per-key guard,
     which recovers late changes the strict watermark drops."""
-    feed = read_bronze(spark, folder, "orders")
-    return replay_daily_loads(feed, "order_id", inclusive=True, lookback_hours=LOOKBACK_HOURS)
+    return stored_silver(spark, folder, "orders", "orders_lookback", LOOKBACK_HOURS)
 
 
 def silver_products_lookback(spark: SparkSession, folder: str) -> DataFrame:
     """Products silver under a 60-day look-back, so that price corrections which
     land weeks late still arrive."""
-    feed = read_bronze(spark, folder, "products")
-    return replay_daily_loads(feed, "product_id", inclusive=True, lookback_hours=60 * 24)
+    return stored_silver(spark, folder, "products", "products_lookback", 60 * 24)
 
 
 def each_entity(fn, entities=ENTITIES) -> dict:

@@ -146,7 +146,7 @@ def apply_line_changes(
 
 def current_order_days(orders_feed: DataFrame) -> DataFrame:
     """(order_id, day) of current orders with an order time."""
-    cur = current_rows(orders_feed, "order_id").where(F.col("order_timestamp").isNotNull())
+    cur = current_rows(orders_feed, "order_id", ["order_timestamp"]).where(F.col("order_timestamp").isNotNull())
     return cur.select("order_id", F.to_date("order_timestamp").alias("day"))
 
 

@@ -148,7 +148,7 @@ def test_incremental_fact_resumes_after_a_stop(spark, data_dir, scratch):
 
     folder = f"{data_dir}/sf0.001"
     bronze = {e: df for e, df in read_all_bronze(spark, folder).items() if e in lifecycle.FACT_INPUTS}
-    days = lifecycle._landing_days(bronze)
+    days = lifecycle.landing_days(bronze)
     store = TableStore(spark, scratch)
     lifecycle.keep_line_fact_current(spark, bronze, store, days[-3])
     assert len(store.versions("gold", "fact_order_lines")) == 2  # first day, then one catch-up run
