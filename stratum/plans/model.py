@@ -193,7 +193,8 @@ def gold_relationship_checks(spark: SparkSession, folder: str) -> DataFrame:
 def orders_with_customer_as_of(spark: SparkSession, folder: str) -> DataFrame:
     """Each current order with the customer version valid when it was placed."""
     orders = current_rows(read_bronze(spark, folder, "orders"), "order_id", ["customer_id", "order_timestamp"])
-    versions = _dim(spark, folder, "customers", ["customer_city", "customer_province", "customer_is_active"])
+    # Whole versions: rows that tie are then told apart as in the customer dimension.
+    versions = _dim(spark, folder, "customers")
     return as_of(
         orders, versions, "customer_id", "order_timestamp",
         ["customer_city", "customer_province", "customer_is_active", "valid_from"],
