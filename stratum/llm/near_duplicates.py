@@ -76,12 +76,10 @@ def labelled_shingles(words: np.ndarray) -> np.ndarray:
         out = _scramble(out + words[i : n - size + 1 + i])
     order = np.argsort(out, kind="stable")
     first = np.concatenate([[True], out[order][1:] != out[order][:-1]])
-    if not first.all():
-        at = np.arange(len(out))
-        label = np.empty(len(out), np.uint64)
-        label[order] = at - np.maximum.accumulate(np.where(first, at, 0))
-        out = _scramble(out + label)
-    return out
+    at = np.arange(len(out))
+    label = np.empty(len(out), np.uint64)
+    label[order] = at - np.maximum.accumulate(np.where(first, at, 0))
+    return _scramble(out + label)
 
 
 def sketches(shingles: np.ndarray) -> list[int]:

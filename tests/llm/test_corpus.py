@@ -40,6 +40,7 @@ def made_up_texts():
     texts += [texts[0], texts[1] + " end", texts[2].replace(" ", "  ", 3)]
     texts += [f"{words(rnd, 40)} {passage} {words(rnd, 40)}" for _ in range(4)]
     texts += [None, "", " \n\t", "a", "é" * 70, "x é" * 40, "!" * 200, "ab " * 300, words(rnd, 3000)]
+    texts.append(" ".join([texts[3], *texts[3].split()[-8:]]))  # the last words doubled
     return texts
 
 
@@ -134,13 +135,23 @@ def test_toxicity_finds_the_sentence(spark):
     assert ["zog" in text[s.start : s.end] for s in got[0].sentences] == [True]
 
 
+def shingles_of(text):
+    """(five words, how often they came before) of a text."""
+    w, seen, out = re.findall(r"\w+", text.lower()), defaultdict(int), set()
+    for at in range(max(len(w) - 4, min(len(w), 1))):
+        five = tuple(w[at : at + 5])
+        out.add((five, seen[five]))
+        seen[five] += 1
+    return out
+
+
 def test_near_duplicates_equal_all_pairs(docs):
     got = {r.doc_id: r.class_id for r in near_duplicates.near_duplicates(docs).collect()}
-    held = {i: near_duplicates.labelled_shingles(near_duplicates.Words().numbers(t or "")) for i, t in enumerate(made_up_texts())}
+    held = {i: shingles_of(t or "") for i, t in enumerate(made_up_texts())}
     want = {i: i for i in held}
     for i in held:
         for j in range(i):
-            both = len(set(held[i].tolist()) & set(held[j].tolist()))
+            both = len(held[i] & held[j])
             if both and both / (len(held[i]) + len(held[j]) - both) >= 0.8:
                 want[i] = min(want[i], want[j])
     assert got == want
