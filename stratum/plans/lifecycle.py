@@ -21,7 +21,7 @@ from ..sources.store import TableStore
 from ..sources.tables import read_all_bronze, read_bronze, read_parquet_table
 from . import retail
 from .silver import silver_table
-from .stored import home, landing_days
+from .stored import home, landed_rows
 
 FACT_INPUTS = ("orders", "order_items", "customers", "products")
 
@@ -91,23 +91,26 @@ def keep_line_fact_current(spark: SparkSession, bronze: dict[str, DataFrame], st
     landing days not yet recorded are then applied together as one incremental
     run, and the last of them is recorded in a progress table after the fact
     version is written, so a stopped job resumes with the first day not yet
-    recorded. Applying a day twice (stopped between the two writes) changes
-    nothing: touched orders are rebuilt from current rows.
+    recorded. The number of its rows is recorded too: if more have landed since,
+    the day is applied again. Applying a day twice changes nothing else:
+    touched orders are rebuilt from current rows.
     """
-    days = [d for d in landing_days(bronze) if until_day is None or d <= until_day]
-    record = lambda day: store.write(spark.createDataFrame([(day,)], "day date"), "gold", PROGRESS)
+    landed = landed_rows(bronze)
+    days = [d for d in landed if until_day is None or d <= until_day]
+    record = lambda day: store.write(spark.createDataFrame([(day, landed[day])], "day date, landed long"), "gold", PROGRESS)
     done = store.read("gold", PROGRESS)
-    last = done.agg(F.max("day")).first()[0] if done is not None else None
+    last, taken = done.select("day", "landed").first() if done is not None and "landed" in done.columns else (None, None)
     before = lambda day: {e: df.where(F.col(LANDED_AT) < F.date_add(F.lit(day), 1).cast("timestamp_ntz")) for e, df in bronze.items()}
     if store.read("gold", "fact_order_lines") is None or last is None:
         if not days:
             return retail.line_fact_from_bronze(bronze)
-        last = days[0]
+        last, taken = days[0], landed[days[0]]
         store.write(retail.line_fact_from_bronze(before(last)), "gold", "fact_order_lines")
         record(last)
-    if days and days[-1] > last:
+    grown = landed.get(last) != taken
+    if days and (days[-1] > last or (days[-1] == last and grown)):
         seen = before(days[-1])
-        start = F.date_add(F.lit(last), 1).cast("timestamp_ntz")
+        start = F.date_add(F.lit(last), 0 if grown else 1).cast("timestamp_ntz")
         new_rows = {e: df.where(F.col(LANDED_AT) >= start) for e, df in seen.items()}
         store.write(refresh_line_fact(store.read("gold", "fact_order_lines"), seen, new_rows), "gold", "fact_order_lines")
         record(days[-1])

@@ -114,7 +114,7 @@ def _stored_dim(spark: SparkSession, folder: str, entity: str) -> DataFrame:
         seen = {e: df.where(F.col(LANDED_AT) < day_end(day)) for e, df in bronze.items()}
         return retail.next_dimension(history, seen, entity, day_end(day))
 
-    build = lambda: retail.dimension(bronze, entity)
+    build = lambda feeds: retail.dimension(feeds, entity)
     return kept_current(home(spark, folder), "gold", f"dim_{entity}", bronze, build, snapshot)[0]
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import ts
 from ..operators import quality as Q
-from ..operators.incremental import PROCESSED_AT, high_watermark, incremental_load, replay_daily_loads
+from ..operators.incremental import high_watermark, incremental_load, replay_daily_loads
 from ..schema import ENTITIES, LANDED_AT, SPECS
 from ..sources.store import TableStore
 from ..sources.tables import read_all_bronze, read_bronze
@@ -103,13 +103,11 @@ def stored_silver(
     feed, store = read_bronze(spark, folder, entity), home(spark, folder)
 
     def load(table: DataFrame, day: date) -> DataFrame:
-        # Rows without a key that a stopped run of this day left are taken anew.
-        table = table.where(F.col(key).isNotNull() | (F.col(PROCESSED_AT) != day_end(day)))
         batch = feed.where(F.to_date(LANDED_AT) == F.lit(day))
         return incremental_load(table, batch, key, day_end(day), guard=bool(late), **late)
 
     table, written = kept_current(
-        store, "silver", name, {entity: feed}, lambda: replay_daily_loads(feed, key, **late), load
+        store, "silver", name, {entity: feed}, lambda feeds: replay_daily_loads(feeds[entity], key, **late), load
     )
     if written:
         store.write(silver_checks({entity: table}), "checks", f"silver_{name}")

@@ -33,13 +33,18 @@ def day_end(day: date) -> Column:
     return F.date_add(F.lit(day), 1).cast("timestamp_ntz")
 
 
-def landing_days(feeds: dict[str, DataFrame]) -> list[date]:
-    """Days on which rows of any feed landed, in order."""
+def landed_rows(feeds: dict[str, DataFrame]) -> dict[date, int]:
+    """Days on which rows of any feed landed, in order, and how many did."""
     days = None
     for df in feeds.values():
-        d = df.where(F.col(LANDED_AT).isNotNull()).select(F.to_date(LANDED_AT).alias("d")).distinct()
+        d = df.where(F.col(LANDED_AT).isNotNull()).groupBy(F.to_date(LANDED_AT).alias("d")).agg(F.count("*").alias("n"))
         days = d if days is None else days.unionByName(d)
-    return [r["d"] for r in days.distinct().orderBy("d").collect()]
+    return {r["d"]: r["n"] for r in days.groupBy("d").agg(F.sum("n").alias("n")).orderBy("d").collect()}
+
+
+def landing_days(feeds: dict[str, DataFrame]) -> list[date]:
+    """Days on which rows of any feed landed, in order."""
+    return list(landed_rows(feeds))
 
 
 def kept_current(
@@ -47,30 +52,44 @@ def kept_current(
     layer: str,
     name: str,
     feeds: dict[str, DataFrame],
-    build: Callable[[], DataFrame],
+    build: Callable[[dict[str, DataFrame]], DataFrame],
     apply: Callable[[DataFrame, date], DataFrame],
 ) -> tuple[DataFrame, bool]:
     """Bring a stored table up to the last landing day of its feeds.
 
-    The first run writes ``build()``, the state after all days so far. Later
-    ones write ``apply(table, day)`` for each day that has landed since. A day is
-    recorded after its table version, so a stopped run goes on with the first
-    day not recorded; ``apply`` must bear to see a day twice. Returns the table
-    and whether this run wrote it.
+    The first run writes ``build(feeds)``, the state after all days so far. Later
+    ones write ``apply(table, day)`` for each day that has landed since. The last
+    day may still be going on: its number of rows is recorded, and if more have
+    landed since, the day is applied anew to the version before it, or built
+    anew where there is none. A day is recorded after its table version, so a
+    stopped run goes on from the last version recorded. Returns the table and
+    whether this run wrote it.
     """
     progress = f"{name}_days"
-    record = lambda day: store.write(store.spark.createDataFrame([(day,)], "day date"), layer, progress)
-    days = landing_days(feeds)
+    days = landed_rows(feeds)
+    version = lambda n: store.spark.read.parquet(f"{store.table_dir(layer, name)}/v={n:06d}")
+
+    def record(day: date, now: int, before: int | None) -> None:
+        row = (day, days[day], now, before)
+        store.write(store.spark.createDataFrame([row], "day date, landed long, version int, before int"), layer, progress)
+
     done = store.read(layer, progress)
-    if done is None or not store.exists(layer, name):
-        table = rebuilt(store, build(), layer, name)
+    if done is None or "landed" not in done.columns or not store.exists(layer, name):
+        table = rebuilt(store, build(feeds), layer, name)
         if days:
-            record(days[-1])
+            record(list(days)[-1], store.versions(layer, name)[-1], None)
         return table, True
-    last = done.first()["day"]
-    pending = [d for d in days if d > last]
+    last, landed, now, before = done.select("day", "landed", "version", "before").first()
+    pending = [d for d in days if d > last or (d == last and days[d] != landed)]
     for day in pending:
-        rebuilt(store, apply(store.read(layer, name), day), layer, name)
-        record(day)
+        base = before if day == last else now
+        if base is None:
+            so_far = F.col(LANDED_AT).isNull() | (F.col(LANDED_AT) < day_end(day))
+            table = build({e: df.where(so_far) for e, df in feeds.items()})
+        else:
+            table = apply(version(base), day)
+        rebuilt(store, table, layer, name)
+        now, before = store.versions(layer, name)[-1], base
+        record(day, now, before)
         store.prune_own(layer, name)
-    return store.read(layer, name), bool(pending)
+    return version(now), bool(pending)

@@ -13,6 +13,7 @@ from helpers import START, canon
 from stratum.functions.columns import ts
 from stratum.plans import lifecycle, model, retail
 from stratum.plans.refresh import refresh
+from stratum.plans.stored import landing_days
 from stratum.schema import SPECS
 from stratum.sources.store import TableStore
 
@@ -148,7 +149,7 @@ def test_incremental_fact_resumes_after_a_stop(spark, data_dir, scratch):
 
     folder = f"{data_dir}/sf0.001"
     bronze = {e: df for e, df in read_all_bronze(spark, folder).items() if e in lifecycle.FACT_INPUTS}
-    days = lifecycle.landing_days(bronze)
+    days = landing_days(bronze)
     store = TableStore(spark, scratch)
     lifecycle.keep_line_fact_current(spark, bronze, store, days[-3])
     assert len(store.versions("gold", "fact_order_lines")) == 2  # first day, then one catch-up run
@@ -159,6 +160,20 @@ def test_incremental_fact_resumes_after_a_stop(spark, data_dir, scratch):
     assert len(store.versions("gold", "fact_order_lines")) == 3
 
 
+def test_incremental_fact_takes_rows_that_land_later_on_the_last_day(spark, data_dir, scratch):
+    from stratum.sources.tables import read_all_bronze
+
+    bronze = {e: df for e, df in read_all_bronze(spark, f"{data_dir}/sf0.001").items() if e in lifecycle.FACT_INPUTS}
+    day = landing_days({"orders": bronze["orders"]})[-1]
+    end = F.to_date("landed_at") <= F.lit(day)
+    noon = bronze["orders"].where(end).agg(F.max("landed_at")).first()[0]
+    store = TableStore(spark, scratch)
+    lifecycle.keep_line_fact_current(spark, {e: df.where(F.col("landed_at") < F.lit(noon)) for e, df in bronze.items()}, store)
+    whole = {e: df.where(end) for e, df in bronze.items()}
+    got = lifecycle.keep_line_fact_current(spark, whole, store)
+    assert canon(got.collect()) == canon(retail.line_fact_from_bronze(whole).collect())
+
+
 def test_refresh_takes_rows_that_landed_after_its_stamp(spark, scratch):
     store = TableStore(spark, scratch)
     refresh(spark, bronze(spark), store, run_at="2024-01-01 00:00:00")

@@ -31,6 +31,26 @@ def test_later_days_are_added_to_the_stored_table(spark, data_dir, scratch, job,
     assert home(spark, scratch).versions(layer, table) == versions
 
 
+@pytest.mark.parametrize("job, entity", [
+    (silver.silver_customers, "customers"),
+    (silver.silver_products_lookback, "products"),
+    (model.dim_customers, "customers"),
+])
+def test_rows_that_land_later_on_the_last_day_are_taken(spark, data_dir, scratch, job, entity):
+    feed = read_bronze(spark, f"{data_dir}/sf0.001", entity)
+    days = [r["d"] for r in feed.groupBy(F.to_date("landed_at").alias("d")).agg(F.countDistinct("landed_at").alias("n")).where("n > 1").orderBy(F.desc("d")).limit(2).collect()]
+    part, whole = f"{scratch}/part", f"{scratch}/whole"
+    path, since = f"{part}/bronze_{entity}.parquet", None
+    for day in reversed(days):  # each day in two parts, with a run after each
+        noon = feed.where(F.to_date("landed_at") == F.lit(day)).agg(F.max("landed_at")).first()[0]
+        for end in (F.col("landed_at") < F.lit(noon), F.to_date("landed_at") <= F.lit(day)):
+            feed.where(end if since is None else end & ~since).write.mode("append").parquet(path)
+            got, since = job(spark, part), end
+    feed.where(since).write.parquet(f"{whole}/bronze_{entity}.parquet")
+    want = job(spark, whole)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
 def test_reports_read_only_the_columns_they_need(spark, data_dir):
     plan = reports.revenue_by_store(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     assert "line_amount" in plan
