@@ -4,11 +4,13 @@ Patterns find the data itself: e-mail and IP addresses, card and phone numbers.
 Words around them can disclose a person as well. How strongly a term reveals a
 protected value is its pointwise mutual information with it over the whole
 corpus, as a share of the value's own information: 1 means that who reads the
-term knows the value. Terms above a threshold are treated as personal data too.
+term knows the value. Terms above a threshold are treated as personal data too,
+wherever they stand.
 """
 
 from __future__ import annotations
 
+import hashlib
 import re
 import zlib
 from collections.abc import Iterator
@@ -85,11 +87,14 @@ def personal_spans(text: str) -> list[Span]:
 
 def _number(text: str) -> int:
     """A signed 64-bit number for a text."""
-    import hashlib
-
     return int.from_bytes(hashlib.blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
 
 
+def _key(doc_id: int | None, text: str) -> bytes:
+    """Stands for a row when its text is read again."""
+    return hashlib.blake2b(f"{doc_id} {text}".encode("utf-8", "replace"), digest_size=16).digest()
+
+
 def _surroundings(text: str, spans: list[Span]) -> list[dict]:
     """Words near each value, outside of any personal data."""
     out = []
@@ -100,20 +105,18 @@ def _surroundings(text: str, spans: list[Span]) -> list[dict]:
         words = [m for m in before + after if not any(s < m.end() and m.start() < e for s, e in taken)]
         context = _number(" ".join(m[0].lower() for m in words))
         value = _number(kind + text[start:end].lower())
-        out += [{"value": value, "context": context, "term": m[0].lower(), "start": m.start(), "end": m.end()} for m in words]
+        out += [{"value": value, "context": context, "term": m[0].lower()} for m in words]
     return out
 
 
-_NEAR_TYPE = "array<struct<value: long, context: long, term: string, start: long, end: long>>"
+_NEAR_TYPE = "array<struct<value: long, context: long, term: string>>"
 _SPAN_TYPE = "array<struct<kind: string, start: long, end: long>>"
 
 
 def _find(docs: DataFrame) -> DataFrame:
     """One row per row of ``docs``: its spans and what surrounds them."""
     span = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
-    near = pa.list_(
-        pa.struct([("value", pa.int64()), ("context", pa.int64()), ("term", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
-    )
+    near = pa.list_(pa.struct([("value", pa.int64()), ("context", pa.int64()), ("term", pa.string())]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
@@ -121,14 +124,15 @@ def _find(docs: DataFrame) -> DataFrame:
             found = [personal_spans(t) for t in texts]
             yield pa.RecordBatch.from_arrays(
                 [
+                    pa.array(map(_key, part.column("doc_id").to_pylist(), texts), pa.binary()),
                     part.column("doc_id"),
                     pa.array([[dict(zip(("kind", "start", "end"), s)) for s in x] for x in found], span),
                     pa.array([_surroundings(t, x) if x else [] for t, x in zip(texts, found)], near),
                 ],
-                ["doc_id", "spans", "near"],
+                ["key", "doc_id", "spans", "near"],
             )
 
-    return docs.select("doc_id", text_of()).mapInArrow(run, f"doc_id long, spans {_SPAN_TYPE}, near {_NEAR_TYPE}")
+    return docs.select("doc_id", text_of()).mapInArrow(run, f"key binary, doc_id long, spans {_SPAN_TYPE}, near {_NEAR_TYPE}")
 
 
 def _cell(term: str) -> int:
@@ -151,36 +155,82 @@ def term_frequencies(docs: DataFrame) -> DataFrame:
     return cells.groupBy("cell").agg(F.sum("documents").alias("documents"))
 
 
+def _cells(terms: DataFrame) -> bytes:
+    """For each cell whether it holds one of ``terms(term)``: most other words
+    can be passed over by it, and a join on the term settles the rest."""
+    cell = F.crc32(F.encode("term", "UTF-8")).bitwiseAND(F.lit(CELLS - 1))
+    held = np.zeros(CELLS, np.uint8)
+    held[terms.select(cell.alias("cell")).distinct().toArrow().column("cell").to_numpy()] = 1
+    return held.tobytes()
+
+
+def _open_parts(text: str) -> list[tuple[int, int]]:
+    """The parts of a text between its personal data."""
+    out, done = [], 0
+    for start, end in [*sorted((s, e) for _, s, e in personal_spans(text)), (len(text), len(text))]:
+        if start > done:
+            out.append((done, start))
+        done = max(done, end)
+    return out
+
+
+def occurrences(docs: DataFrame, terms: DataFrame) -> DataFrame:
+    """(key, start, end): where ``terms(term)`` stand in the whole texts, outside
+    of personal data."""
+    held = _cells(terms)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            rows = []
+            for doc_id, text in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist()):
+                parts = _open_parts(text)
+                words = {w for s, e in parts for w in WORD.findall(text, s, e)}
+                words = {w: w.lower() for w in words if held[_cell(w.lower())]}
+                if words:
+                    key = _key(doc_id, text)
+                    places = (m for s, e in parts for m in WORD.finditer(text, s, e) if m[0] in words)
+                    rows += [(key, words[m[0]], m.start(), m.end()) for m in places]
+            keys, names, starts, ends = zip(*rows) if rows else ((), (), (), ())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(keys, pa.binary()), pa.array(names, pa.string()), pa.array(starts, pa.int64()), pa.array(ends, pa.int64())],
+                ["key", "term", "start", "end"],
+            )
+
+    places = docs.select("doc_id", text_of()).mapInArrow(run, "key binary, term string, start long, end long")
+    return places.join(terms, "term", "left_semi").select("key", "start", "end")
+
+
 def find_personal_data(docs: DataFrame, disclosure: float = DISCLOSURE, least_contexts: int = LEAST_CONTEXTS) -> DataFrame:
     """Spans to sanitise in every whole text of ``docs(doc_id, text, ...)``.
 
     Returns (doc_id, base, terms), one row per row, both arrays of (kind,
     start, end) in characters: the personal data by kind and place, and the
-    terms that disclose it, by place. A term counts once per different
+    terms that disclose any in the corpus, by place. A term counts once per different
     surroundings, so copies of a document prove nothing. Null and empty
     texts have no spans.
     """
-    found = stored(_find(docs).withColumn("row", F.monotonically_increasing_id()))
-    near = found.select("row", F.explode("near").alias("n")).select("row", "n.*")
+    found = stored(_find(docs))
+    near = found.select(F.explode("near").alias("n")).select("n.*")
     pairs = near.select("value", "term", "context").distinct()
     together = pairs.groupBy("value", "term").agg(F.count("*").alias("both")).where(F.col("both") >= least_contexts)
     alone = near.select("value", "context").distinct().groupBy("value").agg(F.count("*").alias("contexts"))
     rows = found.count()
     cell = F.crc32(F.encode("term", "UTF-8")).bitwiseAND(F.lit(CELLS - 1))
     together = stored(together.join(alone, "value").withColumn("cell", cell))
-    terms = near.select("row", "start", "end").limit(0)
+    terms = found.select("key", F.lit(0).cast("long").alias("start"), F.lit(0).cast("long").alias("end")).limit(0)
     if not together.isEmpty():
         information = F.log(F.lit(float(rows)) / F.col("contexts"))
         mutual = F.log(F.col("both") * F.lit(float(rows)) / (F.col("contexts") * F.greatest("documents", "both")))
         telling = (
             together.join(term_frequencies(docs), "cell")
             .where((information > 0) & (mutual >= disclosure * information))
-            .select("value", "term")
+            .select("term")
+            .distinct()
         )
-        terms = near.join(telling, ["value", "term"]).select("row", "start", "end")
-    terms = terms.distinct().groupBy("row").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("terms"))
+        terms = occurrences(docs, stored(telling))
+    terms = terms.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("terms"))
     named = F.transform("terms", lambda t: F.struct(F.lit(TERM).alias("kind"), t["start"].alias("start"), t["end"].alias("end")))
-    return found.select("row", "doc_id", F.col("spans").alias("base")).join(terms, "row", "left").select(
+    return found.select("key", "doc_id", F.col("spans").alias("base")).join(terms, "key", "left").select(
         "doc_id", "base", F.coalesce(named, F.array().cast(_SPAN_TYPE)).alias("terms")
     )
 

@@ -212,6 +212,16 @@ def test_personal_data_and_disclosing_terms(spark):
     assert "[term] wrote" in clean[0] and "[email]" in clean[0] and clean[10] == rows[6][1] and clean[91] is None
 
 
+def test_disclosing_terms_are_found_away_from_the_value(spark):
+    rnd = random.Random(10)
+    # made-up people; the last word of the first texts and the last text are far from the value
+    rows = [(i, f"{words(rnd, 9)} Zorblatt wrote {words(rnd, 2)} zb@mail.example {words(rnd, 40)} ZORBLATT", "", "") for i in range(6)]
+    rows += [(10 + i, words(rnd, 20) + " wrote", "", "") for i in range(60)]
+    rows += [(100, "then zorblatt left, not Zorblatts or zorblatt@mail.example", "", "")] * 2
+    got = [(r.doc_id, [rows[min(r.doc_id, 66)][1][s.start : s.end] for s in r.terms]) for r in sanitise.find_personal_data(spark.createDataFrame(rows, DDL)).collect() if r.terms]
+    assert sorted(got) == [(i, ["Zorblatt", "ZORBLATT"]) for i in range(6)] + [(100, ["zorblatt"])] * 2
+
+
 def test_repeated_passages_equal_brute_force(docs):
     seen, want = set(), {}
     for i, text in enumerate(made_up_texts()):
