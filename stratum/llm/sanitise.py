@@ -13,6 +13,7 @@ from __future__ import annotations
 import hashlib
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -41,9 +42,10 @@ LEAST_CONTEXTS = 3
 NEAR = 6
 NEAR_CHARS = 120
 WORD = re.compile(r"[^\W\d_]{3,}")
-#: Cells that term frequencies are counted in. Terms that share a cell look
-#: more frequent, hence less revealing, than they are.
+#: Cells that tell which words may be among the terms looked for.
 CELLS = 1 << 20
+#: Terms that a task counts before it hands on their counts and starts afresh.
+KNOWN_TERMS = 150_000
 
 Span = tuple[str, int, int]
 
@@ -139,22 +141,6 @@ def _cell(term: str) -> int:
     return zlib.crc32(term.encode("utf-8", "replace")) & (CELLS - 1)
 
 
-def term_frequencies(docs: DataFrame) -> DataFrame:
-    """(cell, documents): in how many texts the terms of each cell occur."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(CELLS, np.int64)
-        for part in slices(batches):
-            for text in part.column("text").to_pylist():
-                words = set(WORD.findall(text.lower()))
-                counts[np.unique(np.fromiter(map(_cell, words), np.int64, len(words)))] += 1
-        cells = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(counts[cells])], ["cell", "documents"])
-
-    cells = docs.select(text_of()).mapInArrow(run, "cell long, documents long")
-    return cells.groupBy("cell").agg(F.sum("documents").alias("documents"))
-
-
 def _cells(terms: DataFrame) -> bytes:
     """For each cell whether it holds one of ``terms(term)``: most other words
     can be passed over by it, and a join on the term settles the rest."""
@@ -164,6 +150,30 @@ def _cells(terms: DataFrame) -> bytes:
     return held.tobytes()
 
 
+def term_frequencies(docs: DataFrame, terms: DataFrame) -> DataFrame:
+    """(term, documents): in how many texts each of ``terms(term)`` occurs."""
+    held = _cells(terms)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: Counter[str] = Counter()
+
+        def counted() -> pa.RecordBatch:
+            columns = [pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.int64())]
+            return pa.RecordBatch.from_arrays(columns, ["term", "documents"])
+
+        for part in slices(batches):
+            for text in part.column("text").to_pylist():
+                words = {w.lower() for w in set(WORD.findall(text))}
+                counts.update(w for w in words if held[_cell(w)])
+            if len(counts) > KNOWN_TERMS:
+                yield counted()
+                counts.clear()
+        yield counted()
+
+    found = docs.select(text_of()).mapInArrow(run, "term string, documents long")
+    return found.join(terms, "term", "left_semi").groupBy("term").agg(F.sum("documents").alias("documents"))
+
+
 def _open_parts(text: str) -> list[tuple[int, int]]:
     """The parts of a text between its personal data."""
     out, done = [], 0
@@ -215,14 +225,13 @@ def find_personal_data(docs: DataFrame, disclosure: float = DISCLOSURE, least_co
     together = pairs.groupBy("value", "term").agg(F.count("*").alias("both")).where(F.col("both") >= least_contexts)
     alone = near.select("value", "context").distinct().groupBy("value").agg(F.count("*").alias("contexts"))
     rows = found.count()
-    cell = F.crc32(F.encode("term", "UTF-8")).bitwiseAND(F.lit(CELLS - 1))
-    together = stored(together.join(alone, "value").withColumn("cell", cell))
+    together = stored(together.join(alone, "value"))
     terms = found.select("key", F.lit(0).cast("long").alias("start"), F.lit(0).cast("long").alias("end")).limit(0)
     if not together.isEmpty():
         information = F.log(F.lit(float(rows)) / F.col("contexts"))
         mutual = F.log(F.col("both") * F.lit(float(rows)) / (F.col("contexts") * F.greatest("documents", "both")))
         telling = (
-            together.join(term_frequencies(docs), "cell")
+            together.join(term_frequencies(docs, together.select("term").distinct()), "term", "left")
             .where((information > 0) & (mutual >= disclosure * information))
             .select("term")
             .distinct()

@@ -222,6 +222,14 @@ def test_disclosing_terms_are_found_away_from_the_value(spark):
     assert sorted(got) == [(i, ["Zorblatt", "ZORBLATT"]) for i in range(6)] + [(100, ["zorblatt"])] * 2
 
 
+def test_frequencies_of_terms_are_their_own(spark):
+    # "plumless" and "buckeroo" have the same CRC-32; the texts are made up
+    rows = [(0, "Plumless plumless", "", ""), (1, "a plumless day", "", "")] + [(i, "buckeroo", "", "") for i in range(2, 9)]
+    terms = spark.createDataFrame([("plumless",), ("absent",)], "term string")
+    got = sanitise.term_frequencies(spark.createDataFrame(rows, DDL), terms).collect()
+    assert [tuple(r) for r in got] == [("plumless", 2)]
+
+
 def test_repeated_passages_equal_brute_force(docs):
     seen, want = set(), {}
     for i, text in enumerate(made_up_texts()):
