@@ -15,6 +15,7 @@ from ..sources.tables import read_parquet_table
 from . import (
     byte_bpe,
     embedding_links,
+    lexical_search,
     link_trust,
     near_duplicates,
     packing,
@@ -141,3 +142,8 @@ def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def search_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark text best."""
+    return lexical_search.search(_documents(spark, folder), read_parquet_table(spark, folder, "benchmark"))
