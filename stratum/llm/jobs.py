@@ -19,6 +19,7 @@ from . import (
     link_trust,
     near_duplicates,
     packing,
+    page_text,
     quality_grades,
     quality_rules,
     repeated_passages,
@@ -147,3 +148,9 @@ def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def search_benchmark(spark: SparkSession, folder: str) -> DataFrame:
     """The ten documents that match each benchmark text best."""
     return lexical_search.search(_documents(spark, folder), read_parquet_table(spark, folder, "benchmark"))
+
+
+def extract_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    found = page_text.main_text(read_parquet_table(spark, folder, "pages"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
