@@ -13,8 +13,10 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -28,36 +30,67 @@ WINDOW = 4096
 LEAST_PIECE = 64
 #: Blocks that prefix sums are split into.
 BLOCKS = 1024
-#: Words whose ids a worker keeps before it starts afresh.
+#: Words whose ids a worker keeps.
 KNOWN_WORDS = 600_000
+#: Punctuation that is a token of its own after letters; an apostrophe may not be.
+MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
 class WordIds:
     """Ids of texts for a vocabulary that never merges across white space.
 
     Words come back often, so each worker keeps the ids of those it has met.
+    When it holds too many, those not met lately go. Most new words are letters
+    and perhaps a punctuation mark, which the vocabulary never joins: their
+    letters are encoded in lower case, without the steps that other words need.
     """
 
     def __init__(self, path: str, end_id: int):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
-        self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
+        self._any = Tokenizer.from_file(path)
+        self._any.encode_special_tokens = True
+        self._letters = Tokenizer.from_file(path)
+        self._letters.normalizer = None
+        self._letters.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self._end = np.array([end_id], "<u2").tobytes()
-        if self._tokenizer.get_vocab_size() > 1 << 16:
+        if self._any.get_vocab_size() > 1 << 16:
             raise ValueError("ids of this vocabulary need more than 16 bits")
         self._known: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
+
+    def _learn(self, words: Iterable[str], tokenizer) -> None:
+        words = list(words)
+        for word, found in zip(words, tokenizer.encode_batch_fast(words, add_special_tokens=False)):
+            self._known[word] = array("H", found.ids).tobytes()
+
+    def _learn_all(self, new: set[str]) -> None:
+        known, plain, others = self._known, [], set()
+        for word in new:
+            core = word.rstrip(MARKS)
+            letters = core.lower()
+            # Lower-casing by character knows no final sigma.
+            if letters.isalpha() and core.isalpha() and "Σ" not in core and is_normalized("NFC", core):
+                plain.append((word, letters, word[len(core) :]))
+            else:
+                others.add(word)
+        others.update(tail for _, _, tail in plain)
+        self._learn(others.difference(known), self._any)
+        self._learn({letters for _, letters, _ in plain}.difference(known), self._letters)
+        for word, letters, tail in plain:
+            known[word] = known[letters] + known[tail]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids and the end id, as little-endian 16-bit integers."""
-        if len(self._known) > KNOWN_WORDS:
-            self._known = {}
-        known = self._known
+        if len(self._known) > KNOWN_WORDS // 2:
+            self._known, self._older = {}, self._known
+        known, older = self._known, self._older
         split = [t.replace("\n", " ").split(" ") for t in texts]
-        new = list(set().union(*split).difference(known))
-        for word, found in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            known[word] = np.array(found.ids, "<u2").tobytes()
+        missing = set().union(*split).difference(known)
+        back = missing.intersection(older)
+        known.update(zip(back, map(older.__getitem__, back)))
+        self._learn_all(missing.difference(back))
         return [b"".join(map(known.__getitem__, words)) + self._end for words in split]
 
 
