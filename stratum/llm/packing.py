@@ -11,10 +11,12 @@ and cut at the window, which leaves padding in the last sequence only.
 
 from __future__ import annotations
 
+import json
 import math
 import os
+import re
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 from unicodedata import is_normalized
 
@@ -34,59 +36,92 @@ BLOCKS = 1024
 KNOWN_WORDS = 600_000
 #: Punctuation that is a token of its own after letters; an apostrophe may not be.
 MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
+MARK_RUN = re.compile(r"[,.] (?<=[^\w\s]..|_..)")
+
+
+class LetterIds:
+    """Ids of many words of lower-case letters at once.
+
+    The same merges as in the tokenizer's file, but for words joined by ``END``,
+    which stands for the end of a word in the vocabulary. As each entry of a
+    trained vocabulary comes about in one way only, the order of its merges is all
+    that is needed.
+    """
+
+    END = "\x01"
+
+    def __init__(self, path: str):
+        import tiktoken
+
+        with open(path, encoding="utf-8") as f:
+            model = json.load(f)["model"]
+        suffix, end = model["end_of_word_suffix"], self.END.encode()
+        # Vocabularies write bytes as letters: printable ones as themselves, the others from 256 on.
+        printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+        others = [b for b in range(256) if b not in printable]
+        letters = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+
+        def as_bytes(piece: str) -> bytes:
+            whole = piece.removesuffix(suffix)
+            return bytes(letters[c] for c in whole) + (end if whole != piece else b"")
+
+        merges = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
+        pieces = [*letters, *(c + suffix for c in letters), *("".join(m) for m in merges)]
+        ranks = {as_bytes(p): i for i, p in enumerate(pieces)}
+        self._encoding = tiktoken.Encoding("words", pat_str=f"[^{self.END}]+{self.END}", mergeable_ranks=ranks, special_tokens={})
+        self._ids = np.array([model["vocab"][p] for p in pieces], "<u2")
+        self._ends = np.array([p.endswith(suffix) for p in pieces])
+
+    def encode(self, words: list[str]) -> Iterator[bytes]:
+        """Each word's ids, as little-endian 16-bit integers."""
+        found = np.array(self._encoding.encode_ordinary("".join([w + self.END for w in words])), np.int64)
+        data, start = self._ids[found].tobytes(), 0
+        for end in (2 * np.flatnonzero(self._ends[found]) + 2).tolist():
+            yield data[start:end]
+            start = end
 
 
 class WordIds:
     """Ids of texts for a vocabulary that never merges across white space.
 
     Words come back often, so each worker keeps the ids of those it has met.
-    When it holds too many, those not met lately go. Most new words are letters
-    and perhaps a punctuation mark, which the vocabulary never joins: their
-    letters are encoded in lower case, without the steps that other words need.
+    When it holds too many, those not met lately go. Letters and punctuation are
+    never joined, so they are kept apart, which leaves fewer words to meet; most
+    are lower-case letters only and need no further steps before encoding.
     """
 
     def __init__(self, path: str, end_id: int):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer, pre_tokenizers
+        from tokenizers import Tokenizer
 
         self._any = Tokenizer.from_file(path)
         self._any.encode_special_tokens = True
-        self._letters = Tokenizer.from_file(path)
-        self._letters.normalizer = None
-        self._letters.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self._letters = LetterIds(path)
         self._end = np.array([end_id], "<u2").tobytes()
         if self._any.get_vocab_size() > 1 << 16:
             raise ValueError("ids of this vocabulary need more than 16 bits")
         self._known: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
 
-    def _learn(self, words: Iterable[str], tokenizer) -> None:
-        words = list(words)
-        for word, found in zip(words, tokenizer.encode_batch_fast(words, add_special_tokens=False)):
-            self._known[word] = array("H", found.ids).tobytes()
-
     def _learn_all(self, new: set[str]) -> None:
-        known, plain, others = self._known, [], set()
-        for word in new:
-            core = word.rstrip(MARKS)
-            letters = core.lower()
-            # Lower-casing by character knows no final sigma.
-            if letters.isalpha() and core.isalpha() and "Σ" not in core and is_normalized("NFC", core):
-                plain.append((word, letters, word[len(core) :]))
-            else:
-                others.add(word)
-        others.update(tail for _, _, tail in plain)
-        self._learn(others.difference(known), self._any)
-        self._learn({letters for _, letters, _ in plain}.difference(known), self._letters)
-        for word, letters, tail in plain:
-            known[word] = known[letters] + known[tail]
+        known = self._known
+        marked = [(w, core, w[len(core) :]) for w in new if not w.isalpha() and "İ" not in w and (core := w.rstrip(MARKS)).isalpha()]
+        whole = new.difference([w for w, _, _ in marked])
+        whole.update([part for _, *parts in marked for part in parts if part not in known])
+        plain = [w for w in whole if w.isalpha() and w.islower() and is_normalized("NFC", w)]
+        known.update(zip(plain, self._letters.encode(plain), strict=True))
+        others = list(whole.difference(plain))
+        for word, found in zip(others, self._any.encode_batch_fast(others, add_special_tokens=False)):
+            known[word] = array("H", found.ids).tobytes()
+        for word, core, marks in marked:
+            known[word] = known[core] + known[marks]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids and the end id, as little-endian 16-bit integers."""
         if len(self._known) > KNOWN_WORDS // 2:
             self._known, self._older = {}, self._known
         known, older = self._known, self._older
-        split = [t.replace("\n", " ").split(" ") for t in texts]
+        split = [_split(t) for t in texts]
         missing = set().union(*split).difference(known)
         back = missing.intersection(older)
         known.update(zip(back, map(older.__getitem__, back)))
@@ -94,6 +129,17 @@ class WordIds:
         return [b"".join(map(known.__getitem__, words)) + self._end for words in split]
 
 
+def _split(text: str) -> list[str]:
+    """Words of a text, in lower case and apart from commas and full stops, as
+    long as this is sure to leave their ids as they are."""
+    text = text.replace("\n", " ")
+    # A mark before a comma may form one token with it; the tokenizer lower-cases
+    # these two letters in its own way.
+    if "Σ" not in text and "İ" not in text and MARK_RUN.search(text) is None and is_normalized("NFC", text):
+        text = text.lower().replace(", ", " , ").replace(". ", " . ")
+    return text.split(" ")
+
+
 @lru_cache(maxsize=2)
 def _word_ids(path: str, end_id: int) -> WordIds:
     return WordIds(path, end_id)
