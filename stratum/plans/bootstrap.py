@@ -26,7 +26,8 @@ from .silver import each_entity
 LINES_TABLE = "bootstrap_csv_lines"
 
 
-def _records(lines: DataFrame) -> DataFrame:
+def file_records(lines: DataFrame) -> DataFrame:
+    """The records of all files, headers included, with the entity of each."""
     recs = assemble_records(lines.select("file_name", "line_no", "line"))
     return recs.withColumn("entity", entity_of(F.col("file_name")))
 
@@ -34,7 +35,7 @@ def _records(lines: DataFrame) -> DataFrame:
 def source_manifest(lines: DataFrame) -> DataFrame:
     """One row per expected entity: files, data records, and status
     'missing' (no file), 'empty' (no data record) or 'present'."""
-    recs = _records(lines)
+    recs = file_records(lines)
     stats = recs.where(F.col("entity").isin(*ENTITIES)).groupBy("entity").agg(
         F.count_distinct("file_name").alias("files"),
         F.count(F.when(F.col("ordinal") == 1, 1)).alias("data_records"),
@@ -56,7 +57,7 @@ def _fields(records: DataFrame) -> DataFrame:
 
 def rejects(lines: DataFrame) -> DataFrame:
     """Quarantine: file, first line, first failing column and reason of every bad record."""
-    return bad_records(_fields(_records(lines)), SPECS, F.col("entity"))
+    return bad_records(_fields(file_records(lines)), SPECS, F.col("entity"))
 
 
 def typed_entity(records: DataFrame, entity: str) -> DataFrame:
@@ -76,7 +77,7 @@ def bootstrap_load(lines: DataFrame, store: TableStore, layer: str = "raw") -> D
         store.create_empty(layer, e, SPECS[e].ddl)
 
     # Records are assembled once and reused by every entity's load.
-    records = _records(lines).checkpoint()
+    records = file_records(lines).checkpoint()
     expected = records.where(F.col("entity").isin(*ENTITIES))
     counts = {
         r["entity"]: (r["files"], r["records"])
@@ -121,7 +122,7 @@ def bootstrap_csv_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 def bootstrap_employees_typed(spark: SparkSession, folder: str) -> DataFrame:
     """Good employee records of the bootstrap export, typed, with their position."""
-    return typed_entity(_records(_lines(spark, folder)), "employees")
+    return typed_entity(file_records(_lines(spark, folder)), "employees")
 
 
 def bootstrap_csv_load(spark: SparkSession, folder: str) -> DataFrame:

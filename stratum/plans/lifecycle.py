@@ -9,6 +9,7 @@
 from __future__ import annotations
 
 import uuid
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,10 +19,10 @@ from ..operators.current import current_keys, current_rows
 from ..schema import LANDED_AT
 from ..session import shared_dir
 from ..sources.store import TableStore
-from ..sources.tables import read_all_bronze, read_bronze, read_parquet_table
+from ..sources.tables import read_bronze, read_parquet_table
 from . import retail
 from .silver import silver_table
-from .stored import home, landed_rows
+from .stored import changed_days, day_end, home, landed_rows
 
 FACT_INPUTS = ("orders", "order_items", "customers", "products")
 
@@ -87,33 +88,33 @@ PROGRESS = "fact_order_lines_progress"
 def keep_line_fact_current(spark: SparkSession, bronze: dict[str, DataFrame], store: TableStore, until_day=None) -> DataFrame:
     """Bring the stored line-grain fact up to ``until_day`` (a date, or all).
 
-    With no stored fact, it is built from the first landing day. All later
-    landing days not yet recorded are then applied together as one incremental
-    run, and the last of them is recorded in a progress table after the fact
-    version is written, so a stopped job resumes with the first day not yet
-    recorded. The number of its rows is recorded too: if more have landed since,
-    the day is applied again. Applying a day twice changes nothing else:
-    touched orders are rebuilt from current rows.
+    With no stored fact, it is built from the first landing day. All days of which
+    other numbers of rows have landed than the progress table records, earlier ones
+    too, are then applied together as one incremental run. Progress is recorded
+    after the fact version is written, so a stopped job applies the same days
+    again. This changes nothing else: touched orders are rebuilt from current rows.
     """
-    landed = landed_rows(bronze)
-    days = [d for d in landed if until_day is None or d <= until_day]
-    record = lambda day: store.write(spark.createDataFrame([(day, landed[day])], "day date, landed long"), "gold", PROGRESS)
+    landed = {d: n for d, n in landed_rows(bronze).items() if until_day is None or d <= until_day}
+
+    def record(taken: dict[date, int]) -> None:
+        store.write(spark.createDataFrame(list(taken.items()), "day date, landed long").coalesce(1), "gold", PROGRESS)
+
     done = store.read("gold", PROGRESS)
-    last, taken = done.select("day", "landed").first() if done is not None and "landed" in done.columns else (None, None)
-    before = lambda day: {e: df.where(F.col(LANDED_AT) < F.date_add(F.lit(day), 1).cast("timestamp_ntz")) for e, df in bronze.items()}
-    if store.read("gold", "fact_order_lines") is None or last is None:
-        if not days:
+    taken = {r["day"]: r["landed"] for r in done.collect()} if done is not None else {}
+    before = lambda day: {e: df.where(F.col(LANDED_AT) < day_end(day)) for e, df in bronze.items()}
+    if store.read("gold", "fact_order_lines") is None or not taken:
+        if not landed:
             return retail.line_fact_from_bronze(bronze)
-        last, taken = days[0], landed[days[0]]
-        store.write(retail.line_fact_from_bronze(before(last)), "gold", "fact_order_lines")
-        record(last)
-    grown = landed.get(last) != taken
-    if days and (days[-1] > last or (days[-1] == last and grown)):
-        seen = before(days[-1])
-        start = F.date_add(F.lit(last), 0 if grown else 1).cast("timestamp_ntz")
-        new_rows = {e: df.where(F.col(LANDED_AT) >= start) for e, df in seen.items()}
+        first = min(landed)
+        taken = {first: landed[first]}
+        store.write(retail.line_fact_from_bronze(before(first)), "gold", "fact_order_lines")
+        record(taken)
+    changed = changed_days(landed, taken)
+    if landed and changed:
+        seen = before(max(landed))
+        new_rows = {e: df.where(F.to_date(LANDED_AT).isin(changed)) for e, df in seen.items()}
         store.write(refresh_line_fact(store.read("gold", "fact_order_lines"), seen, new_rows), "gold", "fact_order_lines")
-        record(days[-1])
+        record(landed)
     return store.read("gold", "fact_order_lines")
 
 
@@ -124,7 +125,7 @@ def fact_order_lines_incremental(spark: SparkSession, folder: str) -> DataFrame:
     the orders that all later days touch. The stored result equals the fact
     rebuilt in full from all rows.
     """
-    bronze = {e: df for e, df in read_all_bronze(spark, folder).items() if e in FACT_INPUTS}
+    bronze = {e: read_bronze(spark, folder, e) for e in FACT_INPUTS}
     return keep_line_fact_current(spark, bronze, TableStore(spark, f"{home(spark, folder).root}/incremental"))
 
 

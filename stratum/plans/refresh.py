@@ -25,7 +25,7 @@ from ..operators.incremental import incremental_load
 from ..schema import LANDED_AT, SPECS
 from ..session import shared_dir
 from ..sources.store import TableStore
-from ..sources.tables import read_all_bronze
+from ..sources.tables import read_all_bronze, require_declared_schema
 from . import retail
 from .model import DIMENSIONS, NULL_KEY_COLUMNS
 from .silver import RUN_AT, each_entity, freshness_report, silver_checks, silver_table
@@ -114,5 +114,6 @@ def refresh(
 
 def daily_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """One refresh of a fresh warehouse under the shared folder; returns the check report."""
+    require_declared_schema(spark, folder)
     root = f"{shared_dir(spark)}/stratum/warehouse-{uuid.uuid4().hex}"
     return refresh(spark, read_all_bronze(spark, folder), TableStore(spark, root))

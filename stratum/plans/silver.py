@@ -18,8 +18,8 @@ from ..operators import quality as Q
 from ..operators.incremental import high_watermark, incremental_load, replay_daily_loads
 from ..schema import ENTITIES, LANDED_AT, SPECS
 from ..sources.store import TableStore
-from ..sources.tables import read_all_bronze, read_bronze
-from .stored import day_end, home, kept_current
+from ..sources.tables import read_all_bronze, read_bronze, require_declared_schema
+from .stored import day_end, day_rows, home, kept_current
 
 # Run time of the catalogued refresh: midnight after the feeds' last day.
 RUN_AT = "2026-10-01 00:00:00"
@@ -96,15 +96,16 @@ def stored_silver(
     Days since the last run are merged one by one. The checks of what was
     written are stored beside it, in the layer ``checks``; unlike a scheduled
     ``load_silver``, a failed one does not keep the rows from the caller. With
-    a look-back, late changes within it are taken as well.
+    a look-back, late changes within it are taken as well. A feed whose columns
+    are not the declared ones stops the load before it writes.
     """
+    require_declared_schema(spark, folder, [entity])
     key, name = SPECS[entity].key, name or entity
     late = {"inclusive": True, "lookback_hours": lookback_hours} if lookback_hours else {}
     feed, store = read_bronze(spark, folder, entity), home(spark, folder)
 
     def load(table: DataFrame, day: date) -> DataFrame:
-        batch = feed.where(F.to_date(LANDED_AT) == F.lit(day))
-        return incremental_load(table, batch, key, day_end(day), guard=bool(late), **late)
+        return incremental_load(table, day_rows(store, entity, feed, day), key, day_end(day), guard=bool(late), **late)
 
     table, written = kept_current(
         store, "silver", name, {entity: feed}, lambda feeds: replay_daily_loads(feeds[entity], key, **late), load

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..schema import LANDED_AT
+from ..sources.parts import Parts
 from ..sources.store import TableStore
 
 
@@ -47,6 +48,22 @@ def landing_days(feeds: dict[str, DataFrame]) -> list[date]:
     return list(landed_rows(feeds))
 
 
+def day_rows(store: TableStore, entity: str, feed: DataFrame, day: date) -> DataFrame:
+    """What landed on ``day``: the day's own part of the feed, if the feed has been
+    laid out by day and the part holds all of its rows, or else a scan of the feed."""
+    landed = feed.where(F.to_date(LANDED_AT) == F.lit(day))
+    parts = Parts(store, "bronze", entity)
+    part = parts.listed().get(day.isoformat())
+    if part is None or part["rows"] != landed.count():
+        return landed
+    return parts.read([part["part"]]).select(*feed.columns)
+
+
+def changed_days(landed: dict[date, int], taken: dict[date, int]) -> list[date]:
+    """Days on which other numbers of rows have landed than were taken, in order."""
+    return sorted(d for d in landed.keys() | taken.keys() if landed.get(d) != taken.get(d))
+
+
 def kept_current(
     store: TableStore,
     layer: str,
@@ -58,38 +75,43 @@ def kept_current(
     """Bring a stored table up to the last landing day of its feeds.
 
     The first run writes ``build(feeds)``, the state after all days so far. Later
-    ones write ``apply(table, day)`` for each day that has landed since. The last
-    day may still be going on: its number of rows is recorded, and if more have
-    landed since, the day is applied anew to the version before it, or built
-    anew where there is none. A day is recorded after its table version, so a
-    stopped run goes on from the last version recorded. Returns the table and
-    whether this run wrote it.
+    ones write ``apply(table, day)`` for each day that has landed since. The number
+    of rows taken of each day is recorded after the table version, so a stopped
+    run goes on from the last version recorded. If more rows have landed since on
+    the last day, that day is applied anew to the version before it; if they have
+    on an earlier day, or there is no such version, the table is built anew, as
+    every later day depends on them. Returns the table and whether this run
+    wrote it.
     """
     progress = f"{name}_days"
-    days = landed_rows(feeds)
+    landed = landed_rows(feeds)
     version = lambda n: store.spark.read.parquet(f"{store.table_dir(layer, name)}/v={n:06d}")
 
-    def record(day: date, now: int, before: int | None) -> None:
-        row = (day, days[day], now, before)
-        store.write(store.spark.createDataFrame([row], "day date, landed long, version int, before int"), layer, progress)
+    def record(taken: dict[date, int], now: int, before: int | None) -> None:
+        rows = [(d, n, now, before) for d, n in taken.items()]
+        frame = store.spark.createDataFrame(rows, "day date, landed long, version int, before int")
+        store.write(frame.coalesce(1), layer, progress)
 
-    done = store.read(layer, progress)
-    if done is None or "landed" not in done.columns or not store.exists(layer, name):
+    def rebuild() -> tuple[DataFrame, bool]:
         table = rebuilt(store, build(feeds), layer, name)
-        if days:
-            record(list(days)[-1], store.versions(layer, name)[-1], None)
+        if landed:
+            record(landed, store.versions(layer, name)[-1], None)
         return table, True
-    last, landed, now, before = done.select("day", "landed", "version", "before").first()
-    pending = [d for d in days if d > last or (d == last and days[d] != landed)]
+
+    done = store.read(layer, progress)
+    rows = done.collect() if done is not None and store.exists(layer, name) else []  # one per landing day
+    if not rows:
+        return rebuild()
+    taken = {r["day"]: r["landed"] for r in rows}
+    now, before, last = rows[0]["version"], rows[0]["before"], max(taken)
+    pending = changed_days(landed, taken)
+    if pending and (pending[0] < last or (pending[0] == last and before is None)):
+        return rebuild()
     for day in pending:
         base = before if day == last else now
-        if base is None:
-            so_far = F.col(LANDED_AT).isNull() | (F.col(LANDED_AT) < day_end(day))
-            table = build({e: df.where(so_far) for e, df in feeds.items()})
-        else:
-            table = apply(version(base), day)
-        rebuilt(store, table, layer, name)
+        rebuilt(store, apply(version(base), day), layer, name)
         now, before = store.versions(layer, name)[-1], base
-        record(day, now, before)
+        taken[day] = landed[day]
+        record(taken, now, before)
         store.prune_own(layer, name)
     return version(now), bool(pending)

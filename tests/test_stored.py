@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from stratum.plans import model, reports, silver
+from stratum.plans import lifecycle, model, reports, silver
 from stratum.plans.stored import home
 from stratum.sources.tables import read_bronze
 
@@ -55,3 +55,23 @@ def test_reports_read_only_the_columns_they_need(spark, data_dir):
     plan = reports.revenue_by_store(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     assert "line_amount" in plan
     assert "payment_method" not in plan and "created_timestamp" not in plan
+
+
+@pytest.mark.parametrize("job, entities", [
+    (silver.silver_customers, ["customers"]),
+    (silver.silver_products_lookback, ["products"]),
+    (model.dim_employees, ["employees"]),
+    (lifecycle.fact_order_lines_incremental, ["orders", "order_items", "customers", "products"]),
+])
+def test_rows_that_land_for_an_earlier_day_are_taken(spark, data_dir, scratch, job, entities):
+    part, whole = f"{scratch}/part", f"{scratch}/whole"
+    held_back = F.pmod(F.xxhash64("updated_timestamp"), F.lit(5)) == 0
+    feeds = {e: read_bronze(spark, f"{data_dir}/sf0.001", e) for e in entities}
+    for e, feed in feeds.items():
+        feed.where(~held_back).write.parquet(f"{part}/bronze_{e}.parquet")
+        feed.write.parquet(f"{whole}/bronze_{e}.parquet")
+    job(spark, part)
+    for e, feed in feeds.items():
+        feed.where(held_back).write.mode("append").parquet(f"{part}/bronze_{e}.parquet")
+    got, want = job(spark, part), job(spark, whole)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
