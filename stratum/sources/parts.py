@@ -18,12 +18,18 @@ PART = "_part"
 
 
 class Parts:
-    def __init__(self, store: TableStore, layer: str, name: str):
-        self.store, self.layer, self.name = store, layer, name
+    """The table as of one of its lists, by default the newest."""
+
+    def __init__(self, store: TableStore, layer: str, name: str, version: int | None = None):
+        self.store, self.layer, self.name, self.version = store, layer, name, version
 
     def listed(self) -> dict[str, Row]:
         """Per part: its path, how many rows it has and the mark it was given."""
-        found = self.store.read(self.layer, f"{self.name}_parts")
+        lists = f"{self.name}_parts"
+        if self.version is None:
+            found = self.store.read(self.layer, lists)
+        else:
+            found = self.store.spark.read.parquet(f"{self.store.table_dir(self.layer, lists)}/v={self.version:06d}")
         return {} if found is None else {r["part"]: r for r in found.collect()}
 
     def read(self, wanted: Iterable[str] | None = None) -> DataFrame | None:
@@ -44,3 +50,4 @@ class Parts:
             listed |= {p: (p, f"{path}/{PART}={p}", *w) for p, w in kept.items()}
         listing = self.store.spark.createDataFrame(list(listed.values()), "part string, path string, rows long, mark string")
         self.store.write(listing.coalesce(1), self.layer, f"{self.name}_parts")
+        self.version = self.store.versions(self.layer, f"{self.name}_parts")[-1]
