@@ -34,18 +34,23 @@ SAFE_CUT = regex.compile(
 
 LEAF_CHARS = 1 << 15
 FIRST_REACH = 64
+#: White space of this length in a long text is encoded by itself: there is no
+#: safe cut inside, and the split pattern would try every way to end it.
+LONG_SPACE = 1 << 12
 
 
 class ByteBPE:
     """Encoder and decoder for one file of ranks (base64 token, space, rank)."""
 
-    def __init__(self, ranks_path: str, pattern: str = SPLIT_PATTERN, leaf_chars: int = LEAF_CHARS):
+    def __init__(self, ranks_path: str, pattern: str = SPLIT_PATTERN, leaf_chars: int = LEAF_CHARS, long_space: int = LONG_SPACE):
         with open(ranks_path, "rb") as f:
             ranks = {base64.b64decode(t): int(r) for t, r in (line.split() for line in f if line.strip())}
         self.leaf_chars = leaf_chars
         self._codec = tiktoken.Encoding(
             "ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}
         )
+        self._space_codec = tiktoken.Encoding("space", pat_str=r"\s+", mergeable_ranks=ranks, special_tokens={})
+        self._long_space = regex.compile(rf"\p{{White_Space}}{{{long_space},}}+")
         self._tokens = [b""] * (max(ranks.values()) + 1)
         for token, rank in ranks.items():
             self._tokens[rank] = token
@@ -53,11 +58,23 @@ class ByteBPE:
 
     def encode(self, text: str) -> np.ndarray:
         """Token ids of ``text`` (unsigned 32-bit)."""
+        if len(text) <= self.leaf_chars:
+            return self._codec.encode_to_numpy(text, disallowed_special=())
+        parts, at = [], 0
+        for space in self._long_space.finditer(text):
+            # The last white space before a word belongs to what follows.
+            end = space.end() - (space.end() < len(text))
+            parts.append(self._halved(text[at : space.start()]))
+            parts.append(self._space_codec.encode_to_numpy(text[space.start() : end], disallowed_special=()))
+            at = end
+        return np.concatenate([*parts, self._halved(text[at:])])
+
+    def _halved(self, text: str) -> np.ndarray:
         if len(text) <= self.leaf_chars:
             return self._codec.encode_to_numpy(text, disallowed_special=())
         middle = len(text) // 2
         left, right = text[:middle], text[middle:]
-        return self.join(left, self.encode(left), right, self.encode(right))
+        return self.join(left, self._halved(left), right, self._halved(right))
 
     def join(self, left: str, left_ids: np.ndarray, right: str, right_ids: np.ndarray) -> np.ndarray:
         """Ids of ``left + right`` from the ids of both parts."""

@@ -26,12 +26,13 @@ from .common import slices, stored, text_of
 KINDS = ("email", "ip", "card", "phone")
 TERM = "term"
 
-EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+#: An e-mail address is what stands before its @ and a domain.
+LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
+DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
+#: An address begins with the first of its digits, so no others are tried.
+IP = re.compile(r"(?<![0-9])[0-9]++(\.[0-9]++)(\.[0-9]++)(\.[0-9]++)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-#: What an e-mail address consists of; only runs with an @ are searched.
-_EMAIL_RUN = re.compile(r"[A-Za-z0-9._%+@-]+")
 _DIGITS = re.compile(r"[0-9]")
 
 #: Share of a protected value's information that a term may disclose.
@@ -61,14 +62,16 @@ def _luhn(digits: str) -> bool:
 def personal_spans(text: str) -> list[Span]:
     """(kind, start, end) by kind and place, in characters."""
     out: list[Span] = []
-    at = text.find("@")
-    while at >= 0:  # one run of address characters after the other
+    at, free = text.find("@"), 0
+    while at >= 0:
         start = at
-        while start and _EMAIL_RUN.match(text, start - 1, start):
+        while start > free and text[start - 1] in LOCAL:
             start -= 1
-        end = _EMAIL_RUN.match(text, at).end()
-        out += [("email", m.start(), m.end()) for m in EMAIL.finditer(text, start, end)]
-        at = text.find("@", end)
+        domain = DOMAIN.match(text, at + 1) if start < at else None
+        if domain:
+            out.append(("email", start, domain.end()))
+            free = domain.end()
+        at = text.find("@", max(at + 1, free))
     if not _DIGITS.search(text):
         return out
     for m in IP.finditer(text):

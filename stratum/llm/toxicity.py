@@ -46,11 +46,18 @@ class ToxicityModel:
     weights: dict[str, float]
 
 
+def lowered(text: str) -> str:
+    """The text in lower case, character by character where one would become two,
+    so that places in it stay the same."""
+    low = text.lower()
+    return low if len(low) == len(text) else "".join(c.lower() if len(c.lower()) == 1 else c for c in text)
+
+
 def _telling_words(texts: list[tuple[str, int]]) -> list[str]:
     """Words that occur more or less often in toxic documents than by chance."""
     toxic, seen = Counter(), Counter()
     for text, y in texts:
-        found = set(WORD.findall(text.lower()))
+        found = set(WORD.findall(lowered(text)))
         seen.update(found)
         if y:
             toxic.update(found)
@@ -75,7 +82,7 @@ def fit_toxicity(texts: list[tuple[str, int]], steps: int = 200, penalty: float
     # Only telling words are held: (sentence, word) pairs and each sentence's text.
     row, col, doc_of = array("i"), array("i"), array("i")
     for i, (text, _) in enumerate(texts):
-        for sentence in SENTENCE.findall(text.lower()) or [""]:
+        for sentence in SENTENCE.findall(lowered(text)) or [""]:
             for w in set(WORD.findall(sentence)).intersection(vocabulary):
                 row.append(len(doc_of)), col.append(vocabulary[w])
             doc_of.append(i)
@@ -101,7 +108,7 @@ def fit_toxicity(texts: list[tuple[str, int]], steps: int = 200, penalty: float
 def score_text(text: str, model: ToxicityModel, offending: float = 0.5) -> tuple[float, list[dict]]:
     """The document's probability and its sentences of ``offending`` or more."""
     clean, found, get = 0.0, [], model.weights.get
-    for m in SENTENCE.finditer(text.lower() if len(text.lower()) == len(text) else text):
+    for m in SENTENCE.finditer(lowered(text)):
         odds = model.base + sum(get(w, 0.0) for w in set(WORD.findall(m[0])))
         p = 1 / (1 + np.exp(-min(odds, 30.0))) if odds > -30 else 0.0
         clean += np.log1p(-min(p, 1 - 1e-12))
