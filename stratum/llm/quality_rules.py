@@ -8,15 +8,17 @@ documents outside them go. All of it is built-in DataFrame functions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .common import stored
 
 SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
-#: Groups with fewer documents use the limits of their language.
+#: Documents of a group that weigh as much as the limits of its language.
 LEAST_GROUP = 200
+#: Ratio of neighbouring steps that values are counted in.
+STEP = 1.02
 #: Interquartile ranges between the middle half and a limit.
 REACH = 4.0
 
@@ -76,32 +78,41 @@ def measure(docs: DataFrame) -> DataFrame:
     )
 
 
+def _quartiles(counts: DataFrame, keys: list[str]) -> DataFrame:
+    """(keys, name, rows, low, high): the quartiles of each measure from
+    ``counts(..., name, step, n)``. A group has a few hundred steps at most."""
+    steps = counts.groupBy(*keys, "name", "step").agg(F.sum("n").alias("n"))
+    group = Window.partitionBy(*keys, "name")
+    placed = steps.withColumns({"rows": F.sum("n").over(group), "upto": F.sum("n").over(group.orderBy("step"))})
+    value = F.when(F.col("step").isNull(), 0.0).otherwise(F.pow(F.lit(STEP), F.col("step") - 0.5))
+    at = lambda q: F.min(F.when(F.col("upto") > q * (F.col("rows") - 1), value))
+    return placed.groupBy(*keys, "name", "rows").agg(at(0.25).alias("low"), at(0.75).alias("high"))
+
+
 def limits(measures: DataFrame) -> DataFrame:
     """Lower and upper limits per (lang, source) from quantile sketches.
 
-    ``measures`` has lang, source and the columns named in UPPER and LOWER.
+    ``measures`` has lang, source and the columns named in UPPER and LOWER. A
+    sketch counts values in logarithmic steps, so sketches merge by adding and
+    the same rows always give the same limits. The fewer documents a group has,
+    the more its limits are those of its language.
     """
     names = sorted({*UPPER, *LOWER})
-    groups = measures.groupBy("lang", "source").agg(
-        F.count("*").alias("rows"), *[F.kll_sketch_agg_double(n).alias(n) for n in names]
-    )
-
-    def fences(sketches: DataFrame) -> list[Column]:
-        out = []
-        for n in names:
-            low, high = (F.kll_sketch_get_quantile_double(n, F.lit(q)) for q in (0.25, 0.75))
-            if n in UPPER:
-                out.append((high + REACH * F.greatest(high - low, F.lit(UPPER[n]))).alias(f"most_{n}"))
-            if n in LOWER:
-                out.append((low - REACH * F.greatest(high - low, F.lit(LOWER[n]))).alias(f"least_{n}"))
-        return out
-
-    groups = stored(groups)
-    own = groups.select("lang", "source", "rows", F.struct(*fences(groups)).alias("own"))
-    languages = groups.groupBy("lang").agg(*[F.kll_merge_agg_double(n).alias(n) for n in names])
-    languages = languages.select("lang", F.struct(*fences(languages)).alias("shared"))
-    chosen = F.when(F.col("rows") >= LEAST_GROUP, F.col("own")).otherwise(F.col("shared"))
-    return own.join(languages, "lang").select("lang", "source", chosen.alias("limits")).select("lang", "source", "limits.*")
+    each = measures.select("lang", "source", F.inline(F.array(*[F.struct(F.lit(n).alias("name"), F.col(n).cast("double").alias("value")) for n in names])))
+    step = F.when(F.col("value") > 0, F.ceil(F.log("value") / F.log(F.lit(STEP)))).alias("step")  # null: 0, the least
+    counts = stored(each.groupBy("lang", "source", "name", step).agg(F.count("*").alias("n")))
+
+    own, shared = _quartiles(counts, ["lang", "source"]), _quartiles(counts, ["lang"])
+    shared = shared.select("lang", "name", F.col("low").alias("shared_low"), F.col("high").alias("shared_high"))
+    weight = F.col("rows") / (F.col("rows") + LEAST_GROUP)
+    mixed = own.join(shared, ["lang", "name"]).withColumns({
+        "low": weight * F.col("low") + (1 - weight) * F.col("shared_low"),
+        "high": weight * F.col("high") + (1 - weight) * F.col("shared_high"),
+    })
+    reach = lambda least: REACH * F.greatest(F.col("high") - F.col("low"), F.lit(least))
+    fences = [F.max(F.when(F.col("name") == n, F.col("high") + reach(UPPER[n]))).alias(f"most_{n}") for n in UPPER]
+    fences += [F.max(F.when(F.col("name") == n, F.col("low") - reach(LOWER[n]))).alias(f"least_{n}") for n in LOWER]
+    return mixed.groupBy("lang", "source").agg(*fences)
 
 
 def judge(measured: DataFrame, base_failed: Column) -> DataFrame:
