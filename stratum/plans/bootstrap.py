@@ -10,18 +10,16 @@ bad records to a quarantine table.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.quality import GateError
 from ..schema import ENTITIES, SPECS
-from ..session import shared_dir
 from ..sources.csv_lines import assemble_records, bad_records, entity_of, typed_records, with_fields
 from ..sources.store import TableStore
 from ..sources.tables import read_parquet_table
 from .silver import each_entity
+from .stored import built_once, content_state, home
 
 LINES_TABLE = "bootstrap_csv_lines"
 
@@ -126,9 +124,11 @@ def bootstrap_employees_typed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bootstrap_csv_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the bootstrap export into a fresh raw layer under the shared folder."""
-    root = f"{shared_dir(spark)}/stratum/bootstrap-{uuid.uuid4().hex}"
-    return bootstrap_load(_lines(spark, folder), TableStore(spark, root))
+    """Load the bootstrap export into the lasting raw layer; the report per entity.
+
+    An export that has not changed since it was loaded is not loaded again."""
+    lines, store = _lines(spark, folder), home(spark, folder)
+    return built_once(store, "checks", "bootstrap_load", content_state(lines), lambda: bootstrap_load(lines, store))[0]
 
 
 def missing_files(spark: SparkSession, root: str) -> list[str]:

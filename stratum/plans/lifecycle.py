@@ -8,7 +8,6 @@
 
 from __future__ import annotations
 
-import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,12 +16,15 @@ from pyspark.sql import functions as F
 from ..functions.columns import OPEN_END, ts
 from ..operators.current import current_keys, current_rows
 from ..schema import LANDED_AT
-from ..session import shared_dir
 from ..sources.store import TableStore
 from ..sources.tables import read_bronze, read_parquet_table
 from . import retail
-from .silver import silver_table
-from .stored import changed_days, day_end, home, landed_rows
+from .model import dim_customers
+from .silver import silver_customers
+from .stored import built_once, changed_days, content_state, day_end, home, landed_rows, landed_state
+
+#: Layer of the tables without erased customers.
+ERASED = "after_erasure"
 
 FACT_INPUTS = ("orders", "order_items", "customers", "products")
 
@@ -154,24 +156,27 @@ def missing_customers(history: DataFrame, extracts: DataFrame) -> DataFrame:
 
 def delete_propagation(spark: SparkSession, folder: str) -> DataFrame:
     """Carry erasures at the customer source, which the change feed never
-    reports, into the stored silver table and customer history.
+    reports, into the customer tables that are kept for use after erasure.
 
-    Returns one row per version of the resulting history and whether silver
-    still holds the customer.
+    They are written again when changes or extracts have landed, from the stored
+    silver table and history; those stay, as later loads go on from them. Returns
+    one row per version of the resulting history and whether silver still holds
+    the customer.
     """
-    feed = read_bronze(spark, folder, "customers")
-    store = TableStore(spark, f"{shared_dir(spark)}/stratum/deletions-{uuid.uuid4().hex}")
-    store.write(retail.dimension({"customers": feed}, "customers"), "gold", "dim_customers")
-    store.write(silver_table(feed, "customers"), "silver", "customers")
-    history, silver = store.read("gold", "dim_customers"), store.read("silver", "customers")
-    missing = missing_customers(history, read_parquet_table(spark, folder, "customer_full_extract")).checkpoint()
-    closed = history.join(missing, "customer_id", "left").withColumn(
-        "valid_to",
-        F.when(F.col("valid_to") == ts(OPEN_END), F.coalesce("deleted_at", "valid_to")).otherwise(F.col("valid_to")),
-    )
-    store.write(closed.select(history.columns), "gold", "dim_customers")
-    store.write(silver.join(missing, "customer_id", "left_anti").select(silver.columns), "silver", "customers")
-    held = store.read("silver", "customers").select("customer_id", F.lit(True).alias("held")).distinct()
-    return store.read("gold", "dim_customers").join(held, "customer_id", "left").select(
+    store = home(spark, folder)
+    extracts = read_parquet_table(spark, folder, "customer_full_extract")
+    state = f"{landed_state({'customers': read_bronze(spark, folder, 'customers')})} {content_state(extracts)}"
+
+    def build_history() -> DataFrame:
+        history = dim_customers(spark, folder)
+        missing = missing_customers(history, extracts).checkpoint()
+        silver = silver_customers(spark, folder)
+        store.write(silver.join(missing, "customer_id", "left_anti").select(silver.columns), ERASED, "customers")
+        end = F.when(F.col("valid_to") == ts(OPEN_END), F.coalesce("deleted_at", "valid_to")).otherwise(F.col("valid_to"))
+        return history.join(missing, "customer_id", "left").withColumn("valid_to", end).select(history.columns)
+
+    history = built_once(store, ERASED, "dim_customers", state, build_history)[0]
+    held = store.read(ERASED, "customers").select("customer_id", F.lit(True).alias("held")).distinct()
+    return history.join(held, "customer_id", "left").select(
         "customer_id", "valid_from", "valid_to", F.coalesce("held", F.lit(False)).alias("in_silver")
     )

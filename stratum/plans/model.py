@@ -23,7 +23,7 @@ from ..sources.store import TableStore
 from ..sources.tables import read_all_bronze, read_bronze
 from . import retail
 from .silver import RUN_AT
-from .stored import day_end, home, kept_current, rebuilt
+from .stored import built_once, day_end, home, kept_current, landed_state
 
 log = logging.getLogger(__name__)
 
@@ -39,9 +39,10 @@ def wide(spark: SparkSession, folder: str, columns: Sequence[str] | None = None)
 
 def obt_biz(spark: SparkSession, folder: str) -> DataFrame:
     """The 58-column wide table at order x line x employee grain."""
-    store = home(spark, folder)
-    table = rebuilt(store, wide(spark, folder), "obt", "obt_biz")
-    _warn_of_null_keys(store, Q.any_null(table, NULL_KEY_COLUMNS))
+    store, state = home(spark, folder), landed_state(read_all_bronze(spark, folder))
+    table, written = built_once(store, "obt", "obt_biz", state, lambda: wide(spark, folder))
+    if written:
+        _warn_of_null_keys(store, Q.any_null(table, NULL_KEY_COLUMNS))
     return table
 
 
@@ -61,14 +62,17 @@ def _fact_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 def fact_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Keys and measures of the wide table, at its employee-inflated grain."""
-    return rebuilt(home(spark, folder), _fact_orders(spark, folder), "gold", "fact_orders")
+    state = landed_state(read_all_bronze(spark, folder))
+    return built_once(home(spark, folder), "gold", "fact_orders", state, lambda: _fact_orders(spark, folder))[0]
 
 
 def obt_null_key_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Warn-level audit: the six keys of every wide-table row with a NULL key."""
-    store = home(spark, folder)
-    rows = rebuilt(store, Q.any_null(wide(spark, folder, NULL_KEY_COLUMNS), NULL_KEY_COLUMNS), "checks", "obt_null_keys")
-    _warn_of_null_keys(store, rows)
+    store, state = home(spark, folder), landed_state(read_all_bronze(spark, folder))
+    missing = lambda: Q.any_null(wide(spark, folder, NULL_KEY_COLUMNS), NULL_KEY_COLUMNS)
+    rows, written = built_once(store, "checks", "obt_null_keys", state, missing)
+    if written:
+        _warn_of_null_keys(store, rows)
     return rows
 
 
@@ -106,7 +110,7 @@ def _dim(spark: SparkSession, folder: str, entity: str, columns: Sequence[str] |
     return retail.dimension(bronze, entity, columns)
 
 
-def _stored_dim(spark: SparkSession, folder: str, entity: str) -> DataFrame:
+def stored_dimension(spark: SparkSession, folder: str, entity: str) -> DataFrame:
     """The lasting history; each day landed since the last run closes and opens versions."""
     bronze = {e: read_bronze(spark, folder, e) for e in retail.dimension_feeds(entity)}
 
@@ -120,27 +124,27 @@ def _stored_dim(spark: SparkSession, folder: str, entity: str) -> DataFrame:
 
 def dim_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Type 2 history of customers from daily snapshots of the feed."""
-    return _stored_dim(spark, folder, "customers")
+    return stored_dimension(spark, folder, "customers")
 
 
 def dim_employees(spark: SparkSession, folder: str) -> DataFrame:
     """Type 2 history of employees from daily snapshots of the feed."""
-    return _stored_dim(spark, folder, "employees")
+    return stored_dimension(spark, folder, "employees")
 
 
 def dim_products(spark: SparkSession, folder: str) -> DataFrame:
     """Type 2 history of products from daily snapshots of the feed."""
-    return _stored_dim(spark, folder, "products")
+    return stored_dimension(spark, folder, "products")
 
 
 def dim_stores(spark: SparkSession, folder: str) -> DataFrame:
     """Type 2 history of stores from daily snapshots of the feed."""
-    return _stored_dim(spark, folder, "stores")
+    return stored_dimension(spark, folder, "stores")
 
 
 def dim_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Type 2 history of orders, one row per line current on each version's day."""
-    return _stored_dim(spark, folder, "orders")
+    return stored_dimension(spark, folder, "orders")
 
 
 AS_OF_CUSTOMERS = "2026-01-01 00:00:00"
@@ -231,7 +235,8 @@ def _fact_order_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def fact_order_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Fact at the true order-line grain, without the staff fan-out."""
-    return rebuilt(home(spark, folder), _fact_order_lines(spark, folder), "gold", "fact_order_lines")
+    state = landed_state(read_all_bronze(spark, folder))
+    return built_once(home(spark, folder), "gold", "fact_order_lines", state, lambda: _fact_order_lines(spark, folder))[0]
 
 
 def current_orders(spark: SparkSession, folder: str) -> DataFrame:

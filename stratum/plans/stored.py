@@ -18,9 +18,13 @@ from ..sources.parts import Parts
 from ..sources.store import TableStore
 
 
+#: Raised when tables are built differently, so that old ones are not gone on from.
+LAYOUT = 2
+
+
 def home(spark: SparkSession, folder: str) -> TableStore:
     """The lasting tables built from the feeds of ``folder``."""
-    name = hashlib.sha256(folder.rstrip("/").encode()).hexdigest()[:16]
+    name = hashlib.sha256(f"{LAYOUT} {folder.rstrip('/')}".encode()).hexdigest()[:16]
     return TableStore(spark, f"{spark.conf.get('spark.sql.warehouse.dir')}/stratum/{name}")
 
 
@@ -29,6 +33,36 @@ def rebuilt(store: TableStore, df: DataFrame, layer: str, name: str) -> DataFram
     return store.spark.read.parquet(store.write(df, layer, name))
 
 
+def landed_state(feeds: dict[str, DataFrame]) -> str:
+    """Stands for the rows of feeds that only grow: how many landed on each day."""
+    rows = {e: df.count() for e, df in feeds.items()}  # includes those without a landing time
+    days = {d.isoformat(): n for d, n in landed_rows(feeds).items()}
+    return hashlib.sha256(repr((sorted(rows.items()), days)).encode()).hexdigest()
+
+
+def content_state(df: DataFrame) -> str:
+    """Stands for the rows of ``df``, whatever their order."""
+    total = F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))
+    return ":".join(str(v) for v in df.agg(F.count("*"), total).first())
+
+
+def built_once(
+    store: TableStore, layer: str, name: str, state: str, build: Callable[[], DataFrame]
+) -> tuple[DataFrame, bool]:
+    """The stored table, built anew only if its inputs are in another ``state``
+    than when it was written. Returns the table and whether this run wrote it.
+
+    The state is recorded after the table, so a stopped run builds it again."""
+    known = store.read(layer, f"{name}_inputs")
+    last = None if known is None else known.first()
+    if last is not None and last["state"] == state and last["version"] in store.versions(layer, name):
+        return store.spark.read.parquet(f"{store.table_dir(layer, name)}/v={last['version']:06d}"), False
+    table = rebuilt(store, build(), layer, name)
+    row = [(state, store.versions(layer, name)[-1])]
+    store.write(store.spark.createDataFrame(row, "state string, version int").coalesce(1), layer, f"{name}_inputs")
+    return table, True
+
+
 def day_end(day: date) -> Column:
     """Midnight after ``day``: when its daily run takes place."""
     return F.date_add(F.lit(day), 1).cast("timestamp_ntz")

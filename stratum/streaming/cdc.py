@@ -24,10 +24,17 @@ from ..sources.store import TableStore
 PROCESSED_AT = "processed_at"
 
 
-def _is_dir(spark: SparkSession, path: str) -> bool:
+def _status(spark: SparkSession, path: str):
     p = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+    return p.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(p)
+
+
+def feed_edition(spark: SparkSession, folder: str, table: str) -> str:
+    """Names the feed whose files a stream counts as seen. A folder of files only
+    grows and is one feed for good; a single file is replaced whole under its
+    name, and a stream would not read it again, so each edition is a feed."""
+    status = _status(spark, f"{folder.rstrip('/')}/{table}.parquet")
+    return table if status.isDirectory() else f"{table}-{status.getModificationTime()}-{status.getLen()}"
 
 
 def feed_stream(spark: SparkSession, folder: str, table: str, schema, max_files: int | None = None) -> DataFrame:
@@ -37,7 +44,7 @@ def feed_stream(spark: SparkSession, folder: str, table: str, schema, max_files:
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    if _is_dir(spark, path):
+    if _status(spark, path).isDirectory():
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{table}.parquet").parquet(folder)
 
@@ -128,6 +135,12 @@ def apply_line_changes(
     days = (days if noted is None else days.unionByName(noted)).distinct()
     store.write(days, layer, "open_days")
     store.write(merged, layer, "line_state")
+    store.prune_own(layer, "line_state")
+    _recount(store, order_days, layer)
+
+
+def _recount(store: TableStore, order_days: DataFrame, layer: str) -> None:
+    """Replace the totals of the days noted as open, and close them."""
     days, new_state = store.read(layer, "open_days"), store.read(layer, "line_state")
     fresh = (
         new_state.join(order_days, "order_id")
@@ -140,10 +153,33 @@ def apply_line_changes(
     store.write(fresh if kept is None else kept.unionByName(fresh), layer, "daily_revenue")
     store.write(days.limit(0), layer, "open_days")
     store.prune_own(layer, "open_days")
-    store.prune_own(layer, "line_state")
     store.prune_own(layer, "daily_revenue")
 
 
+def follow_order_days(store: TableStore, order_days: DataFrame, layer: str = "stream") -> DataFrame:
+    """Keep ``order_days(order_id, day)`` beside the totals, which depend on it.
+
+    The days that orders have joined or left since the last run are noted before
+    the new table is written and recounted after it, so a stopped run leaves
+    nothing out. Returns the stored table.
+    """
+    known = store.read(layer, "order_days")
+    if known is not None:
+        old, new = known.withColumnRenamed("day", "_old"), order_days.withColumnRenamed("day", "_new")
+        moved = old.join(new, "order_id", "full").where(~F.col("_old").eqNullSafe(F.col("_new")))
+        days = moved.select(F.explode(F.array("_old", "_new")).alias("day")).where("day is not null")
+        noted = store.read(layer, "open_days")
+        days = (days if noted is None else days.unionByName(noted)).distinct().checkpoint()
+        if days.isEmpty():
+            return known
+        store.write(days, layer, "open_days")
+    store.write(order_days, layer, "order_days")
+    stored = store.read(layer, "order_days")
+    if store.exists(layer, "open_days") and store.exists(layer, "line_state"):
+        _recount(store, stored, layer)
+    return stored
+
+
 def current_order_days(orders_feed: DataFrame) -> DataFrame:
     """(order_id, day) of current orders with an order time."""
     cur = current_rows(orders_feed, "order_id", ["order_timestamp"]).where(F.col("order_timestamp").isNotNull())
