@@ -17,7 +17,9 @@ from .common import stored
 
 #: Share of rank that follows links; the rest returns to the seeds.
 DAMPING = 0.85
-ROUNDS = 12
+#: Ranks have settled once none changes by more than this share of what each host
+#: would get if all were seeds.
+SETTLED = 0.01
 #: How far distrust must outweigh trust for a host to be blocked.
 MARGIN = 2.0
 
@@ -60,18 +62,19 @@ def host_edges(pages: DataFrame) -> DataFrame:
     return edges.join(out, "a").join(into, "b").select("a", "b", (F.col("n") / F.col("sent")).alias("share"), (F.col("n") / F.col("got")).alias("back"))
 
 
-def propagate(edges: DataFrame, seeds: DataFrame, rounds: int = ROUNDS) -> DataFrame:
+def propagate(edges: DataFrame, seeds: DataFrame, settled: float = SETTLED) -> DataFrame:
     """Trust and distrust of every host from ``seeds(host, trust, distrust)``.
 
     ``edges`` is as ``host_edges`` returns it. Each seed column sums to 1 or is
-    all 0; hosts that neither reaches are left out or have 0.
+    all 0; hosts that neither reaches are left out or have 0. Every round shrinks
+    the changes by ``DAMPING``, so they fall below ``settled`` at any size.
     """
     edges = stored(edges)
     seeds = stored(seeds.select("host", "trust", "distrust"))
     if edges.isEmpty():
         return seeds
-    ranks = seeds
-    for _ in range(rounds):
+    ranks, change, least = seeds, 1.0, settled * (1 - DAMPING) / seeds.count()
+    while change > least:
         forth = edges.join(ranks, edges["a"] == ranks["host"]).select(
             F.col("b").alias("host"), (DAMPING * F.col("share") * F.col("trust")).alias("trust"), F.lit(0.0).alias("distrust")
         )
@@ -79,9 +82,12 @@ def propagate(edges: DataFrame, seeds: DataFrame, rounds: int = ROUNDS) -> DataF
             F.col("a").alias("host"), F.lit(0.0).alias("trust"), (DAMPING * F.col("back") * F.col("distrust")).alias("distrust")
         )
         home = seeds.select("host", *[((1 - DAMPING) * F.col(c)).alias(c) for c in ("trust", "distrust")])
-        ranks = stored(
+        before, ranks = ranks, stored(
             home.unionAll(forth).unionAll(back).groupBy("host").agg(F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust"))
         )
+        both = ranks.unionAll(before.select("host", -F.col("trust"), -F.col("distrust"))).groupBy("host")
+        moved = both.agg(F.greatest(F.abs(F.sum("trust")), F.abs(F.sum("distrust"))).alias("moved"))
+        change = moved.agg(F.max("moved")).first()[0]
     return ranks
 
 
