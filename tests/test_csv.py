@@ -9,7 +9,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from stratum.plans.bootstrap import bootstrap_load, rejects, source_manifest, typed_entity, _records
+from stratum.plans.bootstrap import bootstrap_load, rejects, source_manifest, typed_entity, file_records
 from stratum.schema import SPECS
 from stratum.sources.csv_lines import assemble_records, split_fields
 from stratum.sources.store import TableStore
@@ -81,7 +81,7 @@ def test_numbers_and_times_may_not_end_in_a_line_break(spark):
 
 def test_typed_employees_keep_text_exactly_and_round_half_up(spark):
     lines = lines_df(spark, {"raw/employees/employees-000.csv": EMPLOYEES})
-    got = {r["employee_id"]: r for r in typed_entity(_records(lines), "employees").collect()}
+    got = {r["employee_id"]: r for r in typed_entity(file_records(lines), "employees").collect()}
     assert sorted(got) == [1, 2, 4, 10]
     assert got[1]["salary"] == Decimal("100.01") and got[1]["job_title"] == "Clerk, grade 2"
     assert got[2]["first_name"] == 'Bo "B"'

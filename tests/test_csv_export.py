@@ -101,7 +101,7 @@ def test_typed_employees_match_python_reading(lines):
     for name, start, text in python_records(rows):
         if "/employees/" in name and start > 1 and (name, start) not in bad:
             want.add((name, start))
-    got = {(r["file_name"], r["line_no"]) for r in bootstrap.typed_entity(bootstrap._records(lines), "employees").collect()}
+    got = {(r["file_name"], r["line_no"]) for r in bootstrap.typed_entity(bootstrap.file_records(lines), "employees").collect()}
     assert got == want
 
 
