@@ -1,21 +1,24 @@
 """The main text of web pages: what a page has of its own.
 
-A page's markup often tells its parts apart. Menus, footers, forms, adverts
-and comments that are marked as such never count, and if an article is marked,
-the page's text is that article. Other pages are compared with their
-neighbours: pages of one host are put in order of their paths, the lines of each
-and the next are aligned by longest common subsequence, and lines that they
-share are deleted, as these belong to the site and not to the page.
-
-Marked articles are not compared, because pages may rightly share a licence
-line or a quotation, and copies of a page share everything.
+Pages of one host are put in order of their paths, the lines of each and the
+next are aligned by longest common subsequence, and lines that they share belong
+to the site and not to the page.
+
+A page's markup often tells its parts apart as well. Menus, footers, forms,
+adverts and comments that are marked as such never count, and if articles are
+marked, the page's text lies in them. Their pages may rightly share a licence
+line or a quotation, so an article that has a line of its own is kept whole; one
+that its neighbours repeat from end to end, like a teaser shown on every page,
+is deleted. Pages with marked articles are compared with each other, and so are
+those without.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from hashlib import blake2b
 from html import unescape
 
 import numpy as np
@@ -54,6 +57,8 @@ FURNITURE_NAMES = frozenset(
     "social comment comments respond disqus".split()
 )
 _DROPPED, _ARTICLE = 1, 2
+#: Bits of an element's state below the number of the marked article it is in.
+_FLAGS = 2
 
 
 def _state(name: str, attributes: str, outer: int) -> int:
@@ -80,7 +85,7 @@ def _pieces(html: str) -> Iterator[tuple[str, int, bool]]:
     """(text, what it is, whether a new block begins) through the page."""
     stack: list[tuple[str, int]] = []
     open_names: Counter[str] = Counter()
-    at, end = 0, len(html)
+    at, end, articles = 0, len(html), 0
 
     def close(name: str) -> None:
         while True:
@@ -133,21 +138,27 @@ def _pieces(html: str) -> Iterator[tuple[str, int, bool]]:
         elif name not in VOID:
             if name == "li" and stack and stack[-1][0] == "li":
                 close("li")
-            stack.append((name, _state(name, attributes, stack[-1][1] if stack else 0)))
+            outer = stack[-1][1] if stack else 0
+            inner = _state(name, attributes, outer)
+            if inner & _ARTICLE and not outer & _ARTICLE:
+                articles += 1
+                inner |= articles << _FLAGS
+            stack.append((name, inner))
             open_names[name] += 1
 
 
-def read_lines(html: str | None) -> tuple[list[str], bool]:
-    """The lines of a page, one for each block of text, and whether they are its
-    marked article. Character references are decoded and white space is one space."""
-    lines: dict[int, list[str]] = {0: [], _ARTICLE: []}
+def read_lines(html: str | None) -> tuple[list[str], list[int]]:
+    """The lines of a page, one for each block of text, and for each the number of
+    the marked article it is in; if none is marked, all lines and zeros. Character
+    references are decoded and white space is one space."""
+    lines: list[tuple[str, int]] = []
     block: list[str] = []
     kind = 0
 
     def finish() -> None:
         line = " ".join(unescape("".join(block)).split())
         if line:
-            lines[kind].append(line)
+            lines.append((line, kind))
         block.clear()
 
     for text, state, new in _pieces(html or ""):
@@ -156,10 +167,10 @@ def read_lines(html: str | None) -> tuple[list[str], bool]:
             kind = 0
         elif not state & _DROPPED:
             block.append(text)
-            kind |= state & _ARTICLE
+            kind = kind or state >> _FLAGS
     finish()
-    article = lines[_ARTICLE]
-    return (article, True) if article else (lines[0], False)
+    article = [x for x in lines if x[1]] or lines
+    return [x for x, _ in article], [n for _, n in article]
 
 
 def _lengths(a: list[int], b: list[int]) -> np.ndarray:
@@ -208,43 +219,85 @@ def common_subsequence(a: list[int], b: list[int]) -> list[tuple[int, int]]:
     return out[::-1]
 
 
-def shared_lines(a: list[str], b: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Which lines of two pages belong to their site; none if they are copies."""
+def shared_lines(a: list, b: list, sizes: Sequence[list[int]] | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Which lines of two pages belong to their site; none if they are copies.
+    Lines may be given by hashes, together with the ``sizes`` of both pages' lines."""
     marks = np.zeros(len(a), bool), np.zeros(len(b), bool)
     both = {x: i for i, x in enumerate(set(a) & set(b))}
     own = [[(i, both[x]) for i, x in enumerate(lines) if x in both] for lines in (a, b)]
     for i, j in common_subsequence([x for _, x in own[0]], [x for _, x in own[1]]):
         marks[0][own[0][i][0]] = marks[1][own[1][j][0]] = True
-    sizes = [np.array([len(x) for x in lines], np.int64) for lines in (a, b)]
-    if all((size * mark).sum() >= COPY * size.sum() for size, mark in zip(sizes, marks)):
+    lengths = [np.array(n, np.int64) for n in sizes or [[len(x) for x in lines] for lines in (a, b)]]
+    if all((size * mark).sum() >= COPY * size.sum() for size, mark in zip(lengths, marks)):
         return np.zeros(len(a), bool), np.zeros(len(b), bool)
     return marks
 
 
+def site_lines(shared: np.ndarray, articles: np.ndarray) -> np.ndarray:
+    """Which lines to delete, given those shared with neighbours and the marked
+    article of each. Articles with a line of their own stay whole, and all do if
+    none has one."""
+    if not articles.any():
+        return shared
+    own = articles[~shared]
+    return ~np.isin(articles, own) if len(own) else np.zeros(len(shared), bool)
+
+
+CONTENT = ["host", "marked", "digest"]
+
+
+def _digest(lines: list[str], articles: list[int]) -> bytes:
+    return blake2b("\n".join([*lines, *map(str, articles)]).encode("utf-8", "replace"), digest_size=32).digest()
+
+
 def _differences(pages: DataFrame) -> DataFrame:
-    """(host, digest, site): for each content of a host, ``pages(row, host, path,
-    digest, lines)``, the lines that it shares with its neighbours, as bytes 0 or 1."""
-    contents = stored(pages.where("host <> ''").groupBy("host", "digest").agg(F.min(F.struct("path", "row")).alias("first")))
-    order = [F.col("first.path").asc(), F.col("first.row").asc()]
-    place = stored(with_position(contents, ["host"], order, "place").select("host", "digest", "first.row", "place"))
-    texts = pages.select("row", "lines").join(place, "row")
-    following = texts.select("host", (F.col("place") - 1).alias("place"), F.col("digest").alias("next_digest"), F.col("lines").alias("next_lines"))
-    pairs = texts.join(following, ["host", "place"]).select("host", "digest", "next_digest", "lines", "next_lines")
+    """(host, marked, digest, site): for each content of a host that repeats text
+    of its site, which lines to delete, as bytes 0 or 1. Lines are compared by hash."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, 128):
+            found = [read_lines(h) for h in part.column("html").to_pylist()]
+            hashes = [[int.from_bytes(blake2b(x.encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True) for x in lines] for lines, _ in found]
+            yield pa.RecordBatch.from_arrays(
+                [
+                    part.column("host"), part.column("path"), pa.array([any(n) for _, n in found], pa.bool_()),
+                    pa.array([_digest(*x) for x in found], pa.binary()), pa.array(hashes, pa.list_(pa.int64())),
+                    pa.array([[len(x) for x in lines] for lines, _ in found], pa.list_(pa.int32())),
+                    pa.array([n for _, n in found], pa.list_(pa.int32())),
+                ],
+                ["host", "path", "marked", "digest", "lines", "sizes", "articles"],
+            )
+
+    read_as = "host string, path string, marked boolean, digest binary, lines array<long>, sizes array<int>, articles array<int>"
+    found = pages.where("host <> ''").select("host", "path", "html").mapInArrow(read, read_as).where(F.size("lines") > 0)
+    contents = found.groupBy(*CONTENT).agg(F.min(F.struct("path", "lines", "sizes", "articles")).alias("first"))
+    order = [F.col("first.path").asc(), F.col("digest").asc()]
+    placed = stored(with_position(contents, ["host", "marked"], order, "place").select(*CONTENT, "place", "first.lines", "first.sizes", "first.articles"))
+    following = placed.select("host", "marked", (F.col("place") - 1).alias("place"), *[F.col(c).alias(f"next_{c}") for c in ("digest", "lines", "sizes", "articles")])
+    pairs = placed.join(following, ["host", "marked", "place"])
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, 64):
             rows = []
             for row in part.to_pylist():
-                marks = shared_lines(row["lines"], row["next_lines"])
-                rows += [(row["host"], row[d], m.tobytes()) for d, m in zip(("digest", "next_digest"), marks) if m.any()]
-            columns = list(zip(*rows)) or [[], [], []]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(columns[0], pa.string()), pa.array(columns[1], pa.binary()), pa.array(columns[2], pa.binary())],
-                ["host", "digest", "site"],
-            )
-
-    found = pairs.mapInArrow(align, "host string, digest binary, site binary")
-    return found.groupBy("host", "digest").agg(F.collect_list("site").alias("site"))  # two at most
+                marks = shared_lines(row["lines"], row["next_lines"], (row["sizes"], row["next_sizes"]))
+                rows += [(row["host"], row["marked"], row[f"{n}digest"], m.tobytes(), row[f"{n}articles"]) for n, m in zip(("", "next_"), marks) if m.any()]
+            columns = list(zip(*rows)) or [[]] * 5
+            kinds = [pa.string(), pa.bool_(), pa.binary(), pa.binary(), pa.list_(pa.int32())]
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], [*CONTENT, "shared", "articles"])
+
+    def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            site = []
+            for shared, articles in zip(part.column("shared").to_pylist(), part.column("articles").to_pylist()):
+                either = np.any([np.frombuffer(marks, bool) for marks in shared], axis=0)
+                drop = site_lines(either, np.array(articles))
+                site.append(drop.tobytes() if drop.any() else None)
+            yield pa.RecordBatch.from_arrays([*[part.column(c) for c in CONTENT], pa.array(site, pa.binary())], [*CONTENT, "site"])
+
+    aligned = pairs.mapInArrow(align, "host string, marked boolean, digest binary, shared binary, articles array<int>")
+    both = aligned.groupBy(*CONTENT).agg(F.collect_list("shared").alias("shared"), F.min("articles").alias("articles"))  # two at most
+    return both.mapInArrow(decide, "host string, marked boolean, digest binary, site binary").where("site is not null")
 
 
 def main_text(pages: DataFrame) -> DataFrame:
@@ -257,39 +310,25 @@ def main_text(pages: DataFrame) -> DataFrame:
     with the same lines count as one neighbour. Other columns are ignored.
     """
     bounded_batches(pages.sparkSession)
+    named = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), F.col("html").cast("string"))
+    named = named.withColumns({"host": host_of(F.col("url")), "path": path_of(F.col("url"))})
+    # Stored, so that its size is known: as a rule few contents lose lines, and
+    # the texts then need not be shuffled to meet them.
+    site = stored(_differences(named))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, 128):
             found = [read_lines(h) for h in part.column("html").to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [
-                    part.column("row"), part.column("page_id"), part.column("url"),
-                    pa.array(["\n".join(lines) if marked or not lines else None for lines, marked in found], pa.string()),
-                    pa.array([None if marked or not lines else lines for lines, marked in found], pa.list_(pa.string())),
+                    part.column("page_id"), part.column("url"), part.column("host"), pa.array([any(n) for _, n in found], pa.bool_()),
+                    pa.array([_digest(*x) for x in found], pa.binary()), pa.array([lines for lines, _ in found], pa.list_(pa.string())),
                 ],
-                ["row", "page_id", "url", "text", "lines"],
+                ["page_id", "url", *CONTENT, "lines"],
             )
 
-    named = pages.select(
-        F.monotonically_increasing_id().alias("row"), F.col("page_id").cast("long"), F.col("url").cast("string"), F.col("html").cast("string")
+    lines = named.select("page_id", "url", "host", "html").mapInArrow(
+        read, "page_id long, url string, host string, marked boolean, digest binary, lines array<string>"
     )
-    found = stored(named.mapInArrow(read, "row long, page_id long, url string, text string, lines array<string>"))
-    marked = found.where("lines is null").select("page_id", "url", "text")
-    others = found.where("lines is not null").withColumns({
-        "host": host_of(F.col("url")), "path": path_of(F.col("url")), "digest": F.unhex(F.sha2(F.array_join("lines", "\n"), 256)),
-    })
-    if others.isEmpty():
-        return marked
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, 128):
-            texts = []
-            for lines, site in zip(part.column("lines").to_pylist(), part.column("site").to_pylist()):
-                drop = np.zeros(len(lines), bool)
-                for marks in site or ():
-                    drop |= np.frombuffer(marks, bool)
-                texts.append("\n".join(x for x, d in zip(lines, drop.tolist()) if not d))
-            yield pa.RecordBatch.from_arrays([part.column("page_id"), part.column("url"), pa.array(texts, pa.string())], ["page_id", "url", "text"])
-
-    compared = others.join(_differences(others), ["host", "digest"], "left").select("page_id", "url", "lines", "site")
-    return marked.unionByName(compared.mapInArrow(cut, "page_id long, url string, text string"))
+    kept = F.filter("lines", lambda x, i: F.col("site").isNull() | (F.substring("site", i + 1, 1) == F.lit(b"\0")))
+    return lines.join(site, CONTENT, "left").select("page_id", "url", F.array_join(kept, "\n").alias("text"))

@@ -79,6 +79,20 @@ def test_pages_without_a_marked_article_lose_what_their_site_repeats(spark):
     assert got[50] == f"Home\n{story[1]}"
 
 
+def test_marked_articles_are_compared_with_their_neighbours(spark):
+    """Made-up pages whose markup calls a teaser an article, as it does their story."""
+    teaser = "<article><h2>Read this too</h2><p>The same teaser on every page.</p></article>"
+    story = lambda i: f"<article><p>Story {i} is made up and says {i * 37} things of its own, at some length.<p>Free to copy.</article>"
+    rows = [(i, f"http://b.test/{i}", f"<div>Home</div>{teaser}{story(i)}") for i in range(6)]
+    rows += [(10 + i, f"http://c.test/{i}", f"{story(1)}<p>Note {i}") for i in range(2)]  # copies, each with a note beside it
+    rows += [(20, "http://d.test/", teaser + story(0))]  # no neighbour
+    got = {i: text for i, _, text in extracted(spark, rows)}
+    own = lambda i: f"Story {i} is made up and says {i * 37} things of its own, at some length.\nFree to copy."
+    assert [got[i] for i in range(6)] == [own(i) for i in range(6)]
+    assert got[10] == got[11] == own(1)
+    assert got[20] == "Read this too\nThe same teaser on every page.\n" + own(0)
+
+
 def test_no_pages(spark):
     assert extracted(spark, []) == []
 
