@@ -2,28 +2,17 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import shared_dir
+from ..sources import store
 
 BATCH_ROWS = 512
 
-
-def stored(df: DataFrame) -> DataFrame:
-    """Write ``df`` below the shared checkpoint folder and read it back.
-
-    Cuts the lineage like ``checkpoint()``, but compressed and by column. The
-    files stay until the application's checkpoint folder is cleared.
-    """
-    spark = df.sparkSession
-    path = f"{shared_dir(spark)}/table-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+stored = store.interim
 
 
 def bounded_batches(spark: SparkSession) -> None:

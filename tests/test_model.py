@@ -193,3 +193,8 @@ def test_gold_keys_without_a_dimension_row_are_reported(spark, data_dir):
     stores = rows["fact_order_lines", "store_id"]
     # stores 49 and 50 take orders but are in no feed
     assert 0 < stores["missing_keys"] <= 2 and stores["status"] == "error"
+
+
+def test_relationship_checks_build_each_history_once(spark, data_dir):
+    found = model.gold_relationship_checks(spark, f"{data_dir}/sf0.001")
+    assert "Window" not in found._jdf.queryExecution().optimizedPlan().toString()
