@@ -74,11 +74,11 @@ class LetterIds:
 
     def encode(self, words: list[str]) -> Iterator[bytes]:
         """Each word's ids, as little-endian 16-bit integers."""
-        found = np.array(self._encoding.encode_ordinary("".join([w + self.END for w in words])), np.int64)
-        data, start = self._ids[found].tobytes(), 0
-        for end in (2 * np.flatnonzero(self._ends[found]) + 2).tolist():
-            yield data[start:end]
-            start = end
+        if not words:
+            return iter(())
+        found = np.array(self._encoding.encode_ordinary(self.END.join(words) + self.END), np.int64)
+        ends = (2 * np.flatnonzero(self._ends[found]) + 2).tolist()
+        return map(self._ids[found].tobytes().__getitem__, map(slice, [0, *ends[:-1]], ends))
 
 
 class WordIds:
@@ -105,10 +105,14 @@ class WordIds:
 
     def _learn_all(self, new: set[str]) -> None:
         known = self._known
-        marked = [(w, core, w[len(core) :]) for w in new if not w.isalpha() and "İ" not in w and (core := w.rstrip(MARKS)).isalpha()]
-        whole = new.difference([w for w, _, _ in marked])
+        whole = set(filter(str.isalpha, new))
+        mixed = new.difference(whole)
+        marked = [(w, core, w[len(core) :]) for w in mixed if "İ" not in w and (core := w.rstrip(MARKS)).isalpha()]
+        whole |= mixed.difference([w for w, _, _ in marked])
         whole.update([part for _, *parts in marked for part in parts if part not in known])
-        plain = [w for w in whole if w.isalpha() and w.islower() and is_normalized("NFC", w)]
+        plain = list(filter(str.islower, filter(str.isalpha, whole)))
+        if not is_normalized("NFC", " ".join(plain)):
+            plain = [w for w in plain if is_normalized("NFC", w)]
         known.update(zip(plain, self._letters.encode(plain), strict=True))
         others = list(whole.difference(plain))
         for word, found in zip(others, self._any.encode_batch_fast(others, add_special_tokens=False)):
@@ -123,8 +127,9 @@ class WordIds:
         known, older = self._known, self._older
         split = [_split(t) for t in texts]
         missing = set().union(*split).difference(known)
-        back = missing.intersection(older)
-        known.update(zip(back, map(older.__getitem__, back)))
+        # One look-up for each missing word; ``intersection`` would go through all of ``older``.
+        back = {w: older[w] for w in missing if w in older}
+        known.update(back)
         self._learn_all(missing.difference(back))
         return [b"".join(map(known.__getitem__, words)) + self._end for words in split]
 

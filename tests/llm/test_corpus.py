@@ -267,3 +267,22 @@ def test_operators_take_empty_tables(spark):
     assert link_trust.judge_urls(spark.createDataFrame([], "page_id long, url string, html string"), {"org/": "allow"}).count() == 0
     assert toxicity.score_toxicity(none, toxicity.fit_toxicity([])).count() == 0
     assert quality_grades.grade_documents(none, quality_grades.fit_grades([]), 1).count() == 0
+
+
+def test_words_met_before_are_looked_up_one_by_one():
+    """The cost of a batch must not grow with the words that a worker remembers."""
+
+    class OnlyLookedUp(dict):
+        def __iter__(self):
+            raise AssertionError("went through all remembered words")
+
+    from tokenizers import Tokenizer
+
+    known = packing.WordIds(WORDS, 2)
+    known.encode(["some words of an earlier text"])
+    known._known, known._older = {}, OnlyLookedUp(known._known)
+    # The Greek word begins with a letter that normalization replaces.
+    texts = ["earlier words, and newer ones.", "\u1f71λφα Words abc123 naïve", ""]
+    whole = Tokenizer.from_file(WORDS)
+    for text, ids in zip(texts, known.encode(texts), strict=True):
+        assert np.frombuffer(ids, "<u2").tolist() == [*whole.encode(text, add_special_tokens=False).ids, 2]
