@@ -40,8 +40,8 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
     """Cut passages that an earlier document holds. Documents of which nothing
     is left go; a character that is cut in two goes whole."""
     bounded_batches(spark)
-    cut = repeated_passages.remove_repeats(docs).where(F.size("removed") > 0)
-    cut = cut.select("doc_id", repeated_passages.readable("kept").alias("_kept")).dropDuplicates(["doc_id"])
+    cut = repeated_passages.remove_repeats(docs, as_text=True).where(F.size("removed") > 0)
+    cut = cut.select("doc_id", F.col("kept").alias("_kept")).dropDuplicates(["doc_id"])
     joined = docs.join(cut, "doc_id", "left").withColumn("text", F.coalesce("_kept", "text"))
     joined = joined.where(F.col("_kept").isNull() | (F.trim("_kept") != ""))
     if "n_chars" in docs.columns:

@@ -24,7 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .common import slices, stored, text_of
@@ -443,20 +443,27 @@ def union(pairs: np.ndarray) -> np.ndarray:
     return np.stack([pairs[first, 0], reach[np.append(first[1:], len(pairs)) - 1]], 1)
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in slices(batches, 256):
-        kept, spans = [], []
-        for text, found in zip(part.column("text").to_pylist(), part.column("found").to_pylist()):
-            data = text.encode()
-            cut = union(np.frombuffer(found or b"", np.int64).reshape(-1, 2))
-            cut = np.minimum(cut, len(data)).tolist()
-            edges = [0, *(x for pair in cut for x in pair), len(data)]
-            kept.append(b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2])))
-            spans.append([{"start": a, "end": b} for a, b in cut])
-        kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-        yield pa.RecordBatch.from_arrays(
-            [part.column("doc_id"), pa.array(kept, pa.binary()), pa.array(spans, kind)], ["doc_id", "kept", "removed"]
-        )
+def _cut(as_text: bool):
+    """Cut the spans found out of each text."""
+    spans_type = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, 256):
+            kept, spans = [], []
+            for text, found in zip(part.column("text").to_pylist(), part.column("found").to_pylist()):
+                data = text.encode()
+                cut = union(np.frombuffer(found or b"", np.int64).reshape(-1, 2))
+                cut = np.minimum(cut, len(data)).tolist()
+                edges = [0, *(x for pair in cut for x in pair), len(data)]
+                left = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2]))
+                kept.append(left.decode("utf-8", "ignore") if as_text else left)
+                spans.append([{"start": a, "end": b} for a, b in cut])
+            yield pa.RecordBatch.from_arrays(
+                [part.column("doc_id"), pa.array(kept, pa.string() if as_text else pa.binary()), pa.array(spans, spans_type)],
+                ["doc_id", "kept", "removed"],
+            )
+
+    return run
 
 
 def _copies(texts: DataFrame) -> DataFrame:
@@ -467,7 +474,7 @@ def _copies(texts: DataFrame) -> DataFrame:
     return stored(long.join(first, "digest").where(F.col("doc_id") > F.col("first")).select("doc_id").distinct())
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def remove_repeats(docs: DataFrame, as_text: bool = False) -> DataFrame:
     """Remove from every whole text of ``docs(doc_id, text, ...)`` each byte of a
     50-byte string that also starts in a document with a smaller doc_id.
 
@@ -476,6 +483,10 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     do not reach from one document into another. Null texts are empty; a null
     doc_id keeps its text and takes nothing from others. Rows that repeat a
     doc_id should repeat its text; what one of them loses, all of them lose.
+
+    With ``as_text``, ``kept`` is a string, without what is left of characters
+    cut in two. Decoding it in a step of its own would take a second Python
+    worker for each task.
     """
     spark = docs.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions")) * 2
@@ -498,11 +509,6 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     whole = np.array([0, 1 << 40], np.int64).tobytes()
     removed = by_document(spans).unionAll(copies.select("doc_id", F.lit(whole).alias("found")))
     return texts.join(removed, "doc_id", "left").mapInArrow(
-        _cut, "doc_id long, kept binary, removed array<struct<start: long, end: long>>"
+        _cut(as_text),
+        f"doc_id long, kept {'string' if as_text else 'binary'}, removed array<struct<start: long, end: long>>",
     )
-
-
-
-def readable(column: str) -> Column:
-    """Kept bytes as text, without what is left of characters cut in two."""
-    return F.pandas_udf(lambda kept: kept.map(lambda b: None if b is None else b.decode("utf-8", "ignore")), "string")(column)

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from stratum.llm import (
     byte_bpe,
     components,
@@ -242,6 +243,15 @@ def test_repeated_passages_equal_brute_force(docs):
     assert got == want
 
 
+def test_passages_are_cut_and_decoded_by_one_python_step(spark):
+    """Each further Python step of a stage holds another worker for every task."""
+    passage = "made up for this test, forty-nine letters in all."
+    rows = [(1, passage + "\u00e9 first", "en", "a"), (2, passage + "\u00e8 second", "en", "a"), (3, None, "en", "a")]
+    left = corpus_pipeline.drop_repeated_passages(spark, spark.createDataFrame(rows, DDL), "")
+    assert {r.doc_id: r.text for r in left.collect()} == {1: rows[0][1], 2: " second", 3: None}
+    assert "ArrowEvalPython" not in left._jdf.queryExecution().executedPlan().toString()
+
+
 def test_merge_of_suffix_runs_is_sorted():
     rnd = random.Random(9)
     runs = []
