@@ -4,6 +4,7 @@ Rows are made up for the tests."""
 
 from __future__ import annotations
 
+from collections import Counter
 from datetime import datetime, timedelta
 from decimal import Decimal
 
@@ -71,6 +72,30 @@ def test_wide_table_grain_and_references(spark):
     assert all(r["order_item_id"] != 103 for r in rows)
 
 
+def test_one_product_on_all_lines_leaves_no_task_with_all_rows(spark):
+    rows = bronze(spark)
+    rows["orders"] = feed(spark, "orders", [
+        (i, 10, 1, START, "Cash", "Pending", Decimal("10.00"), *audit()) for i in range(200)
+    ])
+    rows["order_items"] = feed(spark, "order_items", [
+        (i, i, 500, 1, Decimal("10.00"), Decimal("10.00"), *audit()) for i in range(200)
+    ])
+    at = ts(RUN_AT)
+    silver = retail.current(rows, at)
+    small = {e: F.broadcast(silver[e]) for e in ("employees", "stores")}  # products are too many for that
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        wide = retail.wide_table({**silver, **small}, at)
+        tasks = Counter(r["task"] for r in wide.withColumn("task", F.spark_partition_id()).collect())
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert tasks.total() == 600 and max(tasks.values()) < 300
+
+
 def test_line_fact_has_no_staff_fan_out(spark):
     fact = retail.line_fact_from_bronze(bronze(spark))
     assert sorted((r["order_id"], r["order_item_id"] or 0) for r in fact.collect()) == [
