@@ -96,6 +96,17 @@ def test_one_product_on_all_lines_leaves_no_task_with_all_rows(spark):
     assert tasks.total() == 600 and max(tasks.values()) < 300
 
 
+def test_little_input_does_not_gather_the_staff_fan_out_in_few_tasks(spark):
+    rows = bronze(spark)
+    rows["orders"] = feed(spark, "orders", [
+        (i, 10, 1, START, "Cash", "Pending", Decimal("10.00"), *audit()) for i in range(200)
+    ])
+    at = ts(RUN_AT)
+    wide = retail.wide_table(retail.current(rows, at), at)
+    tasks = Counter(r["task"] for r in wide.withColumn("task", F.spark_partition_id()).collect())
+    assert len(tasks) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_line_fact_has_no_staff_fan_out(spark):
     fact = retail.line_fact_from_bronze(bronze(spark))
     assert sorted((r["order_id"], r["order_item_id"] or 0) for r in fact.collect()) == [
